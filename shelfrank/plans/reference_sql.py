@@ -1,0 +1,238 @@
+"""Plain-SQL statements of what the jobs in ``queries.py`` return.
+
+Each constant is a DuckDB query over the source tables registered as views
+under their own names.  They restate the job definitions in ordinary SQL so
+tests can compare the Spark jobs with an independent engine on small data.
+Vectors are compared as lists; scores and means use double arithmetic.
+"""
+
+# Unit weights of the five actions (view 1, click 2, wishlist 3, cart 5, purchase 10).
+_ACTION_WEIGHT = (
+    "CASE action WHEN 'view' THEN 1 WHEN 'click' THEN 2 WHEN 'wishlist' THEN 3 "
+    "WHEN 'cart' THEN 5 WHEN 'purchase' THEN 10 END"
+)
+
+_PAID = "(payment_status IS NULL OR lower(payment_status) IN ('paid', 'completed', 'success'))"
+
+_ORDER_TS = (
+    "to_timestamp(CASE WHEN order_date > 1000000000000 THEN order_date // 1000 ELSE order_date END)"
+)
+
+_CART_BEHAVIORS = """
+SELECT buyer_id AS user_id, book_id, 'cart' AS action, added_at AS "timestamp",
+       CAST(coalesce(quantity, 1) AS INTEGER) AS quantity
+FROM fact_cart WHERE buyer_id IS NOT NULL AND book_id IS NOT NULL"""
+
+_SALES_BEHAVIORS = f"""
+SELECT buyer_id AS user_id, book_id, 'purchase' AS action, {_ORDER_TS} AS "timestamp",
+       CAST(coalesce(quantity, 1) AS INTEGER) AS quantity
+FROM fact_sales WHERE {_PAID} AND buyer_id IS NOT NULL AND book_id IS NOT NULL"""
+
+_BEHAVIORS = f"{_CART_BEHAVIORS}\nUNION ALL{_SALES_BEHAVIORS}"
+
+_WEIGHTS = f"""
+SELECT user_id, book_id, CAST(sum({_ACTION_WEIGHT} * CAST(quantity AS BIGINT)) AS BIGINT) AS weight
+FROM ({_BEHAVIORS}) b
+GROUP BY user_id, book_id
+HAVING sum({_ACTION_WEIGHT} * CAST(quantity AS BIGINT)) > 0"""
+
+_LOG_WEIGHTS = f"""
+SELECT user_id, book_id, CAST(sum({_ACTION_WEIGHT} * CAST(coalesce(quantity, 1) AS BIGINT)) AS BIGINT) AS weight
+FROM behavior_log WHERE user_id IS NOT NULL AND book_id IS NOT NULL
+GROUP BY user_id, book_id
+HAVING sum({_ACTION_WEIGHT} * CAST(coalesce(quantity, 1) AS BIGINT)) > 0"""
+
+_CURRENT_VECTORS = """
+SELECT book_id, arg_max(embedding, encoded_at) AS embedding
+FROM book_vectors WHERE embedding IS NOT NULL AND len(embedding) = 384
+GROUP BY book_id"""
+
+_CANDIDATES = f"""
+SELECT * FROM ({_CURRENT_VECTORS}) cv WHERE book_id IN (SELECT book_id FROM dim_books)"""
+
+
+def _profiles(weights: str) -> str:
+    return f"""
+SELECT user_id, list(m ORDER BY pos)::FLOAT[] AS embedding FROM (
+  SELECT user_id, pos, sum(weight * CAST(x AS DOUBLE)) / sum(weight) AS m FROM (
+    SELECT w.user_id, w.weight, unnest(cv.embedding) AS x, generate_subscripts(cv.embedding, 1) AS pos
+    FROM ({weights}) w JOIN ({_CURRENT_VECTORS}) cv USING (book_id)
+  ) e GROUP BY user_id, pos
+) p GROUP BY user_id"""
+
+
+_PROFILES = _profiles(_WEIGHTS)
+
+
+def _cosine(a: str, b: str) -> str:
+    da, db = f"CAST({a} AS DOUBLE[])", f"CAST({b} AS DOUBLE[])"
+    na, nb = f"sqrt(list_dot_product({da}, {da}))", f"sqrt(list_dot_product({db}, {db}))"
+    return f"CASE WHEN {na} = 0 OR {nb} = 0 THEN 0.0 ELSE list_dot_product({da}, {db}) / ({na} * {nb}) END"
+
+
+def _top_k(queries: str, q_key: str, items: str, i_key: str, k: int, i_as: str | None = None,
+           extra: str = "") -> str:
+    i_as = i_as or i_key
+    return f"""
+SELECT {q_key}, CAST(rank AS INTEGER) AS rank, {i_as}, score FROM (
+  SELECT q.{q_key} AS {q_key}, i.{i_key} AS {i_as}, {_cosine('q.embedding', 'i.embedding')} AS score,
+         row_number() OVER (PARTITION BY q.{q_key}
+                            ORDER BY {_cosine('q.embedding', 'i.embedding')} DESC, i.{i_key}) AS rank
+  FROM ({queries}) q, ({items}) i {extra}
+) s WHERE rank <= {k}"""
+
+
+ITEM_TEXT_SQL = """
+SELECT book_id, trim(concat_ws(chr(10),
+  'Title: ' || coalesce(title, 'None'),
+  'Author: ' || coalesce(author, 'None'),
+  'Category: ' || coalesce(category_name, 'None'),
+  'Seller: ' || coalesce(seller_username, 'None'),
+  'Price: ' || coalesce(CAST(price AS VARCHAR), 'None'),
+  'Rating: ' || coalesce(CAST(rating_avg AS VARCHAR), 'None'),
+  'Purchase count: ' || coalesce(CAST(purchase_count AS VARCHAR), 'None'))) AS text
+FROM dim_books"""
+
+EMBED_ITEMS_HASHED_SQL = f"""
+SELECT book_id, list_transform(range(384),
+         lambda i: CAST(len(list_filter(buckets, lambda b: b = i)) AS FLOAT)) AS embedding
+FROM (
+  SELECT book_id, list_transform(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}]+'),
+           lambda t: CAST(('0x' || substr(md5(t), 1, 8))::UBIGINT % 384 AS BIGINT)) AS buckets
+  FROM ({ITEM_TEXT_SQL}) t
+) b"""
+
+CART_BEHAVIORS_SQL = _CART_BEHAVIORS
+SALES_BEHAVIORS_SQL = _SALES_BEHAVIORS
+UNION_BEHAVIORS_SQL = _BEHAVIORS
+PAYMENT_STATUS_FILTER_SQL = f"SELECT * FROM fact_sales WHERE {_PAID}"
+EPOCH_TO_TIMESTAMP_SQL = f"SELECT order_item_id, order_date, {_ORDER_TS} AS order_ts FROM fact_sales"
+ACTION_WEIGHTS_SQL = (
+    f"SELECT event_id, action, CAST({_ACTION_WEIGHT} * CAST(coalesce(quantity, 1) AS BIGINT) AS BIGINT) AS weight "
+    "FROM behavior_log"
+)
+WEIGHTS_FROM_BEHAVIOR_LOG_SQL = _LOG_WEIGHTS
+USER_ITEM_WEIGHTS_SQL = _WEIGHTS
+USER_PROFILE_VECTORS_SQL = _PROFILES
+PROFILES_FROM_BEHAVIOR_LOG_SQL = _profiles(_LOG_WEIGHTS)
+LOOKUP_USER_VECTORS_SQL = f"SELECT * FROM ({_PROFILES}) p WHERE user_id IN (SELECT user_id FROM dim_users)"
+
+ITEM_INTEREST_TOTALS_SQL = f"""
+SELECT book_id, count(*) AS users, CAST(sum(weight) AS BIGINT) AS total_weight
+FROM ({_WEIGHTS}) w GROUP BY book_id"""
+
+USERS_TO_REFRESH_SQL = f"""
+SELECT user_id, max("timestamp") AS latest, count(*) AS behaviours
+FROM ({_BEHAVIORS}) b WHERE "timestamp" > TIMESTAMPTZ '2025-12-01 00:00:00+00'
+GROUP BY user_id"""
+
+PAYMENT_STATUS_AUDIT_SQL = f"""
+SELECT payment_status, count(*) AS lines, bool_or({_PAID}) AS accepted
+FROM fact_sales GROUP BY payment_status"""
+
+RECOMMEND_TOP_K_SQL = _top_k(_PROFILES, "user_id", _CANDIDATES, "book_id", 20)
+
+RECOMMEND_FOR_USERS_SQL = _top_k(
+    f"SELECT * FROM ({_PROFILES}) p WHERE user_id IN (SELECT user_id FROM dim_users)",
+    "user_id", _CANDIDATES, "book_id", 20)
+
+SCORE_USER_ITEM_PAIRS_SQL = f"""
+SELECT q.user_id, i.book_id, {_cosine('q.embedding', 'i.embedding')} AS score
+FROM ({_PROFILES}) q, ({_CANDIDATES}) i"""
+
+SIMILAR_ITEMS_SQL = _top_k(_CANDIDATES, "book_id", _CANDIDATES, "book_id", 20, i_as="similar_book_id",
+                           extra="WHERE q.book_id <> i.book_id")
+
+AUDIENCE_FOR_BOOKS_SQL = _top_k(_CANDIDATES, "book_id", _PROFILES, "user_id", 20)
+
+RECOMMEND_TOP_K_UNSEEN_SQL = _top_k(
+    _PROFILES, "user_id", _CANDIDATES, "book_id", 20,
+    extra=f"WHERE NOT EXISTS (SELECT 1 FROM ({_WEIGHTS}) w WHERE w.user_id = q.user_id AND w.book_id = i.book_id)")
+
+_TOP_CATEGORY = """
+(SELECT category_name FROM dim_books WHERE category_name IS NOT NULL
+ GROUP BY category_name ORDER BY count(*) DESC, category_name LIMIT 1)"""
+
+RECOMMEND_TOP_K_IN_CATEGORY_SQL = _top_k(
+    _PROFILES, "user_id",
+    f"SELECT * FROM ({_CANDIDATES}) c WHERE book_id IN (SELECT book_id FROM dim_books WHERE category_name = {_TOP_CATEGORY})",
+    "book_id", 20)
+
+RECOMMENDATION_RESPONSES_SQL = f"""
+SELECT u.user_id,
+       coalesce(r.recs, CAST([] AS STRUCT(book_id BIGINT, score DOUBLE)[])) AS recommendations
+FROM (SELECT DISTINCT user_id FROM dim_users) u
+LEFT JOIN (
+  SELECT user_id, list({{'book_id': book_id, 'score': round(score, 4) + 0.0}} ORDER BY rank) AS recs
+  FROM ({RECOMMEND_TOP_K_SQL}) t GROUP BY user_id
+) r USING (user_id)"""
+
+COLD_START_USERS_SQL = f"""
+SELECT u.user_id, CASE WHEN u.user_id IN (SELECT user_id FROM ({_WEIGHTS}) w) THEN 'no_vectors'
+                       ELSE 'no_weights' END AS reason
+FROM (SELECT DISTINCT user_id FROM dim_users) u
+WHERE u.user_id NOT IN (SELECT user_id FROM ({_PROFILES}) p)"""
+
+RECOMMENDATION_COVERAGE_SQL = f"""
+WITH t AS ({RECOMMEND_TOP_K_SQL}),
+     per_book AS (SELECT book_id, count(DISTINCT user_id) AS n FROM t GROUP BY book_id),
+     top AS (SELECT book_id, n FROM per_book ORDER BY n DESC, book_id LIMIT 1),
+     s AS (SELECT count(DISTINCT user_id) AS users, count(DISTINCT book_id) AS distinct_books FROM t),
+     c AS (SELECT count(*) AS candidates FROM ({_CANDIDATES}) x)
+SELECT s.users, c.candidates, s.distinct_books,
+       CASE WHEN s.users > 0 THEN s.distinct_books / c.candidates END AS coverage,
+       CASE WHEN s.users > 0 THEN (SELECT book_id FROM top) END AS top_book_id,
+       CASE WHEN s.users > 0 THEN (SELECT n FROM top) / s.users END AS top_book_share
+FROM s, c"""
+
+VECTOR_DIMENSION_CHECK_SQL = """
+SELECT book_id, encoded_at, CAST(len(embedding) AS INTEGER) AS length,
+       CASE WHEN embedding IS NULL THEN 'null' ELSE 'dimension' END AS reason
+FROM book_vectors WHERE embedding IS NULL OR len(embedding) <> 384"""
+
+VECTOR_RUN_SUMMARY_SQL = """
+SELECT CAST(timezone('UTC', encoded_at) AS DATE) AS run_date,
+       count(*) AS rows,
+       count(*) FILTER (WHERE embedding IS NOT NULL AND len(embedding) = 384) AS valid,
+       count(*) FILTER (WHERE embedding IS NOT NULL AND len(embedding) = 384
+                        AND list_bool_and(list_transform(embedding, lambda x: x = 0))) AS zero,
+       count(DISTINCT book_id) AS books,
+       count(DISTINCT book_id) FILTER (WHERE book_id NOT IN (SELECT book_id FROM dim_books)) AS delisted,
+       avg(CASE WHEN embedding IS NOT NULL AND len(embedding) = 384
+                THEN sqrt(list_dot_product(CAST(embedding AS DOUBLE[]), CAST(embedding AS DOUBLE[]))) END) AS mean_norm
+FROM book_vectors GROUP BY 1"""
+
+INCREMENTAL_ITEM_VECTORS_SQL = """
+SELECT DISTINCT b.book_id,
+       CASE WHEN b.book_id IN (SELECT book_id FROM book_vectors) THEN 'invalid_vector' ELSE 'never_encoded' END AS reason
+FROM dim_books b
+WHERE b.book_id NOT IN (SELECT book_id FROM book_vectors WHERE embedding IS NOT NULL AND len(embedding) = 384)"""
+
+DELISTED_ITEM_POINTS_SQL = """
+SELECT book_id, max(encoded_at) AS encoded_at FROM book_vectors
+WHERE embedding IS NOT NULL AND len(embedding) = 384 AND book_id NOT IN (SELECT book_id FROM dim_books)
+GROUP BY book_id"""
+
+CATALOGUE_DUPLICATE_IDS_SQL = """
+SELECT book_id, count(*) AS rows, count(DISTINCT seller_username) AS sellers
+FROM dim_books GROUP BY book_id HAVING count(*) >= 2"""
+
+JOIN_VECTORS_METADATA_SQL = f"""
+SELECT cv.book_id, cv.embedding, b.title, b.author, b.category_name, b.seller_username, b.price,
+       b.rating_avg, b.purchase_count
+FROM ({_CURRENT_VECTORS}) cv JOIN dim_books b USING (book_id)"""
+
+USER_POINTS_SQL = f"""
+SELECT user_id AS id, embedding AS vector, {{'user_id': user_id}} AS payload FROM ({_PROFILES}) p"""
+
+UPSERT_ITEM_POINTS_SQL = """
+SELECT book_id, arg_max(embedding, encoded_at) AS embedding, max(encoded_at) AS encoded_at
+FROM book_vectors WHERE embedding IS NOT NULL AND len(embedding) = 384 GROUP BY book_id"""
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'dim_books' AS table_name, count(*) AS rows FROM dim_books
+UNION ALL SELECT 'dim_users', count(*) FROM dim_users
+UNION ALL SELECT 'dim_date', count(*) FROM dim_date
+UNION ALL SELECT 'fact_cart', count(*) FROM fact_cart
+UNION ALL SELECT 'fact_reviews', count(*) FROM fact_reviews
+UNION ALL SELECT 'fact_sales', count(*) FROM fact_sales"""
