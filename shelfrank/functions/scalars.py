@@ -81,3 +81,12 @@ def vector_norm(vec: Column | str) -> Column:
     """Euclidean norm in double."""
     return F.sqrt(F.aggregate(_col(vec), F.lit(0.0).cast("double"),
                               lambda acc, x: acc + x.cast("double") * x.cast("double")))
+
+
+def cosine(a: Column | str, b: Column | str) -> Column:
+    """Cosine of two equal-length vectors in double; 0.0 when either has zero norm."""
+    x, y = _col(a), _col(b)
+    dot = F.aggregate(F.zip_with(x, y, lambda p, q: p.cast("double") * q.cast("double")),
+                      F.lit(0.0).cast("double"), lambda acc, v: acc + v)
+    nx, ny = vector_norm(x), vector_norm(y)
+    return F.when((nx == 0) | (ny == 0), F.lit(0.0)).otherwise(dot / (nx * ny))

@@ -9,6 +9,9 @@ wrote or counted.
 
 from __future__ import annotations
 
+import datetime
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -276,3 +279,223 @@ def source_schema_check_query(spark: SparkSession, base: str) -> DataFrame:
     w = Warehouse(spark, base)
     names = ("dim_books", "dim_users", "dim_date", "fact_cart", "fact_reviews", "fact_sales")
     return source_schema_check({n: w[n] for n in names})
+
+
+# ------------------------------------------------------------- vector index
+
+
+def _index(spark: SparkSession, w: Warehouse, cells: int | None, seed: int = 7):
+    from shelfrank.operators import index as ix
+    from shelfrank.sources.checkpoints import materialize
+
+    cands = materialize(candidates_of(w))
+    n_cells = ix.default_cells(cands.count()) if cells is None else int(cells)
+    clusters, centres_table = ix.item_vector_clusters(cands, n_cells, seed=seed)
+    centres = np.stack([np.asarray(r["centre"], dtype=np.float64)
+                        for r in centres_table.orderBy("cell").collect()])
+    return cands, clusters, centres_table, centres
+
+
+def item_vector_clusters(spark: SparkSession, base: str, cells: int | None = None, seed: int = 7) -> DataFrame:
+    """Candidate vectors partitioned into index cells; the centres are stored."""
+    from shelfrank.sources.checkpoints import work_dir
+    from shelfrank.sources.versioned import commit
+
+    _, clusters, centres_table, _ = _index(spark, Warehouse(spark, base), cells, seed)
+    commit(centres_table, f"{work_dir(spark, 'vector_index')}/centres")
+    return clusters
+
+
+def recommend_top_k_indexed(spark: SparkSession, base: str, k: int = DEFAULT_TOP_K, cells: int | None = None,
+                            nprobe: int | None = None) -> DataFrame:
+    """Approximate per-user top-k through the clustered vector index."""
+    from shelfrank.operators import index as ix
+
+    w = Warehouse(spark, base)
+    cands, clusters, _, centres = _index(spark, w, cells)
+    probes = ix.default_probes(centres.shape[0]) if nprobe is None else int(nprobe)
+    return ix.indexed_top_k(profiles_of(w), ix.items_with_cells(cands, clusters), centres, k, probes,
+                            "user_id", "book_id")
+
+
+def approx_similar_items(spark: SparkSession, base: str, k: int = DEFAULT_TOP_K, cells: int | None = None,
+                         nprobe: int | None = None) -> DataFrame:
+    """Approximate 'more like this' lists through the clustered vector index."""
+    from shelfrank.operators import index as ix
+
+    w = Warehouse(spark, base)
+    cands, clusters, _, centres = _index(spark, w, cells)
+    probes = ix.default_probes(centres.shape[0]) if nprobe is None else int(nprobe)
+    return ix.indexed_top_k(cands, ix.items_with_cells(cands, clusters), centres, k, probes,
+                            "book_id", "book_id", exclude_same_id=True, item_as="similar_book_id") \
+        .select("book_id", "rank", "similar_book_id", "score")
+
+
+def indexed_search_recall(spark: SparkSession, base: str, probe_settings=(1, 2, 4, 8, 16, 32),
+                          cells: int | None = None, k: int = DEFAULT_TOP_K) -> DataFrame:
+    """Recall at k of the indexed search against exact search, per probe setting."""
+    from functools import reduce
+
+    from shelfrank.operators import index as ix
+    from shelfrank.sources.checkpoints import materialize
+
+    w = Warehouse(spark, base)
+    cands, clusters, _, centres = _index(spark, w, cells)
+    profiles = materialize(profiles_of(w))
+    exact = materialize(rc.recommend_top_k(profiles, cands, k).select("user_id", "book_id"))
+    items = materialize(ix.items_with_cells(cands, clusters))
+    settings = sorted({min(int(p), centres.shape[0]) for p in probe_settings} | {centres.shape[0]})
+    per_setting = []
+    for p in settings:
+        found = ix.indexed_top_k(profiles, items, centres, k, p, "user_id", "book_id") \
+            .select("user_id", "book_id", F.lit(True).alias("_hit"))
+        per_user = (exact.join(found, ["user_id", "book_id"], "left").groupBy("user_id")
+                    .agg((F.count("_hit") / F.count(F.lit(1))).alias("r")))
+        per_setting.append(per_user.agg(F.avg("r").alias("recall")).select(F.lit(p).alias("probes"), "recall"))
+    return reduce(DataFrame.unionByName, per_setting).select(F.col("probes").cast("int"), "recall")
+
+
+# ----------------------------------------------------- refresh jobs and sinks
+
+# Cutoff used by the incremental jobs when none is given.
+DEFAULT_CUTOFF = "2025-07-01 00:00:00"
+
+
+def refresh_item_vectors(spark: SparkSession, base: str, encoder_factory=None) -> DataFrame:
+    """Encode the catalogue, store it and publish item points; stage counts."""
+    from shelfrank.plans import refresh
+    from shelfrank.sources.checkpoints import work_dir
+
+    w = Warehouse(spark, base)
+    return refresh.refresh_items(w["dim_books"], work_dir(spark, "refresh"), base, encoder_factory)
+
+
+def refresh_user_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Rebuild weights and profiles from the facts and stored vectors; publish user points."""
+    from shelfrank.plans import refresh
+    from shelfrank.sources.checkpoints import work_dir
+
+    w = Warehouse(spark, base)
+    return refresh.refresh_users(w["fact_cart"], w["fact_sales"], vx.current_vectors(w["book_vectors"]),
+                                 work_dir(spark, "refresh"), base)
+
+
+def full_refresh(spark: SparkSession, base: str, encoder_factory=None) -> DataFrame:
+    """The scheduled job: items, then weights and profiles; five stage counts."""
+    from shelfrank.plans import refresh
+    from shelfrank.sources.checkpoints import work_dir
+
+    w = Warehouse(spark, base)
+    return refresh.full_refresh(w["dim_books"], w["fact_cart"], w["fact_sales"], work_dir(spark, "refresh"),
+                                base, encoder_factory)
+
+
+def refresh_item_vectors_incremental(spark: SparkSession, base: str, run_at: str | None = None,
+                                     encoder_factory=None) -> DataFrame:
+    """Encode only books without a usable stored vector and append them as a new run."""
+    from shelfrank.plans import refresh
+    from shelfrank.sources.checkpoints import work_dir
+
+    w = Warehouse(spark, base)
+    vectors = w["book_vectors"]
+    if run_at is None:
+        # One day after the latest stored run.
+        latest = vectors.agg(F.max("encoded_at")).first()[0] or datetime.datetime(2026, 1, 1)
+        run_at = str(latest + datetime.timedelta(days=1))
+    return refresh.refresh_items_incremental(w["dim_books"], vectors, work_dir(spark, "refresh"), base, run_at,
+                                             encoder_factory)
+
+
+def embed_items(spark: SparkSession, base: str, encoder_factory=None) -> DataFrame:
+    """Each catalogue row encoded by the sentence encoder, batched on the executors.
+
+    Without the sentence encoder package, the hashed token encoder runs
+    through the same batched path as a stand-in.
+    """
+    from shelfrank.operators import encode
+
+    if encoder_factory is None:
+        encoder_factory = (encode.sentence_encoder() if encode.sentence_encoder_available()
+                           else encode.hashed_encoder())
+    books = Warehouse(spark, base)["dim_books"]
+    with_text = books.select(F.col("book_id").cast("long"), item_text(dict(books.dtypes)).alias("_text"))
+    return encode.embed_with(with_text, "_text", encoder_factory).select("book_id", "embedding")
+
+
+def export_points_batched(spark: SparkSession, base: str, writer_factory=None, batch_size: int | None = None) -> DataFrame:
+    """Send item points through a writer in parallel batches; rows sent."""
+    from shelfrank.sources.checkpoints import work_dir
+    from shelfrank.sources.export import export_points, json_lines_writer
+
+    writer_factory = writer_factory or json_lines_writer(work_dir(spark, "item_points_export"))
+    points = item_points(spark, base)
+    n = export_points(points, writer_factory, batch_size)
+    return spark.createDataFrame([(n,)], "rows_sent bigint")
+
+
+def export_user_points_batched(spark: SparkSession, base: str, writer_factory=None,
+                               batch_size: int | None = None) -> DataFrame:
+    """Send user points through a writer in parallel batches; rows sent."""
+    from shelfrank.sources.checkpoints import work_dir
+    from shelfrank.sources.export import export_points, json_lines_writer
+
+    writer_factory = writer_factory or json_lines_writer(work_dir(spark, "user_points_export"))
+    n = export_points(user_points(spark, base), writer_factory, batch_size)
+    return spark.createDataFrame([(n,)], "rows_sent bigint")
+
+
+def export_recommendations_json(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Write every known user's response as JSON lines into a fresh folder; return the lines."""
+    from shelfrank.sources.checkpoints import work_dir
+
+    folder = folder or work_dir(spark, "recommendations_json")
+    lines = rc.responses_as_json(recommendation_responses(spark, base))
+    lines.select("json").write.mode("errorifexists").text(folder)
+    return lines
+
+
+def _split_profiles(w: Warehouse, cutoff: str):
+    behaviors = bh.fact_behaviors(w["fact_cart"], w["fact_sales"])
+    ts = F.col("timestamp")
+    early = behaviors.where(ts.isNull() | (ts <= F.lit(cutoff).cast("timestamp")))
+    vectors = vx.current_vectors(w["book_vectors"])
+    old = user_profiles(bh.interaction_weights(early), vectors)
+    new = user_profiles(bh.interaction_weights(behaviors), vectors)
+    return old, new
+
+
+def upsert_user_points(spark: SparkSession, base: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """User collection after an earlier refresh (up to the cutoff) and a later full one."""
+    from shelfrank.sources import versioned as vt
+    from shelfrank.sources.checkpoints import work_dir
+
+    old, new = _split_profiles(Warehouse(spark, base), cutoff)
+    root = work_dir(spark, "user_collection")
+    vt.ensure_collection(spark, root, VECTOR_DIM)
+    vt.upsert(vx.user_points(old), root, dim=VECTOR_DIM)
+    vt.upsert(vx.user_points(new), root, dim=VECTOR_DIM)
+    state = vt.read_current(spark, root)
+    fresh = new.select("user_id").withColumn("_new", F.lit(True))
+    return (state.select(F.col("id").alias("user_id"), F.col("vector").alias("embedding"))
+            .join(fresh, "user_id", "left")
+            .select("user_id", "embedding",
+                    F.when(F.col("_new"), F.lit("new")).otherwise(F.lit("kept")).alias("source")))
+
+
+def profile_drift(spark: SparkSession, base: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """How far each profile moved since the cutoff: 1 - cosine(old, new)."""
+    from shelfrank.operators.drift import profile_drift as drift
+
+    old, new = _split_profiles(Warehouse(spark, base), cutoff)
+    return drift(old, new)
+
+
+def incremental_user_profiles(spark: SparkSession, base: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Profiles refreshed from stored per-pair sums plus newer behaviour."""
+    from shelfrank.operators.drift import incremental_profiles
+    from shelfrank.sources.checkpoints import work_dir
+
+    w = Warehouse(spark, base)
+    behaviors = bh.fact_behaviors(w["fact_cart"], w["fact_sales"])
+    return incremental_profiles(behaviors, vx.current_vectors(w["book_vectors"]), cutoff,
+                                work_dir(spark, "incremental_profiles"))

@@ -27,7 +27,17 @@ def _join(root: str, part: str) -> str:
     return f"{root.rstrip('/')}/{part}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked through the session's Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    if not path_exists(spark, path):
+        return None
     try:
         return spark.read.parquet(path)
     except AnalysisException:
@@ -65,7 +75,8 @@ def commit(df: DataFrame, root: str, operation: str = "overwrite") -> int:
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(_join(root, folder))
     rows = int(obs.get["rows"])
     log_row = spark.createDataFrame(
-        [(version, folder, operation, rows)], "version bigint, folder string, operation string, rows bigint"
+        [(version, folder, operation, rows, None)],
+        "version bigint, folder string, operation string, rows bigint, run string",
     ).withColumn("committed_at", F.current_timestamp())
     log_row.coalesce(1).write.mode("append").parquet(_join(root, _COMMITS))
     return rows
@@ -148,3 +159,48 @@ def delete_keys(keys: DataFrame, root: str, key: str = "id") -> int:
         keys.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_anti")
     after = commit(kept, root, operation="delete")
     return int(before.get["rows"]) - after
+
+
+# ----------------------------------------------------------------- append runs
+
+
+def committed_runs(spark: SparkSession, root: str) -> dict[str, tuple[str, int]]:
+    """run key -> (folder, rows) of every committed append."""
+    commits = _read_or_none(spark, _join(root, _COMMITS))
+    if commits is None:
+        return {}
+    return {r["run"]: (r["folder"], int(r["rows"]))
+            for r in commits.where(F.col("operation") == "append").select("run", "folder", "rows").collect()}
+
+
+def append_run(df: DataFrame, root: str, run: str) -> tuple[int, bool]:
+    """Append ``df`` to the table at ``root`` as run ``run``, at most once.
+
+    Returns ``(rows, appended)``.  A run key that is already committed is not
+    written again, so rerunning a stopped job with the same key appends
+    nothing twice.
+    """
+    spark = df.sparkSession
+    done = committed_runs(spark, root)
+    if run in done:
+        return done[run][1], False
+    latest = latest_version(spark, root)
+    version = 1 if latest is None else latest[0] + 1
+    folder = f"run{version:08d}-{uuid.uuid4().hex[:12]}"
+    obs = Observation(f"append_{uuid.uuid4().hex[:8]}")
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(_join(root, folder))
+    rows = int(obs.get["rows"])
+    spark.createDataFrame(
+        [(version, folder, "append", rows, run)],
+        "version bigint, folder string, operation string, rows bigint, run string",
+    ).withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append") \
+        .parquet(_join(root, _COMMITS))
+    return rows, True
+
+
+def read_runs(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """Union of every committed append run (empty frame of ``schema`` if none)."""
+    folders = [f for f, _ in committed_runs(spark, root).values()]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[_join(root, f) for f in folders])
