@@ -499,3 +499,83 @@ def incremental_user_profiles(spark: SparkSession, base: str, cutoff: str = DEFA
     behaviors = bh.fact_behaviors(w["fact_cart"], w["fact_sales"])
     return incremental_profiles(behaviors, vx.current_vectors(w["book_vectors"]), cutoff,
                                 work_dir(spark, "incremental_profiles"))
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _log_source(base: str) -> str:
+    from shelfrank.sources.tables import table_path
+    from shelfrank.streaming.behavior import single_file_glob
+
+    return single_file_glob(table_path(base, "behavior_log"))
+
+
+def _stream_job(name: str):
+    def run(spark: SparkSession, base: str) -> DataFrame:
+        from shelfrank.sources.checkpoints import work_dir
+        from shelfrank.streaming import behavior
+
+        return getattr(behavior, name)(spark, _log_source(base), work_dir(spark, name))
+    run.__name__ = name
+    return run
+
+
+stream_user_item_weights = _stream_job("stream_user_item_weights")
+stream_user_item_weights.__doc__ = "Per-(user, book) weights kept current from the behaviour stream."
+stream_hourly_action_counts = _stream_job("stream_hourly_action_counts")
+stream_hourly_action_counts.__doc__ = "Behaviour events per hour of event time and action, from the stream."
+stream_dedup_events = _stream_job("stream_dedup_events")
+stream_dedup_events.__doc__ = "Each behaviour event once, however often it was delivered."
+stream_trending_books = _stream_job("stream_trending_books")
+stream_trending_books.__doc__ = "Per hour, the ten books with the highest behaviour weight."
+stream_user_sessions = _stream_job("stream_user_sessions")
+stream_user_sessions.__doc__ = "Each user's behaviour grouped into sessions split by 30 idle minutes."
+stream_weights_with_watermark = _stream_job("stream_weights_with_watermark")
+stream_weights_with_watermark.__doc__ = "Daily per-(user, book) weights with a 24-hour watermark."
+
+
+def stream_profile_updates(spark: SparkSession, base: str) -> DataFrame:
+    """Profiles kept current from the behaviour stream."""
+    from shelfrank.sources.checkpoints import work_dir
+    from shelfrank.streaming import behavior
+
+    vectors = vx.current_vectors(Warehouse(spark, base)["book_vectors"])
+    return behavior.stream_profile_updates(spark, _log_source(base), vectors, work_dir(spark, "stream_profiles"))
+
+
+def stream_recommendation_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Top-20 lists kept current from the behaviour stream."""
+    from shelfrank.sources.checkpoints import work_dir
+    from shelfrank.streaming import behavior
+
+    w = Warehouse(spark, base)
+    return behavior.stream_recommendation_refresh(spark, _log_source(base), vx.current_vectors(w["book_vectors"]),
+                                                  candidates_of(w), work_dir(spark, "stream_recommendations"))
+
+
+def ingest_behavior_log(spark: SparkSession, base: str) -> DataFrame:
+    """Raw behaviour files landed into a clean, de-duplicated events table."""
+    from shelfrank.sources.checkpoints import work_dir
+    from shelfrank.streaming.ingest import ingest_behavior_log as ingest
+
+    return ingest(spark, _log_source(base), work_dir(spark, "ingest_behavior_log"))
+
+
+def ingest_sales_increment(spark: SparkSession, base: str) -> DataFrame:
+    """Sales lines merged quarter by quarter (then the last quarter again) into a clean table."""
+    from shelfrank.sources import versioned as vt
+    from shelfrank.sources.checkpoints import work_dir
+    from shelfrank.streaming.ingest import merge_sales_batch
+
+    sales = Warehouse(spark, base)["fact_sales"]
+    root = work_dir(spark, "clean_sales")
+    quarter = F.date_trunc("quarter", scalars.epoch_to_timestamp("order_date"))
+    keys = [r[0] for r in sales.select(quarter.alias("q")).distinct().orderBy(F.col("q").asc_nulls_last()).collect()]
+    for key in keys:
+        part = sales.where(quarter.isNull()) if key is None else sales.where(quarter == F.lit(key))
+        merge_sales_batch(part, root)
+    if keys:
+        last = keys[-1]
+        merge_sales_batch(sales.where(quarter.isNull()) if last is None else sales.where(quarter == F.lit(last)), root)
+    return vt.read_current(spark, root)
