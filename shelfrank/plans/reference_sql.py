@@ -236,3 +236,127 @@ UNION ALL SELECT 'dim_date', count(*) FROM dim_date
 UNION ALL SELECT 'fact_cart', count(*) FROM fact_cart
 UNION ALL SELECT 'fact_reviews', count(*) FROM fact_reviews
 UNION ALL SELECT 'fact_sales', count(*) FROM fact_sales"""
+
+# ---------------------------------------------------------------- streaming
+
+STREAM_USER_ITEM_WEIGHTS_SQL = _LOG_WEIGHTS
+
+STREAM_HOURLY_ACTION_COUNTS_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, event_time) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, event_time) + INTERVAL 1 HOUR AS window_end,
+       action, count(*) AS events
+FROM behavior_log GROUP BY 1, 2, 3"""
+
+STREAM_DEDUP_EVENTS_SQL = """
+SELECT DISTINCT ON (event_id) event_id, user_id, book_id, action, quantity, event_time, ingest_time,
+       session_id, context
+FROM behavior_log"""
+
+STREAM_TRENDING_BOOKS_SQL = f"""
+SELECT window_start, CAST(rank AS INTEGER) AS rank, book_id, weight FROM (
+  SELECT window_start, book_id, weight,
+         row_number() OVER (PARTITION BY window_start ORDER BY weight DESC, book_id) AS rank
+  FROM (
+    SELECT time_bucket(INTERVAL 1 HOUR, event_time) AS window_start, book_id,
+           CAST(sum({_ACTION_WEIGHT} * CAST(coalesce(quantity, 1) AS BIGINT)) AS BIGINT) AS weight
+    FROM behavior_log WHERE book_id IS NOT NULL AND {_ACTION_WEIGHT} IS NOT NULL
+    GROUP BY 1, 2
+  ) t WHERE weight > 0
+) r WHERE rank <= 10"""
+
+STREAM_USER_SESSIONS_SQL = """
+WITH g AS (
+  SELECT user_id, book_id, event_time,
+         CASE WHEN lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) IS NULL
+                OR event_time - lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) >= INTERVAL 30 MINUTE
+              THEN 1 ELSE 0 END AS s
+  FROM behavior_log WHERE user_id IS NOT NULL
+), n AS (
+  SELECT *, sum(s) OVER (PARTITION BY user_id ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS sid FROM g
+)
+SELECT user_id, min(event_time) AS session_start, max(event_time) + INTERVAL 30 MINUTE AS session_end,
+       count(*) AS events, count(DISTINCT book_id) AS books
+FROM n GROUP BY user_id, sid"""
+
+STREAM_PROFILE_UPDATES_SQL = PROFILES_FROM_BEHAVIOR_LOG_SQL
+
+STREAM_RECOMMENDATION_REFRESH_SQL = _top_k(PROFILES_FROM_BEHAVIOR_LOG_SQL, "user_id", _CANDIDATES, "book_id", 20)
+
+INGEST_BEHAVIOR_LOG_SQL = """
+SELECT DISTINCT ON (event_id) event_id, user_id, book_id, action, quantity, event_time, ingest_time,
+       session_id, context
+FROM behavior_log
+WHERE user_id IS NOT NULL AND book_id IS NOT NULL
+  AND action IN ('view', 'click', 'wishlist', 'cart', 'purchase')
+  AND ingest_time >= event_time
+  AND (context IS NULL OR (json_valid(context) AND json_type(context::JSON) = 'OBJECT'))"""
+
+INGEST_SALES_INCREMENT_SQL = f"""
+SELECT DISTINCT ON (order_item_id) *, {_ORDER_TS} AS order_ts FROM fact_sales"""
+
+# ------------------------------------------------------- refreshes and sinks
+
+_BOOK_POINTS = "(SELECT sum(n * n) FROM (SELECT count(*) AS n FROM dim_books GROUP BY book_id) c)"
+
+REFRESH_ITEM_VECTORS_SQL = f"""
+SELECT 'book_embeddings' AS stage, CAST(count(*) AS BIGINT) AS rows FROM dim_books
+UNION ALL SELECT 'book_points', CAST({_BOOK_POINTS} AS BIGINT)"""
+
+REFRESH_USER_PROFILES_SQL = f"""
+SELECT 'user_book_weights' AS stage, CAST(count(*) AS BIGINT) AS rows FROM ({_WEIGHTS}) w
+UNION ALL SELECT 'user_embeddings', CAST(count(*) AS BIGINT) FROM ({_PROFILES}) p
+UNION ALL SELECT 'user_points', CAST(count(*) AS BIGINT) FROM ({_PROFILES}) p"""
+
+_FULL_REFRESH_USERS = f"""
+(SELECT count(DISTINCT user_id) FROM ({_WEIGHTS}) w WHERE book_id IN (SELECT book_id FROM dim_books))"""
+
+FULL_REFRESH_SQL = f"""
+{REFRESH_ITEM_VECTORS_SQL}
+UNION ALL SELECT 'user_book_weights', CAST(count(*) AS BIGINT) FROM ({_WEIGHTS}) w
+UNION ALL SELECT 'user_embeddings', CAST({_FULL_REFRESH_USERS} AS BIGINT)
+UNION ALL SELECT 'user_points', CAST({_FULL_REFRESH_USERS} AS BIGINT)"""
+
+_TO_ENCODE = f"""
+(SELECT DISTINCT book_id FROM dim_books
+ WHERE book_id NOT IN (SELECT book_id FROM book_vectors WHERE embedding IS NOT NULL AND len(embedding) = 384))"""
+
+REFRESH_ITEM_VECTORS_INCREMENTAL_SQL = f"""
+SELECT 'encoded' AS stage, CAST(count(*) AS BIGINT) AS rows FROM dim_books WHERE book_id IN {_TO_ENCODE}
+UNION ALL SELECT 'book_points', CAST(coalesce((SELECT sum(n * n) FROM (
+  SELECT count(*) AS n FROM dim_books WHERE book_id IN {_TO_ENCODE} GROUP BY book_id) c), 0) AS BIGINT)"""
+
+EXPORT_POINTS_BATCHED_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS rows_sent FROM ({_CANDIDATES}) c"""
+
+EXPORT_USER_POINTS_BATCHED_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS rows_sent FROM ({_PROFILES}) p"""
+
+_CUTOFF = "TIMESTAMPTZ '2025-07-01 00:00:00+00'"
+
+_EARLY_WEIGHTS = f"""
+SELECT user_id, book_id, CAST(sum({_ACTION_WEIGHT} * CAST(quantity AS BIGINT)) AS BIGINT) AS weight
+FROM ({_BEHAVIORS}) b WHERE "timestamp" IS NULL OR "timestamp" <= {_CUTOFF}
+GROUP BY user_id, book_id
+HAVING sum({_ACTION_WEIGHT} * CAST(quantity AS BIGINT)) > 0"""
+
+_EARLY_PROFILES = _profiles(_EARLY_WEIGHTS)
+
+UPSERT_USER_POINTS_SQL = f"""
+SELECT user_id, embedding, 'new' AS source FROM ({_PROFILES}) n
+UNION ALL
+SELECT user_id, embedding, 'kept' FROM ({_EARLY_PROFILES}) o
+WHERE user_id NOT IN (SELECT user_id FROM ({_PROFILES}) n2)"""
+
+PROFILE_DRIFT_SQL = f"""
+SELECT coalesce(o.user_id, n.user_id) AS user_id,
+       CASE WHEN o.user_id IS NOT NULL AND n.user_id IS NOT NULL THEN 'both'
+            WHEN n.user_id IS NOT NULL THEN 'new' ELSE 'lost' END AS status,
+       CASE WHEN o.user_id IS NOT NULL AND n.user_id IS NOT NULL
+            THEN 1.0 - ({_cosine('o.embedding', 'n.embedding')}) END AS drift
+FROM ({_EARLY_PROFILES}) o FULL OUTER JOIN ({_PROFILES}) n ON o.user_id = n.user_id"""
+
+INCREMENTAL_USER_PROFILES_SQL = _PROFILES
+
+EXPORT_RECOMMENDATIONS_JSON_SQL = f"""
+SELECT user_id, CAST(to_json({{'user_id': user_id, 'recommendations': recommendations}}) AS VARCHAR) AS json
+FROM ({RECOMMENDATION_RESPONSES_SQL}) r"""

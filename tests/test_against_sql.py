@@ -50,6 +50,34 @@ CASES = [
     ("user_points", q.user_points, ref.USER_POINTS_SQL, None, ["id"]),
     ("upsert_item_points", q.upsert_item_points, ref.UPSERT_ITEM_POINTS_SQL, None, ["book_id"]),
     ("table_row_counts", q.table_row_counts_query, ref.TABLE_ROW_COUNTS_SQL, None, ["table_name"]),
+    ("stream_user_item_weights", q.stream_user_item_weights, ref.STREAM_USER_ITEM_WEIGHTS_SQL, None,
+     ["user_id", "book_id"]),
+    ("stream_hourly_action_counts", q.stream_hourly_action_counts, ref.STREAM_HOURLY_ACTION_COUNTS_SQL, None,
+     ["window_start", "action"]),
+    ("stream_dedup_events", q.stream_dedup_events, ref.STREAM_DEDUP_EVENTS_SQL, None, ["event_id"]),
+    ("stream_trending_books", q.stream_trending_books, ref.STREAM_TRENDING_BOOKS_SQL, None,
+     ["window_start", "rank"]),
+    ("stream_user_sessions", q.stream_user_sessions, ref.STREAM_USER_SESSIONS_SQL, None,
+     ["user_id", "session_start"]),
+    ("stream_profile_updates", q.stream_profile_updates, ref.STREAM_PROFILE_UPDATES_SQL, None, ["user_id"]),
+    ("stream_recommendation_refresh", q.stream_recommendation_refresh, ref.STREAM_RECOMMENDATION_REFRESH_SQL,
+     None, ["user_id", "rank"]),
+    ("ingest_behavior_log", q.ingest_behavior_log, ref.INGEST_BEHAVIOR_LOG_SQL, None, ["event_id"]),
+    ("ingest_sales_increment", q.ingest_sales_increment, ref.INGEST_SALES_INCREMENT_SQL, None,
+     ["order_item_id"]),
+    ("refresh_item_vectors", q.refresh_item_vectors, ref.REFRESH_ITEM_VECTORS_SQL, None, ["stage"]),
+    ("refresh_user_profiles", q.refresh_user_profiles, ref.REFRESH_USER_PROFILES_SQL, None, ["stage"]),
+    ("full_refresh", q.full_refresh, ref.FULL_REFRESH_SQL, None, ["stage"]),
+    ("refresh_item_vectors_incremental", q.refresh_item_vectors_incremental,
+     ref.REFRESH_ITEM_VECTORS_INCREMENTAL_SQL, None, ["stage"]),
+    ("export_points_batched", q.export_points_batched, ref.EXPORT_POINTS_BATCHED_SQL, None, None),
+    ("export_user_points_batched", q.export_user_points_batched, ref.EXPORT_USER_POINTS_BATCHED_SQL, None, None),
+    ("upsert_user_points", q.upsert_user_points, ref.UPSERT_USER_POINTS_SQL, None, ["user_id"]),
+    ("profile_drift", q.profile_drift, ref.PROFILE_DRIFT_SQL, None, ["user_id"]),
+    ("incremental_user_profiles", q.incremental_user_profiles, ref.INCREMENTAL_USER_PROFILES_SQL, None,
+     ["user_id"]),
+    ("export_recommendations_json", q.export_recommendations_json, ref.EXPORT_RECOMMENDATIONS_JSON_SQL, None,
+     ["user_id"]),
 ]
 
 
