@@ -37,14 +37,19 @@ def shortest_double_text(c: Column | str) -> Column:
 
     Plain notation with at least one fractional digit from 1e-4 up to 1e16
     (``12500000.0``, ``4.5``, ``0.0``), exponent notation otherwise (``1e-05``,
-    ``1.5e+16``), ``nan`` and ``inf`` for the special values.  Spark's own cast
-    already gives the shortest digits, but switches to exponent notation at
-    1e7 and below 1e-3 and writes the exponent differently, so the digits are
-    re-positioned here.
+    ``1.5e+16``), ``nan`` and ``inf`` for the special values.  The digits are
+    the shortest ``%.Ne`` rendering that parses back to the same double; they
+    are then placed in plain or exponent form.
     """
     x = _col(c).cast("double")
-    s = x.cast("string")
-    pattern = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+    renderings = [F.format_string(f"%.{p}e", x) for p in range(17)]
+    chosen = None
+    for r in renderings:
+        hit = r.cast("double") == x
+        chosen = F.when(hit, r) if chosen is None else chosen.when(hit, r)
+    s = chosen.otherwise(renderings[-1])
+
+    pattern = r"^(-?)([0-9])(?:\.([0-9]+))?e([+-][0-9]+)$"
     neg = F.regexp_extract(s, pattern, 1)
     lead = F.regexp_extract(s, pattern, 2)
     frac = F.regexp_replace(F.regexp_extract(s, pattern, 3), "0+$", "")
@@ -52,19 +57,20 @@ def shortest_double_text(c: Column | str) -> Column:
     digits = F.concat(lead, frac)
     n_digits = F.length(digits)
 
-    # Plain notation for a scientific-form value with exponent 0..15.
+    # Plain notation for exponents 0..15: digits shifted right of the point.
     int_part = F.when(n_digits <= exp + 1, F.rpad(digits, exp + 1, "0")).otherwise(
         F.substring(digits, F.lit(1), exp + 1)
     )
     frac_part = F.when(n_digits <= exp + 1, F.lit("0")).otherwise(F.substring(digits, exp + 2, F.lit(1_000)))
     plain_big = F.concat(neg, int_part, F.lit("."), frac_part)
-    # Plain notation for exponent -4 (Spark already prints -3 and up in plain form).
+    # Plain notation for exponents -4..-1.
     plain_small = F.concat(neg, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
     # Exponent notation: mantissa without a trailing ".0", exponent signed, two digits.
     mantissa = F.when(frac == "", lead).otherwise(F.concat(lead, F.lit("."), frac))
     exp_text = F.concat(
         F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.lpad(F.abs(exp).cast("string"), 2, "0"),
+        F.when(F.abs(exp) < 10, F.concat(F.lit("0"), F.abs(exp).cast("string")))
+        .otherwise(F.abs(exp).cast("string")),
     )
     scientific = F.concat(neg, mantissa, F.lit("e"), exp_text)
 
@@ -73,9 +79,8 @@ def shortest_double_text(c: Column | str) -> Column:
         .when(F.isnan(x), F.lit("nan"))
         .when(x == float("inf"), F.lit("inf"))
         .when(x == float("-inf"), F.lit("-inf"))
-        .when(~s.contains("E"), s)
         .when((exp >= 0) & (exp <= 15), plain_big)
-        .when(exp == -4, plain_small)
+        .when((exp >= -4) & (exp < 0), plain_small)
         .otherwise(scientific)
     )
 
