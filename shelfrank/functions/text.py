@@ -32,40 +32,24 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def shortest_double_text(c: Column | str) -> Column:
-    """A double as the shortest decimal that reads back as the same value.
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a one-element array
+    mapped by a lambda), so a large expression is not repeated."""
+    return F.element_at(F.transform(F.array(value), body), 1)
 
-    Plain notation with at least one fractional digit from 1e-4 up to 1e16
-    (``12500000.0``, ``4.5``, ``0.0``), exponent notation otherwise (``1e-05``,
-    ``1.5e+16``), ``nan`` and ``inf`` for the special values.  The digits are
-    the shortest ``%.Ne`` rendering that parses back to the same double; they
-    are then placed in plain or exponent form.
-    """
-    x = _col(c).cast("double")
-    renderings = [F.format_string(f"%.{p}e", x) for p in range(17)]
-    chosen = None
-    for r in renderings:
-        hit = r.cast("double") == x
-        chosen = F.when(hit, r) if chosen is None else chosen.when(hit, r)
-    s = chosen.otherwise(renderings[-1])
 
-    pattern = r"^(-?)([0-9])(?:\.([0-9]+))?e([+-][0-9]+)$"
-    neg = F.regexp_extract(s, pattern, 1)
-    lead = F.regexp_extract(s, pattern, 2)
-    frac = F.regexp_replace(F.regexp_extract(s, pattern, 3), "0+$", "")
-    exp = F.regexp_extract(s, pattern, 4).cast("int")
+def _place_digits(neg: Column, lead: Column, frac: Column, exp: Column) -> Column:
+    """Python's layout of sign, digits and decimal exponent."""
     digits = F.concat(lead, frac)
     n_digits = F.length(digits)
-
     # Plain notation for exponents 0..15: digits shifted right of the point.
     int_part = F.when(n_digits <= exp + 1, F.rpad(digits, exp + 1, "0")).otherwise(
-        F.substring(digits, F.lit(1), exp + 1)
-    )
+        F.substring(digits, F.lit(1), exp + 1))
     frac_part = F.when(n_digits <= exp + 1, F.lit("0")).otherwise(F.substring(digits, exp + 2, F.lit(1_000)))
     plain_big = F.concat(neg, int_part, F.lit("."), frac_part)
     # Plain notation for exponents -4..-1.
     plain_small = F.concat(neg, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    # Exponent notation: mantissa without a trailing ".0", exponent signed, two digits.
+    # Exponent notation: mantissa without a trailing ".0", exponent signed, at least two digits.
     mantissa = F.when(frac == "", lead).otherwise(F.concat(lead, F.lit("."), frac))
     exp_text = F.concat(
         F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
@@ -73,15 +57,43 @@ def shortest_double_text(c: Column | str) -> Column:
         .otherwise(F.abs(exp).cast("string")),
     )
     scientific = F.concat(neg, mantissa, F.lit("e"), exp_text)
+    return (F.when((exp >= 0) & (exp <= 15), plain_big)
+            .when((exp >= -4) & (exp < 0), plain_small)
+            .otherwise(scientific))
+
+
+def shortest_double_text(c: Column | str) -> Column:
+    """A double as the shortest decimal that reads back as the same value.
+
+    Plain notation with at least one fractional digit from 1e-4 up to 1e16
+    (``12500000.0``, ``4.5``, ``0.0``), exponent notation otherwise (``1e-05``,
+    ``1.5e+16``), ``nan`` and ``inf`` for the special values.  The digits are
+    the shortest ``%.Ne`` rendering that parses back to the same double; they
+    are then placed in plain or exponent form.
+    """
+    x = _col(c).cast("double")
+    renderings = F.transform(
+        F.sequence(F.lit(0), F.lit(16)),
+        lambda p: F.printf(F.concat(F.lit("%."), p.cast("string"), F.lit("e")), x),
+    )
+    shortest = F.element_at(F.filter(renderings, lambda r: r.cast("double") == x), 1)
+    pattern = r"^(-?)([0-9])(?:\.([0-9]+))?e([+-][0-9]+)$"
+
+    def layout(s: Column) -> Column:
+        parts = F.struct(
+            F.regexp_extract(s, pattern, 1).alias("neg"),
+            F.regexp_extract(s, pattern, 2).alias("lead"),
+            F.regexp_replace(F.regexp_extract(s, pattern, 3), "0+$", "").alias("frac"),
+            F.regexp_extract(s, pattern, 4).cast("int").alias("exp"),
+        )
+        return _let(parts, lambda p: _place_digits(p["neg"], p["lead"], p["frac"], p["exp"]))
 
     return (
         F.when(x.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(x), F.lit("nan"))
         .when(x == float("inf"), F.lit("inf"))
         .when(x == float("-inf"), F.lit("-inf"))
-        .when((exp >= 0) & (exp <= 15), plain_big)
-        .when((exp >= -4) & (exp < 0), plain_small)
-        .otherwise(scientific)
+        .otherwise(_let(shortest, layout))
     )
 
 

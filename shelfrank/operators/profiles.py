@@ -1,29 +1,42 @@
 """User profile vectors: the interaction-weighted mean of item vectors.
 
 ``p(u) = sum_b w(u,b) * e(b) / sum_b w(u,b)`` over the books that have a
-current vector.  The mean is computed by Spark ML's ``Summarizer`` as a
-weighted aggregate: it combines partial sums map-side, so a user with a huge
-history never lands in one group, and vectors are never exploded into one
-row per element.  Raw vectors are averaged (no normalisation); sums are in
-double and the result is stored as float.
+vector.  Raw vectors are averaged (no normalisation); sums are in double and
+the result is stored as float.
+
+This is a sparse (users x books) by dense (books x dim) matrix product, and
+it is computed as one: weights are hashed into user blocks and book blocks,
+vectors into the same book blocks and replicated to every user block, and
+each (user block, book block) co-group multiplies its slice of the weight
+matrix with its slice of the vectors in NumPy.  Groups stay bounded
+whatever the skew: a hot book's weights are spread over all user blocks, a
+heavy user's over all book blocks.  Each co-group emits one partial sum per user; when books span
+several blocks, the at most ``book blocks`` partials of a user are added in
+a second, bounded group.  No vector is copied per weight row.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.operators.arrays import list_column, matrix
+
 PROFILE_SCHEMA = "user_id bigint, embedding array<float>"
+_PARTIAL_SCHEMA = "user_id long, sx array<double>, sw double"
 
 
 def weighted_vector_mean(rows: DataFrame, key: str, vector: str = "embedding", weight: str = "weight",
                          out: str = "embedding") -> DataFrame:
-    """Per ``key``, the ``weight``-weighted element-wise mean of ``vector``.
-
-    Only positive weights take part; a key without one gives no row.
-    """
+    """Per ``key``, the ``weight``-weighted element-wise mean of ``vector``
+    (Spark ML ``Summarizer``, partial aggregation); for few keys such as
+    index cells.  Only positive weights take part."""
     agg = (
         rows.where(F.col(weight) > 0)
         .select(F.col(key), array_to_vector(F.col(vector)).alias("_v"), F.col(weight).cast("double").alias("_w"))
@@ -33,10 +46,87 @@ def weighted_vector_mean(rows: DataFrame, key: str, vector: str = "embedding", w
     return agg.select(F.col(key), vector_to_array(F.col("_mean"), "float32").alias(out))
 
 
-def user_profiles(weights: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Profiles from ``weights(user_id, book_id, weight)`` and current
-    ``vectors(book_id, embedding)``; books without a vector drop out."""
-    joined = weights.join(vectors, "book_id", "inner")
-    return weighted_vector_mean(joined, "user_id").select(
-        F.col("user_id").cast("long").alias("user_id"), "embedding"
-    )
+# Weight rows expanded to full vectors at a time inside one co-group.
+_CHUNK = 16384
+_PARTIAL_ARROW = pa.schema([("user_id", pa.int64()), ("sx", pa.list_(pa.float64())), ("sw", pa.float64())])
+
+
+def _partial_table(users: np.ndarray, sx: np.ndarray, sw: np.ndarray) -> pa.Table:
+    return pa.Table.from_arrays([pa.array(users, pa.int64()), list_column(sx), pa.array(sw, pa.float64())],
+                                schema=_PARTIAL_ARROW)
+
+
+def _partial_sums(wt: pa.Table, vt: pa.Table) -> pa.Table:
+    """Per user of one co-group: sum of weight x vector and sum of weight."""
+    if wt.num_rows == 0 or vt.num_rows == 0:
+        return _PARTIAL_ARROW.empty_table()
+    vbooks = vt.column("book_id").to_numpy()
+    order = np.argsort(vbooks, kind="stable")
+    vbooks, vecs = vbooks[order], matrix(vt.column("embedding"))[order]
+    books = wt.column("book_id").to_numpy()
+    lo, hi = np.searchsorted(vbooks, books, "left"), np.searchsorted(vbooks, books, "right")
+    n = hi - lo
+    keep = n > 0
+    if not keep.any():
+        return _PARTIAL_ARROW.empty_table()
+    # One row per (weight row, matching vector row): a book listed twice counts twice.
+    rows = np.repeat(np.flatnonzero(keep), n[keep])
+    offsets = np.arange(len(rows)) - np.repeat(np.cumsum(n[keep]) - n[keep], n[keep])
+    vidx = lo[rows] + offsets
+    users = wt.column("user_id").to_numpy()[rows]
+    w = wt.column("weight").to_numpy().astype(np.float64)[rows]
+    by_user = np.argsort(users, kind="stable")
+    users, w, vidx = users[by_user], w[by_user], vidx[by_user]
+    first = np.r_[True, users[1:] != users[:-1]]
+    group = np.cumsum(first) - 1
+    sx = np.zeros((int(group[-1]) + 1, vecs.shape[1]))
+    for a in range(0, len(users), _CHUNK):
+        b = min(a + _CHUNK, len(users))
+        g = group[a:b]
+        starts = np.flatnonzero(np.r_[True, g[1:] != g[:-1]])
+        # Rows are sorted by user, so each chunk reduces to one row per user it holds.
+        sx[g[starts]] += np.add.reduceat(vecs[vidx[a:b]] * w[a:b, None], starts, axis=0)
+    sw = np.add.reduceat(w, np.flatnonzero(first))
+    return _partial_table(users[first], sx, sw)
+
+
+def _combine(pt: pa.Table) -> pa.Table:
+    """Add one user's partial sums (at most one per book block)."""
+    sx = matrix(pt.column("sx")).sum(axis=0, keepdims=True)
+    return _partial_table(pt.column("user_id").to_numpy()[:1], sx, np.array([pt.column("sw").to_numpy().sum()]))
+
+
+def user_profiles(weights: DataFrame, vectors: DataFrame, vectors_per_block: int = 8192,
+                  user_blocks: int | None = None) -> DataFrame:
+    """Profiles from ``weights(user_id, book_id, weight)`` and
+    ``vectors(book_id, embedding)``; only positive weights take part and
+    books without a vector drop out.  A book with two vector rows counts
+    twice.  Users whose weighted books have no vector get no row.
+
+    Weights are split into ``user_blocks`` blocks (default: the session's
+    shuffle partitions, sized like any shuffle) and vectors into blocks of
+    about ``vectors_per_block``; only the vectors are counted.
+    """
+    spark = weights.sparkSession
+    w = (weights.where((F.col("weight") > 0) & F.col("user_id").isNotNull() & F.col("book_id").isNotNull())
+         .select(F.col("user_id").cast("long"), F.col("book_id").cast("long"), F.col("weight").cast("double")))
+    v = (vectors.where(F.col("embedding").isNotNull() & F.col("book_id").isNotNull())
+         .select(F.col("book_id").cast("long"), "embedding"))
+    n_v = v.count()
+    if n_v == 0:
+        return spark.createDataFrame([], PROFILE_SCHEMA)
+    n_book_blocks = max(1, math.ceil(n_v / vectors_per_block))
+    n_user_blocks = user_blocks or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                                       spark.sparkContext.defaultParallelism)
+
+    wb = (w.withColumn("_ub", F.pmod(F.xxhash64("user_id"), F.lit(n_user_blocks)).cast("int"))
+          .withColumn("_bb", F.pmod(F.xxhash64("book_id"), F.lit(n_book_blocks)).cast("int")))
+    vb = (v.withColumn("_bb", F.pmod(F.xxhash64("book_id"), F.lit(n_book_blocks)).cast("int"))
+          .withColumn("_ub", F.explode(F.sequence(F.lit(0), F.lit(n_user_blocks - 1)))))
+    partial = (wb.groupBy("_ub", "_bb").cogroup(vb.groupBy("_ub", "_bb"))
+               .applyInArrow(_partial_sums, _PARTIAL_SCHEMA))
+    if n_book_blocks > 1:
+        partial = partial.groupBy("user_id").applyInArrow(_combine, _PARTIAL_SCHEMA)
+    return partial.where(F.col("sw") > 0).select(
+        F.col("user_id").cast("long").alias("user_id"),
+        F.transform("sx", lambda x: (x / F.col("sw")).cast("float")).alias("embedding"))

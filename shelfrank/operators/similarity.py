@@ -30,12 +30,16 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfrank.operators.arrays import matrix
 from shelfrank.sources.checkpoints import materialize
 
 _PAIR_SCHEMA = "_q long, _i long, score double, rank int"
+_PAIR_ARROW_SCHEMA = pa.schema([("_q", pa.int64()), ("_i", pa.int64()), ("score", pa.float64()),
+                               ("rank", pa.int32())])
 
 
 def _unit_rows(m: np.ndarray) -> np.ndarray:
@@ -46,10 +50,6 @@ def _unit_rows(m: np.ndarray) -> np.ndarray:
     return out
 
 
-def _stack(series: pd.Series) -> np.ndarray:
-    return np.stack([np.asarray(v, dtype=np.float64) for v in series.to_numpy()])
-
-
 def score_block(q_ids: np.ndarray, q_vecs: np.ndarray, i_ids: np.ndarray, i_vecs: np.ndarray,
                 k: int | np.ndarray | None, exclude_same_id: bool = False) -> pd.DataFrame:
     """Cosine scores of one block of queries against one block of items.
@@ -162,18 +162,20 @@ def cosine_pairs(queries: DataFrame, items: DataFrame, k: int | None, *, query_k
         .select("_c", "_qb", "_ib", "_i", "_iv")
     )
 
-    def score_group(qdf: pd.DataFrame, idf: pd.DataFrame) -> pd.DataFrame:
-        if qdf.empty or idf.empty:
-            return pd.DataFrame({"_q": pd.Series(dtype="int64"), "_i": pd.Series(dtype="int64"),
-                                 "score": pd.Series(dtype="float64"), "rank": pd.Series(dtype="int32")})
-        kk = qdf["_k"].to_numpy(np.int64) if (query_k or k is not None) else None
-        return score_block(qdf["_q"].to_numpy(np.int64), _stack(qdf["_qv"]),
-                           idf["_i"].to_numpy(np.int64), _stack(idf["_iv"]), kk, exclude_same_id)
+    use_k = bool(query_k) or k is not None
+
+    def score_group(qt: pa.Table, it: pa.Table) -> pa.Table:
+        if qt.num_rows == 0 or it.num_rows == 0:
+            return _PAIR_ARROW_SCHEMA.empty_table()
+        kk = qt.column("_k").to_numpy() if use_k else None
+        out = score_block(qt.column("_q").to_numpy(), matrix(qt.column("_qv")),
+                          it.column("_i").to_numpy(), matrix(it.column("_iv")), kk, exclude_same_id)
+        return pa.Table.from_pandas(out, schema=_PAIR_ARROW_SCHEMA, preserve_index=False)
 
     scored = (
         q_blocks.groupBy("_c", "_qb", "_ib")
         .cogroup(i_blocks.groupBy("_c", "_qb", "_ib"))
-        .applyInPandas(score_group, _PAIR_SCHEMA)
+        .applyInArrow(score_group, _PAIR_SCHEMA)
     )
     if k is None and not query_k:
         return scored.select(F.col("_q").alias(query_as), F.col("_i").alias(item_as), "score")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.config import DEFAULT_TOP_K, VECTOR_DIM
 from shelfrank.functions import scalars
-from shelfrank.functions.text import hashed_embedding, item_text
+from shelfrank.functions.text import item_text
 from shelfrank.operators import behaviors as bh
 from shelfrank.operators import recommend as rc
 from shelfrank.operators import vectors as vx
@@ -52,9 +52,9 @@ def item_text_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def embed_items_hashed(spark: SparkSession, base: str) -> DataFrame:
     """Each catalogue row's item text as 384 hashed token counts."""
-    books = Warehouse(spark, base)["dim_books"]
-    return books.select(F.col("book_id").cast("long"),
-                        hashed_embedding(item_text(dict(books.dtypes)), VECTOR_DIM).alias("embedding"))
+    from shelfrank.plans.refresh import encode_catalogue
+
+    return encode_catalogue(Warehouse(spark, base)["dim_books"])
 
 
 # --------------------------------------------------------------- behaviours

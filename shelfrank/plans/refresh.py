@@ -24,7 +24,7 @@ from shelfrank.config import ALLOWED_PAYMENT_STATUSES, METRIC, VECTOR_DIM
 from shelfrank.functions.text import item_text
 from shelfrank.operators import behaviors as bh
 from shelfrank.operators import vectors as vx
-from shelfrank.operators.encode import Encoder, embed_hashed, embed_with
+from shelfrank.operators.encode import Encoder, embed_with, hashed_encoder
 from shelfrank.operators.profiles import user_profiles
 from shelfrank.sources import versioned as vt
 from shelfrank.sources.tables import check_output_location
@@ -40,13 +40,12 @@ def encode_catalogue(books: DataFrame, encoder_factory: Callable[[], Encoder] |
                      dim: int = VECTOR_DIM) -> DataFrame:
     """``book_id, embedding`` for every catalogue row (re-listed ids twice).
 
-    Without an encoder factory the hashed token encoder runs as Spark
-    expressions; otherwise the factory's encoder runs in batches on the
-    executors.
+    The encoder runs in Arrow batches on the executors; without a factory it
+    is the hashed token encoder (the same vectors as ``hashed_embedding``,
+    which is slower as Spark lambda expressions).
     """
     text = item_text(dict(books.dtypes))
-    if encoder_factory is None:
-        return books.select(F.col("book_id").cast("long"), embed_hashed(text, dim).alias("embedding"))
+    encoder_factory = encoder_factory or hashed_encoder(dim)
     with_text = books.select(F.col("book_id").cast("long"), text.alias("_text"))
     return embed_with(with_text, "_text", encoder_factory, dim=dim).select("book_id", "embedding")
 

@@ -241,3 +241,21 @@ def test_cosine_zero_and_scale():
     by = {(a, b): sc for a, b, sc in zip(s["_q"], s["_i"], s["score"])}
     assert by[(1, 10)] == 0.0 and by[(2, 11)] == 0.0
     assert math.isclose(by[(2, 10)], 1.0) and math.isclose(by[(2, 12)], -1.0)
+
+
+def test_hashed_encoder_paths_agree(spark):
+    from shelfrank.functions.text import hashed_embedding
+    from shelfrank.plans.refresh import encode_catalogue
+
+    # Made-up catalogue rows: Vietnamese diacritics, mixed case, digits and punctuation.
+    books = spark.createDataFrame(
+        [(1, "Đắc Nhân Tâm", "Dale CARNEGIE", "Kỹ năng", "shop_1", 86000.0, 4.5, 12),
+         (2, "  Harry Potter 7: Bảo bối tử thần  ", None, None, "SHOP", None, None, 0),
+         (1, "x" * 300, "a-b-c", "Văn học", "s", 1e7, 0.0, 1)],
+        "book_id bigint, title string, author string, category_name string, seller_username string, "
+        "price double, rating_avg double, purchase_count int")
+    text = item_text(dict(books.dtypes))
+    expr = books.select("book_id", hashed_embedding(text).alias("e"), text.alias("t")).collect()
+    batch = encode_catalogue(books).collect()
+    assert sorted((r.book_id, list(r.e)) for r in expr) == sorted((r.book_id, list(r.embedding)) for r in batch)
+    assert all(len(r.e) == 384 and sum(r.e) > 0 for r in expr)
