@@ -1,8 +1,8 @@
-"""Reading source tables and writing derived ones.
+"""Reading source tables, checking their schemas, guarding output locations.
 
-Source tables are addressed either as catalogue names or as Parquet paths
-under a base location; derived tables are written with ``overwrite`` so a
-rerun on unchanged inputs reproduces the same state.
+Source tables are addressed either as catalogue names or as files under a
+base location.  Derived tables are written as versioned tables
+(``shelfrank.sources.versioned``), never by deleting what is there.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.config import SOURCE_TABLES
@@ -59,22 +59,6 @@ def check_output_location(source: str, output: str) -> None:
         raise ValueError(f"output location {output!r} is the source location; refusing to write there")
 
 
-def overwrite_table(df: DataFrame, location: str, name: str, fmt: str = "parquet") -> int:
-    """Replace table ``name`` under ``location`` with ``df`` and return its row count.
-
-    The count is observed while writing, so the result is computed once.
-    For ``fmt="table"`` the namespace is created when absent.
-    """
-    obs = Observation(f"rows_{name}")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    if fmt == "table":
-        df.sparkSession.sql(f"CREATE NAMESPACE IF NOT EXISTS {location}")
-        observed.write.mode("overwrite").saveAsTable(f"{location}.{name}")
-    else:
-        observed.write.mode("overwrite").format(fmt).save(f"{location.rstrip('/')}/{name}.{fmt}")
-    return int(obs.get["rows"])
-
-
 def table_row_counts(spark: SparkSession, base: str, names=SOURCE_TABLES, fmt: str = "parquet") -> DataFrame:
     """One row per table with its total row count; a missing table raises."""
     parts = [
