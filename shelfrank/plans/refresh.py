@@ -27,7 +27,7 @@ from shelfrank.operators import vectors as vx
 from shelfrank.operators.encode import Encoder, embed_with, hashed_encoder
 from shelfrank.operators.profiles import user_profiles
 from shelfrank.sources import versioned as vt
-from shelfrank.sources.tables import check_output_location
+from shelfrank.sources.tables import check_output_location, require_weight_step_schema
 
 STAGES_SCHEMA = "stage string, rows bigint"
 
@@ -79,6 +79,7 @@ def refresh_users(cart: DataFrame, sales: DataFrame, item_vectors: DataFrame, ou
     """
     spark = cart.sparkSession
     check_output_location(source, output)
+    require_weight_step_schema({"fact_cart": cart, "fact_sales": sales})
     n_weights = vt.commit(bh.user_item_weights(cart, sales, allowed), f"{output}/user_book_weights")
     weights = vt.read_current(spark, f"{output}/user_book_weights")
     n_profiles = vt.commit(user_profiles(weights, item_vectors), f"{output}/user_embeddings")

@@ -7,7 +7,6 @@ base location.  Derived tables are written as versioned tables
 
 from __future__ import annotations
 
-import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +14,6 @@ from pyspark.sql import functions as F
 
 from shelfrank.config import SOURCE_TABLES
 
-log = logging.getLogger(__name__)
-
 
 def table_path(base: str, name: str) -> str:
     """Location of table ``name`` stored as ``<base>/<name>.parquet``."""

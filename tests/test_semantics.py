@@ -259,3 +259,27 @@ def test_hashed_encoder_paths_agree(spark):
     batch = encode_catalogue(books).collect()
     assert sorted((r.book_id, list(r.e)) for r in expr) == sorted((r.book_id, list(r.embedding)) for r in batch)
     assert all(len(r.e) == 384 and sum(r.e) > 0 for r in expr)
+
+
+def test_source_schema_check(spark, small):
+    from shelfrank.plans import queries as q
+    from shelfrank.sources.tables import Warehouse, require_weight_step_schema, source_schema_check
+
+    rows = {(r.table_name, r.column_name): r for r in q.source_schema_check_query(spark, small).collect()}
+    assert all(r.status == "ok" for r in rows.values()), [r for r in rows.values() if r.status != "ok"]
+    w = Warehouse(spark, small)
+    tables = {n: w[n] for n in ("dim_books", "dim_users", "dim_date", "fact_cart", "fact_reviews", "fact_sales")}
+    tables["fact_cart"] = tables["fact_cart"].drop("quantity").withColumn("Extra", F.lit(1))
+    tables["fact_sales"] = tables["fact_sales"].withColumn("buyer_id", F.col("buyer_id").cast("string"))
+    got = {(r.table_name, r.column_name): r.status for r in source_schema_check(tables).collect()}
+    assert got[("fact_cart", "quantity")] == "missing"
+    assert got[("fact_cart", "Extra")] == "extra"
+    assert got[("fact_sales", "buyer_id")] == "type"
+    with pytest.raises(TypeError):
+        require_weight_step_schema(tables)
+    refresh_out = "/tmp/never-written"
+    from shelfrank.plans.refresh import refresh_users
+    with pytest.raises(ValueError):
+        refresh_users(w["fact_cart"], w["fact_sales"], w["book_vectors"], small, small)
+    with pytest.raises(TypeError):
+        refresh_users(tables["fact_cart"], tables["fact_sales"], w["book_vectors"], refresh_out, small)
