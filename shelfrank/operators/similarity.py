@@ -93,7 +93,8 @@ def score_block(q_ids: np.ndarray, q_vecs: np.ndarray, i_ids: np.ndarray, i_vecs
     return pd.DataFrame({"_q": q_ids[rows], "_i": i_ids[cols], "score": s[rows, cols], "rank": rank})
 
 
-def _block_plan(q: DataFrame, i: DataFrame, query_block: int, item_block: int, min_groups: int) -> DataFrame:
+def _block_plan(q: DataFrame, i: DataFrame, query_block: int, item_block: int,
+                min_groups: int) -> list[tuple[int, int, int]]:
     """Per cell: number of query blocks and item blocks.
 
     Block counts follow the per-cell row counts, so a cell holding a third of
@@ -101,7 +102,6 @@ def _block_plan(q: DataFrame, i: DataFrame, query_block: int, item_block: int, m
     ``min_groups`` co-groups are planned in total so small inputs still use
     every core.
     """
-    spark = q.sparkSession
     qc = {r["_c"]: r["n"] for r in q.groupBy("_c").agg(F.count(F.lit(1)).alias("n")).collect()}
     ic = {r["_c"]: r["n"] for r in i.groupBy("_c").agg(F.count(F.lit(1)).alias("n")).collect()}
     cells = sorted(set(qc) & set(ic))
@@ -115,7 +115,7 @@ def _block_plan(q: DataFrame, i: DataFrame, query_block: int, item_block: int, m
         share = math.ceil(min_groups * nq / total_q / n_items_blocks)
         n_query_blocks = int(min(nq, max(n_query_blocks, share)))
         plan.append((c, n_query_blocks, n_items_blocks))
-    return spark.createDataFrame(plan, "_c long, _nq int, _ni int")
+    return plan
 
 
 def cosine_pairs(queries: DataFrame, items: DataFrame, k: int | None, *, query_key: str, item_key: str,
@@ -148,7 +148,14 @@ def cosine_pairs(queries: DataFrame, items: DataFrame, k: int | None, *, query_k
 
     # Both sides are counted and then scored: compute them once.
     q, i = materialize(q), materialize(i)
-    plan = F.broadcast(_block_plan(q, i, query_block, item_block, min_groups))
+    blocks = _block_plan(q, i, query_block, item_block, min_groups)
+    if not blocks:
+        blocks = [(0, 1, 1)]
+    # One row per cell: bounded by the number of cells.
+    plan = F.broadcast(spark.createDataFrame(blocks, "_c long, _nq int, _ni int"))
+    # With one cell and one item block, every query meets all its items in a
+    # single co-group, so the block ranks are final.
+    final_in_block = cell is None and all(ni == 1 for _, _, ni in blocks)
     q_blocks = (
         q.join(plan, "_c")
         .withColumn("_qb", F.pmod(F.xxhash64("_q"), F.col("_nq")).cast("int"))
@@ -180,7 +187,9 @@ def cosine_pairs(queries: DataFrame, items: DataFrame, k: int | None, *, query_k
     if k is None and not query_k:
         return scored.select(F.col("_q").alias(query_as), F.col("_i").alias(item_as), "score")
     w = Window.partitionBy("_q").orderBy(F.col("score").desc(), F.col("_i").asc())
-    if query_k:
+    if final_in_block:
+        ranked = scored if query_k else scored.where(F.col("rank") <= k)
+    elif query_k:
         # Per-query limits: the block lists carry each query's own count.
         limits = q.select("_q", "_k").distinct()
         ranked = (scored.withColumn("rank", F.row_number().over(w))
