@@ -289,11 +289,12 @@ def _index(spark: SparkSession, w: Warehouse, cells: int | None, seed: int = 7):
     from shelfrank.sources.checkpoints import materialize
 
     cands = materialize(candidates_of(w))
-    n_cells = ix.default_cells(cands.count()) if cells is None else int(cells)
+    n_items = cands.count()
+    n_cells = ix.default_cells(n_items) if cells is None else int(cells)
     clusters, centres_table = ix.item_vector_clusters(cands, n_cells, seed=seed)
     centres = np.stack([np.asarray(r["centre"], dtype=np.float64)
                         for r in centres_table.orderBy("cell").collect()])
-    return cands, clusters, centres_table, centres
+    return cands, clusters, centres_table, centres, n_items
 
 
 def item_vector_clusters(spark: SparkSession, base: str, cells: int | None = None, seed: int = 7) -> DataFrame:
@@ -301,7 +302,7 @@ def item_vector_clusters(spark: SparkSession, base: str, cells: int | None = Non
     from shelfrank.sources.checkpoints import work_dir
     from shelfrank.sources.versioned import commit
 
-    _, clusters, centres_table, _ = _index(spark, Warehouse(spark, base), cells, seed)
+    _, clusters, centres_table, _, _ = _index(spark, Warehouse(spark, base), cells, seed)
     commit(centres_table, f"{work_dir(spark, 'vector_index')}/centres")
     return clusters
 
@@ -312,8 +313,8 @@ def recommend_top_k_indexed(spark: SparkSession, base: str, k: int = DEFAULT_TOP
     from shelfrank.operators import index as ix
 
     w = Warehouse(spark, base)
-    cands, clusters, _, centres = _index(spark, w, cells)
-    probes = ix.default_probes(centres.shape[0]) if nprobe is None else int(nprobe)
+    cands, clusters, _, centres, n_items = _index(spark, w, cells)
+    probes = ix.default_probes(centres.shape[0], n_items, k) if nprobe is None else int(nprobe)
     return ix.indexed_top_k(profiles_of(w), ix.items_with_cells(cands, clusters), centres, k, probes,
                             "user_id", "book_id")
 
@@ -324,8 +325,8 @@ def approx_similar_items(spark: SparkSession, base: str, k: int = DEFAULT_TOP_K,
     from shelfrank.operators import index as ix
 
     w = Warehouse(spark, base)
-    cands, clusters, _, centres = _index(spark, w, cells)
-    probes = ix.default_probes(centres.shape[0]) if nprobe is None else int(nprobe)
+    cands, clusters, _, centres, n_items = _index(spark, w, cells)
+    probes = ix.default_probes(centres.shape[0], n_items, k) if nprobe is None else int(nprobe)
     return ix.indexed_top_k(cands, ix.items_with_cells(cands, clusters), centres, k, probes,
                             "book_id", "book_id", exclude_same_id=True, item_as="similar_book_id") \
         .select("book_id", "rank", "similar_book_id", "score")
@@ -340,7 +341,7 @@ def indexed_search_recall(spark: SparkSession, base: str, probe_settings=(1, 2,
     from shelfrank.sources.checkpoints import materialize
 
     w = Warehouse(spark, base)
-    cands, clusters, _, centres = _index(spark, w, cells)
+    cands, clusters, _, centres, _ = _index(spark, w, cells)
     profiles = materialize(profiles_of(w))
     exact = materialize(rc.recommend_top_k(profiles, cands, k).select("user_id", "book_id"))
     items = materialize(ix.items_with_cells(cands, clusters))

@@ -110,3 +110,21 @@ def test_recommend_for_users_rules(spark, small):
     assert all(1 <= r.rank <= 3 for r in got)
     assert q.recommend_for_users(spark, small, user_ids=[10**12]).count() == 0
     assert q.item_vector_clusters(spark, small, cells=3).where(F.col("cell").isNotNull()).count() > 0
+
+
+def test_indexed_recall_at_scale(spark):
+    import os
+
+    base = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+    def recall(approx, exact, key, item):
+        hits = approx.select(key, item).withColumn("hit", F.lit(1))
+        per = exact.select(key, item).join(hits, [key, item], "left").groupBy(key) \
+            .agg((F.count("hit") / F.count(F.lit(1))).alias("r"))
+        return per.agg(F.avg("r")).first()[0]
+
+    assert recall(q.recommend_top_k_indexed(spark, base), q.recommend_top_k(spark, base), "user_id", "book_id") >= 0.9
+    assert recall(q.approx_similar_items(spark, base), q.similar_items(spark, base), "book_id",
+                  "similar_book_id") >= 0.9
+    cells = ix.default_cells(1050)
+    assert ix.default_probes(cells, 1050, 20) < cells
