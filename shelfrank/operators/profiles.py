@@ -5,14 +5,12 @@ vector.  Raw vectors are averaged (no normalisation); sums are in double and
 the result is stored as float.
 
 This is a sparse (users x books) by dense (books x dim) matrix product, and
-it is computed as one: weights are hashed into user blocks and book blocks,
-vectors into the same book blocks and replicated to every user block, and
-each (user block, book block) co-group multiplies its slice of the weight
-matrix with its slice of the vectors in NumPy.  Groups stay bounded
-whatever the skew: a hot book's weights are spread over all user blocks, a
-heavy user's over all book blocks.  Each co-group emits one partial sum per user; when books span
-several blocks, the at most ``book blocks`` partials of a user are added in
-a second, bounded group.  No vector is copied per weight row.
+it is computed as one: weights and vectors are hashed by book into blocks,
+each block's weights are co-grouped with that block's vectors and
+multiplied in NumPy, emitting one partial sum per user; a second group per
+user adds its partials.  Hot books are salted (their weights spread by user
+over several groups, their vector copied to each), so every group stays
+bounded whatever the skew, and no vector is copied per weight row.
 """
 
 from __future__ import annotations
@@ -27,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.arrays import list_column, matrix
+from shelfrank.sources.checkpoints import materialize
 
 PROFILE_SCHEMA = "user_id bigint, embedding array<float>"
 _PARTIAL_SCHEMA = "user_id long, sx array<double>, sw double"
@@ -90,43 +89,86 @@ def _partial_sums(wt: pa.Table, vt: pa.Table) -> pa.Table:
     return _partial_table(users[first], sx, sw)
 
 
-def _combine(pt: pa.Table) -> pa.Table:
-    """Add one user's partial sums (at most one per book block)."""
-    sx = matrix(pt.column("sx")).sum(axis=0, keepdims=True)
-    return _partial_table(pt.column("user_id").to_numpy()[:1], sx, np.array([pt.column("sw").to_numpy().sum()]))
+def _combine_sorted(batches):
+    """Add up the partial sums of each user in a partition sorted by user.
+
+    Streams Arrow batches with one carried-over user between batches, so
+    memory holds one batch, whatever the partition size.
+    """
+    carry = None
+    for rb in batches:
+        if rb.num_rows == 0:
+            continue
+        users = rb.column("user_id").to_numpy()
+        sx = matrix(rb.column("sx"))
+        sw = rb.column("sw").to_numpy()
+        first = np.r_[True, users[1:] != users[:-1]]
+        starts = np.flatnonzero(first)
+        u, gx, gw = users[starts], np.add.reduceat(sx, starts, axis=0), np.add.reduceat(sw, starts)
+        if carry is not None:
+            if carry[0] == u[0]:
+                gx[0] += carry[1]
+                gw[0] += carry[2]
+            else:
+                yield _partial_table(np.array([carry[0]]), carry[1][None, :], np.array([carry[2]])).to_batches()[0]
+        carry = (u[-1], gx[-1].copy(), gw[-1])
+        if len(u) > 1:
+            yield _partial_table(u[:-1], gx[:-1], gw[:-1]).to_batches()[0]
+    if carry is not None:
+        yield _partial_table(np.array([carry[0]]), carry[1][None, :], np.array([carry[2]])).to_batches()[0]
 
 
 def user_profiles(weights: DataFrame, vectors: DataFrame, vectors_per_block: int = 8192,
-                  user_blocks: int | None = None) -> DataFrame:
+                  rows_per_group: int = 2_000_000, min_groups: int | None = None) -> DataFrame:
     """Profiles from ``weights(user_id, book_id, weight)`` and
     ``vectors(book_id, embedding)``; only positive weights take part and
     books without a vector drop out.  A book with two vector rows counts
     twice.  Users whose weighted books have no vector get no row.
 
-    Weights are split into ``user_blocks`` blocks (default: the session's
-    shuffle partitions, sized like any shuffle) and vectors into blocks of
-    about ``vectors_per_block``; only the vectors are counted.
+    Books are hashed into blocks of about ``vectors_per_block`` vectors and
+    about ``rows_per_group`` weight rows.  A hot book with more than
+    ``rows_per_group`` weight rows is salted: its rows are spread by user
+    over ``ceil(rows / rows_per_group)`` salts and only its vector is copied
+    to each salt.  The list of hot books is collected to plan the salts; it
+    has at most ``weight rows / rows_per_group`` entries.
     """
     spark = weights.sparkSession
-    w = (weights.where((F.col("weight") > 0) & F.col("user_id").isNotNull() & F.col("book_id").isNotNull())
-         .select(F.col("user_id").cast("long"), F.col("book_id").cast("long"), F.col("weight").cast("double")))
+    w = materialize(weights.where((F.col("weight") > 0) & F.col("user_id").isNotNull()
+                                  & F.col("book_id").isNotNull())
+                    .select(F.col("user_id").cast("long"), F.col("book_id").cast("long"),
+                            F.col("weight").cast("double")))
     v = (vectors.where(F.col("embedding").isNotNull() & F.col("book_id").isNotNull())
          .select(F.col("book_id").cast("long"), "embedding"))
+    load = w.groupBy("book_id").agg(F.count(F.lit(1)).alias("n"))
+    totals = load.agg(F.sum("n").alias("rows"), F.max("n").alias("top")).first()
+    n_w = int(totals["rows"] or 0)
     n_v = v.count()
-    if n_v == 0:
+    if n_w == 0 or n_v == 0:
         return spark.createDataFrame([], PROFILE_SCHEMA)
-    n_book_blocks = max(1, math.ceil(n_v / vectors_per_block))
-    n_user_blocks = user_blocks or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                                       spark.sparkContext.defaultParallelism)
-
-    wb = (w.withColumn("_ub", F.pmod(F.xxhash64("user_id"), F.lit(n_user_blocks)).cast("int"))
-          .withColumn("_bb", F.pmod(F.xxhash64("book_id"), F.lit(n_book_blocks)).cast("int")))
-    vb = (v.withColumn("_bb", F.pmod(F.xxhash64("book_id"), F.lit(n_book_blocks)).cast("int"))
-          .withColumn("_ub", F.explode(F.sequence(F.lit(0), F.lit(n_user_blocks - 1)))))
-    partial = (wb.groupBy("_ub", "_bb").cogroup(vb.groupBy("_ub", "_bb"))
+    min_groups = min_groups or spark.sparkContext.defaultParallelism
+    n_blocks = max(min_groups, math.ceil(n_v / vectors_per_block), math.ceil(n_w / rows_per_group))
+    salts = F.lit(1)
+    if int(totals["top"]) > rows_per_group:
+        hot = load.where(F.col("n") > rows_per_group).select(
+            "book_id", F.ceil(F.col("n") / F.lit(rows_per_group)).cast("int").alias("_salts"))
+        # At most n_w / rows_per_group rows: a proven bound for the broadcast.
+        hot = F.broadcast(hot)
+        w = w.join(hot, "book_id", "left")
+        v = v.join(hot, "book_id", "left")
+        salts = F.coalesce(F.col("_salts"), F.lit(1))
+
+    wb = (w.withColumn("_bb", F.pmod(F.xxhash64("book_id"), F.lit(n_blocks)).cast("int"))
+          .withColumn("_salt", F.pmod(F.xxhash64("user_id"), salts).cast("int"))
+          .select("_bb", "_salt", "user_id", "book_id", "weight"))
+    vb = (v.withColumn("_bb", F.pmod(F.xxhash64("book_id"), F.lit(n_blocks)).cast("int"))
+          .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+          .select("_bb", "_salt", "book_id", "embedding"))
+    partial = (wb.groupBy("_bb", "_salt").cogroup(vb.groupBy("_bb", "_salt"))
                .applyInArrow(_partial_sums, _PARTIAL_SCHEMA))
-    if n_book_blocks > 1:
-        partial = partial.groupBy("user_id").applyInArrow(_combine, _PARTIAL_SCHEMA)
-    return partial.where(F.col("sw") > 0).select(
+    # A user has at most one partial per (block, salt) it touches; bring each
+    # user's partials together and add them in one streaming pass.
+    combined = (partial.repartition("user_id").sortWithinPartitions("user_id")
+                .mapInArrow(_combine_sorted, _PARTIAL_SCHEMA))
+    return combined.where(F.col("sw") > 0).select(
         F.col("user_id").cast("long").alias("user_id"),
         F.transform("sx", lambda x: (x / F.col("sw")).cast("float")).alias("embedding"))

@@ -12,9 +12,10 @@ the slowest possible plan, so the pairs are scored in blocks:
   ``Q`` query blocks, so every (query block, item block) pair meets in one
   co-group;
 * each co-group holds at most ``query_block`` queries and about
-  ``item_block`` items, whatever the skew of the data, and is scored as one
-  matrix product in NumPy inside the task; it emits only its own top-k per
-  query;
+  ``item_block`` items, whatever the skew of the data, and is scored in
+  NumPy inside the task, 1,024 queries at a time, so large query blocks keep
+  item copies few while memory stays bounded; it emits only its own top-k
+  per query;
 * a window with ``row_number() <= k`` merges the per-block lists; Spark runs
   it as a partial group limit before its shuffle, so at most ``k`` rows per
   query and block move.
@@ -38,6 +39,8 @@ from shelfrank.operators.arrays import matrix
 from shelfrank.sources.checkpoints import materialize
 
 _PAIR_SCHEMA = "_q long, _i long, score double, rank int"
+# Query rows scored at a time inside one co-group.
+_QUERY_CHUNK = 1024
 _PAIR_ARROW_SCHEMA = pa.schema([("_q", pa.int64()), ("_i", pa.int64()), ("score", pa.float64()),
                                ("rank", pa.int32())])
 
@@ -121,7 +124,7 @@ def _block_plan(q: DataFrame, i: DataFrame, query_block: int, item_block: int,
 def cosine_pairs(queries: DataFrame, items: DataFrame, k: int | None, *, query_key: str, item_key: str,
                  query_vec: str = "embedding", item_vec: str = "embedding", cell: str | None = None,
                  exclude_same_id: bool = False, query_k: str | None = None, query_as: str | None = None,
-                 item_as: str | None = None, query_block: int = 1024, item_block: int = 4096,
+                 item_as: str | None = None, query_block: int = 32768, item_block: int = 8192,
                  min_groups: int | None = None) -> DataFrame:
     """Score queries against items by cosine; keep each query's ``k`` best.
 
@@ -174,10 +177,17 @@ def cosine_pairs(queries: DataFrame, items: DataFrame, k: int | None, *, query_k
     def score_group(qt: pa.Table, it: pa.Table) -> pa.Table:
         if qt.num_rows == 0 or it.num_rows == 0:
             return _PAIR_ARROW_SCHEMA.empty_table()
-        kk = qt.column("_k").to_numpy() if use_k else None
-        out = score_block(qt.column("_q").to_numpy(), matrix(qt.column("_qv")),
-                          it.column("_i").to_numpy(), matrix(it.column("_iv")), kk, exclude_same_id)
-        return pa.Table.from_pandas(out, schema=_PAIR_ARROW_SCHEMA, preserve_index=False)
+        q_ids, q_vecs = qt.column("_q").to_numpy(), matrix(qt.column("_qv"))
+        i_ids, i_vecs = it.column("_i").to_numpy(), matrix(it.column("_iv"))
+        ks = qt.column("_k").to_numpy() if use_k else None
+        parts = []
+        # Score the block's queries in chunks so memory stays chunk x items.
+        for a in range(0, len(q_ids), _QUERY_CHUNK):
+            b = a + _QUERY_CHUNK
+            out = score_block(q_ids[a:b], q_vecs[a:b], i_ids, i_vecs, None if ks is None else ks[a:b],
+                              exclude_same_id)
+            parts.append(pa.Table.from_pandas(out, schema=_PAIR_ARROW_SCHEMA, preserve_index=False))
+        return pa.concat_tables(parts)
 
     scored = (
         q_blocks.groupBy("_c", "_qb", "_ib")

@@ -283,3 +283,27 @@ def test_source_schema_check(spark, small):
         refresh_users(w["fact_cart"], w["fact_sales"], w["book_vectors"], small, small)
     with pytest.raises(TypeError):
         refresh_users(tables["fact_cart"], tables["fact_sales"], w["book_vectors"], refresh_out, small)
+
+
+def test_profiles_with_hot_books_and_many_blocks(spark):
+    rng = np.random.default_rng(21)
+    vectors = spark.createDataFrame([(b, [float(x) for x in rng.normal(size=6)]) for b in range(40)], VECTORS)
+    # Book 0 is hot: every user weighs it; user 0 weighs every book.
+    rows = [(u, 0, int(rng.integers(1, 9))) for u in range(300)]
+    rows += [(0, b, int(rng.integers(1, 9))) for b in range(1, 40)]
+    rows += [(u, int(rng.integers(1, 40)), int(rng.integers(-2, 9))) for u in range(1, 300) for _ in range(3)]
+    weights = spark.createDataFrame(rows, "user_id bigint, book_id bigint, weight bigint") \
+        .groupBy("user_id", "book_id").agg(F.sum("weight").alias("weight"))
+    small = {r.user_id: np.array(r.embedding) for r in
+             user_profiles(weights, vectors, vectors_per_block=7, rows_per_group=50, min_groups=3).collect()}
+    plain = {r.user_id: np.array(r.embedding) for r in user_profiles(weights, vectors).collect()}
+    vec = {r.book_id: np.array(r.embedding, dtype=np.float64) for r in vectors.collect()}
+    want = {}
+    for r in weights.collect():
+        if r.weight > 0:
+            s = want.setdefault(r.user_id, [np.zeros(6), 0.0])
+            s[0] += r.weight * vec[r.book_id]
+            s[1] += r.weight
+    assert set(small) == set(plain) == set(want)
+    for u, (sx, sw) in want.items():
+        assert np.allclose(small[u], sx / sw, atol=1e-5) and np.allclose(plain[u], sx / sw, atol=1e-5)
