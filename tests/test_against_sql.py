@@ -4,7 +4,7 @@ import pytest
 
 from helpers import assert_same, duck
 from shelfrank.plans import queries as q
-from shelfrank.plans import reference_sql as ref
+from shelfrank.plans import result_sql as ref
 
 CASES = [
     ("item_text", q.item_text_rows, ref.ITEM_TEXT_SQL, ["book_id", "text"], None),

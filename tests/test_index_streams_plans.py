@@ -8,7 +8,7 @@ from helpers import duck
 from shelfrank.operators import index as ix
 from shelfrank.operators import recommend as rc
 from shelfrank.plans import queries as q
-from shelfrank.plans import reference_sql as ref
+from shelfrank.plans import result_sql as ref
 from shelfrank.sources.tables import Warehouse
 from shelfrank.streaming import behavior
 
