@@ -60,6 +60,7 @@ def incremental_profiles(behaviors: DataFrame, vectors: DataFrame, cutoff: str,
     touched = (new_sums.join(changed, "user_id", "left_semi").where(F.col("total") > 0)
                .select("user_id", "book_id", F.col("total").alias("weight")))
     recomputed = user_profiles(touched, vectors)
-    kept = vt.read_current(spark, profiles_root).join(changed, "user_id", "left_anti")
+    stored = vt.read_current(spark, profiles_root)
+    kept = stored.join(changed, "user_id", "left_anti").select(*stored.columns)
     vt.commit(kept.unionByName(recomputed), profiles_root)
     return vt.read_current(spark, profiles_root)

@@ -82,6 +82,19 @@ def commit(df: DataFrame, root: str, operation: str = "overwrite") -> int:
     return rows
 
 
+def replace_keys(current: DataFrame | None, incoming: DataFrame, key: str | list[str]) -> DataFrame:
+    """Rows of ``current`` whose key is not in ``incoming``, then all of ``incoming``.
+
+    Keeps ``current``'s column order (an anti join by column names would put
+    the key first).
+    """
+    if current is None:
+        return incoming
+    keys = [key] if isinstance(key, str) else list(key)
+    kept = current.join(incoming.select(*keys), keys, "left_anti").select(*current.columns)
+    return kept.unionByName(incoming)
+
+
 # ----------------------------------------------------------------- collections
 
 
@@ -156,7 +169,7 @@ def delete_keys(keys: DataFrame, root: str, key: str = "id") -> int:
         return 0
     before = Observation(f"before_{uuid.uuid4().hex[:8]}")
     kept = current.observe(before, F.count(F.lit(1)).alias("rows")).join(
-        keys.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_anti")
+        keys.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_anti").select(*current.columns)
     after = commit(kept, root, operation="delete")
     return int(before.get["rows"]) - after
 

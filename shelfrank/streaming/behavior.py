@@ -58,7 +58,7 @@ def _upsert(batch: DataFrame, root: str, key: list[str]) -> None:
     spark = batch.sparkSession
     batch = batch.persist()
     current = vt.read_current(spark, root)
-    merged = batch if current is None else current.join(batch.select(*key), key, "left_anti").unionByName(batch)
+    merged = vt.replace_keys(current, batch, key)
     vt.commit(merged, root, operation="upsert")
     batch.unpersist()
 
@@ -70,22 +70,24 @@ def weights_stream(events: DataFrame) -> DataFrame:
             .groupBy("user_id", "book_id").agg(F.sum("w").alias("total")))
 
 
-def stream_user_item_weights(spark: SparkSession, source: str, root: str) -> DataFrame:
+def stream_user_item_weights(spark: SparkSession, source: str, root: str,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep ``root/weights`` current from the stream; return pairs with a positive total."""
     table = f"{root}/weights"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         _upsert(batch.select("user_id", "book_id", F.col("total").cast("long")), table, ["user_id", "book_id"])
 
-    run_to_end(weights_stream(read_behavior_stream(spark, source)), f"{root}/_checkpoint", on_batch)
+    run_to_end(weights_stream(read_behavior_stream(spark, source, max_files_per_trigger)), f"{root}/_checkpoint", on_batch)
     state = vt.read_current(spark, table, "user_id bigint, book_id bigint, total bigint")
     return state.where(F.col("total") > 0).select("user_id", "book_id", F.col("total").alias("weight"))
 
 
-def stream_hourly_action_counts(spark: SparkSession, source: str, root: str) -> DataFrame:
+def stream_hourly_action_counts(spark: SparkSession, source: str, root: str,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Events per hour of event time and action, kept current from the stream."""
     table = f"{root}/hourly"
-    counts = (read_behavior_stream(spark, source)
+    counts = (read_behavior_stream(spark, source, max_files_per_trigger)
               .groupBy(F.window("event_time", "1 hour"), F.col("action"))
               .agg(F.count(F.lit(1)).alias("events")))
 
@@ -97,10 +99,11 @@ def stream_hourly_action_counts(spark: SparkSession, source: str, root: str) ->
     return vt.read_current(spark, table, "window_start timestamp, window_end timestamp, action string, events bigint")
 
 
-def stream_dedup_events(spark: SparkSession, source: str, root: str) -> DataFrame:
+def stream_dedup_events(spark: SparkSession, source: str, root: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Each event id once, appended to ``root/events`` as it first arrives."""
     out = f"{root}/events"
-    deduped = read_behavior_stream(spark, source).dropDuplicates(["event_id"])
+    deduped = read_behavior_stream(spark, source, max_files_per_trigger).dropDuplicates(["event_id"])
     query = (deduped.writeStream.outputMode("append").format("parquet")
              .option("checkpointLocation", f"{root}/_checkpoint").option("path", out)
              .trigger(availableNow=True).start())
@@ -108,10 +111,11 @@ def stream_dedup_events(spark: SparkSession, source: str, root: str) -> DataFram
     return spark.read.schema(BEHAVIOR_LOG_SCHEMA).parquet(out)
 
 
-def stream_trending_books(spark: SparkSession, source: str, root: str, top: int = 10) -> DataFrame:
+def stream_trending_books(spark: SparkSession, source: str, root: str, top: int = 10,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Per hour of event time, the ``top`` books by total behaviour weight."""
     table = f"{root}/hourly_book_weights"
-    totals = (read_behavior_stream(spark, source)
+    totals = (read_behavior_stream(spark, source, max_files_per_trigger)
               .where(F.col("book_id").isNotNull())
               .select("book_id", "event_time", event_weight("action", "quantity").alias("w"))
               .where(F.col("w").isNotNull())
@@ -145,7 +149,8 @@ def sessions_of(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     ).drop("_session")
 
 
-def stream_user_sessions(spark: SparkSession, source: str, root: str, gap_minutes: int = 30) -> DataFrame:
+def stream_user_sessions(spark: SparkSession, source: str, root: str, gap_minutes: int = 30,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Sessions per user, recomputed for the users each micro-batch touches.
 
     Events are appended (once per micro-batch id) to ``root/events``; the
@@ -163,22 +168,24 @@ def stream_user_sessions(spark: SparkSession, source: str, root: str, gap_minute
         stored = vt.read_runs(spark, events_root, schema).join(touched, "user_id", "left_semi")
         fresh = sessions_of(stored, gap_minutes)
         current = vt.read_current(spark, table)
-        merged = fresh if current is None else current.join(touched, "user_id", "left_anti").unionByName(fresh)
+        merged = fresh if current is None else (
+            current.join(touched, "user_id", "left_anti").select(*current.columns).unionByName(fresh))
         vt.commit(merged, table, operation="upsert")
 
-    run_to_end(read_behavior_stream(spark, source), f"{root}/_checkpoint", on_batch, output_mode="append")
+    run_to_end(read_behavior_stream(spark, source, max_files_per_trigger), f"{root}/_checkpoint", on_batch, output_mode="append")
     return vt.read_current(spark, table, "user_id bigint, session_start timestamp, session_end timestamp, "
                                          "events bigint, books bigint")
 
 
-def stream_weights_with_watermark(spark: SparkSession, source: str, root: str) -> DataFrame:
+def stream_weights_with_watermark(spark: SparkSession, source: str, root: str,
+                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily per-(user, book) weights with a 24-hour event-time watermark.
 
     Windows are emitted once the watermark passes their end; events later
     than 24 hours behind the latest event time seen are dropped.
     """
     out = f"{root}/daily_weights"
-    daily = (read_behavior_stream(spark, source)
+    daily = (read_behavior_stream(spark, source, max_files_per_trigger)
              .where(F.col("user_id").isNotNull() & F.col("book_id").isNotNull())
              .withWatermark("event_time", "24 hours")
              .select("user_id", "book_id", "event_time", event_weight("action", "quantity").alias("w"))
@@ -193,7 +200,8 @@ def stream_weights_with_watermark(spark: SparkSession, source: str, root: str) -
 
 
 def _profile_updates(spark: SparkSession, source: str, root: str, vectors: DataFrame,
-                     after_profiles: Callable[[DataFrame, DataFrame], None] | None = None) -> None:
+                     after_profiles: Callable[[DataFrame, DataFrame], None] | None = None,
+                     max_files_per_trigger: int | None = None) -> None:
     """Shared body: keep weights and profiles current; call ``after_profiles``
     with (changed users, their new profiles) for each micro-batch."""
     weights_table, profiles_table = f"{root}/weights", f"{root}/profiles"
@@ -208,7 +216,8 @@ def _profile_updates(spark: SparkSession, source: str, root: str, vectors: DataF
                    .where(F.col("total") > 0).select("user_id", "book_id", F.col("total").alias("weight")))
         fresh = user_profiles(weights, vectors)
         current = vt.read_current(spark, profiles_table)
-        merged = fresh if current is None else current.join(changed, "user_id", "left_anti").unionByName(fresh)
+        merged = fresh if current is None else (
+            current.join(changed, "user_id", "left_anti").select(*current.columns).unionByName(fresh))
         vt.commit(merged, profiles_table, operation="upsert")
         new_profiles = vt.read_current(spark, profiles_table).join(changed, "user_id", "left_semi")
         vt.upsert(new_profiles.select(F.col("user_id").alias("id"), F.col("embedding").alias("vector"),
@@ -216,25 +225,27 @@ def _profile_updates(spark: SparkSession, source: str, root: str, vectors: DataF
         if after_profiles is not None:
             after_profiles(changed, new_profiles)
 
-    run_to_end(weights_stream(read_behavior_stream(spark, source)), f"{root}/_checkpoint", on_batch)
+    run_to_end(weights_stream(read_behavior_stream(spark, source, max_files_per_trigger)), f"{root}/_checkpoint", on_batch)
 
 
-def stream_profile_updates(spark: SparkSession, source: str, vectors: DataFrame, root: str) -> DataFrame:
+def stream_profile_updates(spark: SparkSession, source: str, vectors: DataFrame, root: str,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Profiles kept current from the stream; only changed users are recomputed."""
-    _profile_updates(spark, source, root, vectors)
+    _profile_updates(spark, source, root, vectors, max_files_per_trigger=max_files_per_trigger)
     return vt.read_current(spark, f"{root}/profiles", "user_id bigint, embedding array<float>")
 
 
 def stream_recommendation_refresh(spark: SparkSession, source: str, vectors: DataFrame, candidates: DataFrame,
-                                  root: str, k: int = 20) -> DataFrame:
+                                  root: str, k: int = 20, max_files_per_trigger: int | None = None) -> DataFrame:
     """Top-k lists kept current: each micro-batch re-ranks only users whose profile changed."""
     table = f"{root}/recommendations"
 
     def after(changed: DataFrame, new_profiles: DataFrame) -> None:
         fresh = recommend_top_k(new_profiles, candidates, k)
         current = vt.read_current(spark, table)
-        merged = fresh if current is None else current.join(changed, "user_id", "left_anti").unionByName(fresh)
+        merged = fresh if current is None else (
+            current.join(changed, "user_id", "left_anti").select(*current.columns).unionByName(fresh))
         vt.commit(merged, table, operation="upsert")
 
-    _profile_updates(spark, source, root, vectors, after)
+    _profile_updates(spark, source, root, vectors, after, max_files_per_trigger)
     return vt.read_current(spark, table, "user_id bigint, rank int, book_id bigint, score double")

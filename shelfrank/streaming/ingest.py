@@ -35,10 +35,11 @@ def rejection_reason(actions=tuple(ACTION_WEIGHTS)) -> F.Column:
             .when(ctx.isNotNull() & ~is_object, F.lit("context_not_json_object")))
 
 
-def ingest_behavior_log(spark: SparkSession, source: str, root: str) -> DataFrame:
+def ingest_behavior_log(spark: SparkSession, source: str, root: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream raw behaviour files into ``root/events`` and ``root/quarantine``; return the clean events."""
     events_root, quarantine_root = f"{root}/events", f"{root}/quarantine"
-    tagged = read_behavior_stream(spark, source).dropDuplicates(["event_id"]) \
+    tagged = read_behavior_stream(spark, source, max_files_per_trigger).dropDuplicates(["event_id"]) \
         .withColumn("reason", rejection_reason())
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -67,6 +68,5 @@ def merge_sales_batch(batch: DataFrame, root: str) -> int:
     clean = batch.select(*SALES_COLUMNS, epoch_to_timestamp("order_date").alias("order_ts")) \
         .dropDuplicates(["order_item_id"])
     current = vt.read_current(spark, root)
-    merged = clean if current is None else (
-        current.join(clean.select("order_item_id"), "order_item_id", "left_anti").unionByName(clean))
+    merged = vt.replace_keys(current, clean, "order_item_id")
     return vt.commit(merged, root, operation="merge")

@@ -10,7 +10,7 @@ from shelfrank.operators import recommend as rc
 from shelfrank.plans import queries as q
 from shelfrank.plans import result_sql as ref
 from shelfrank.sources.tables import Warehouse
-from shelfrank.streaming import behavior
+from shelfrank.streaming import behavior, ingest
 
 
 @pytest.fixture(scope="module")
@@ -128,3 +128,42 @@ def test_indexed_recall_at_scale(spark):
                   "similar_book_id") >= 0.9
     cells = ix.default_cells(1050)
     assert ix.default_probes(cells, 1050, 20) < cells
+
+
+@pytest.fixture(scope="module")
+def split_log(spark, small, tmp_path_factory):
+    """The small behaviour log split into four files, read one file per micro-batch."""
+    src = tmp_path_factory.mktemp("split-log")
+    log = spark.read.parquet(f"{small}/behavior_log.parquet")
+    for i, part in enumerate(log.randomSplit([1.0, 1.0, 1.0, 1.0], seed=4)):
+        part.coalesce(1).write.parquet(str(src / f"part={i}"))
+    return str(src / "*")
+
+
+STREAM_CASES = [
+    ("hourly", lambda s, src, root, vx, c: behavior.stream_hourly_action_counts(s, src, root, 1),
+     ref.STREAM_HOURLY_ACTION_COUNTS_SQL, ["window_start", "action"]),
+    ("dedup", lambda s, src, root, vx, c: behavior.stream_dedup_events(s, src, root, 1),
+     ref.STREAM_DEDUP_EVENTS_SQL, ["event_id"]),
+    ("trending", lambda s, src, root, vx, c: behavior.stream_trending_books(s, src, root, 10, 1),
+     ref.STREAM_TRENDING_BOOKS_SQL, ["window_start", "rank"]),
+    ("sessions", lambda s, src, root, vx, c: behavior.stream_user_sessions(s, src, root, 30, 1),
+     ref.STREAM_USER_SESSIONS_SQL, ["user_id", "session_start"]),
+    ("profiles", lambda s, src, root, vx, c: behavior.stream_profile_updates(s, src, vx, root, 1),
+     ref.STREAM_PROFILE_UPDATES_SQL, ["user_id"]),
+    ("recommendations", lambda s, src, root, vx, c: behavior.stream_recommendation_refresh(s, src, vx, c, root, 20, 1),
+     ref.STREAM_RECOMMENDATION_REFRESH_SQL, ["user_id", "rank"]),
+    ("ingest", lambda s, src, root, vx, c: ingest.ingest_behavior_log(s, src, root, 1),
+     ref.INGEST_BEHAVIOR_LOG_SQL, ["event_id"]),
+]
+
+
+@pytest.mark.parametrize("name,job,sql,key", STREAM_CASES, ids=[c[0] for c in STREAM_CASES])
+def test_streams_over_several_micro_batches(spark, small, split_log, tmp_path, name, job, sql, key):
+    from helpers import assert_same
+    from shelfrank.operators import vectors as vxo
+
+    w = Warehouse(spark, small)
+    vectors = vxo.current_vectors(w["book_vectors"])
+    got = job(spark, split_log, str(tmp_path / name), vectors, q.candidates_of(w))
+    assert_same(got, duck(small, sql), key=key)
