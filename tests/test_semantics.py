@@ -307,3 +307,35 @@ def test_profiles_with_hot_books_and_many_blocks(spark):
     assert set(small) == set(plain) == set(want)
     for u, (sx, sw) in want.items():
         assert np.allclose(small[u], sx / sw, atol=1e-5) and np.allclose(plain[u], sx / sw, atol=1e-5)
+
+
+def test_full_refresh_rerun_reaches_the_same_state(spark, small, tmp_path):
+    from shelfrank.plans import refresh
+    from shelfrank.sources.tables import Warehouse
+
+    w = Warehouse(spark, small)
+    out = str(tmp_path / "out")
+    first = {r.stage: r.rows for r in refresh.full_refresh(w["dim_books"], w["fact_cart"], w["fact_sales"],
+                                                           out, small).collect()}
+    state = {name: sorted(map(str, vt.read_current(spark, f"{out}/{name}").collect()))
+             for name in ("book_embeddings", "user_book_weights", "user_embeddings",
+                          "collections/books", "collections/users")}
+    second = {r.stage: r.rows for r in refresh.full_refresh(w["dim_books"], w["fact_cart"], w["fact_sales"],
+                                                            out, small).collect()}
+    assert first == second
+    for name, rows in state.items():
+        assert sorted(map(str, vt.read_current(spark, f"{out}/{name}").collect())) == rows, name
+
+
+def test_incremental_item_run_appends_once(spark, small, tmp_path):
+    from shelfrank.plans import refresh
+    from shelfrank.sources.tables import Warehouse
+
+    w = Warehouse(spark, small)
+    out = str(tmp_path / "out")
+    args = (w["dim_books"], w["book_vectors"], out, small, "2026-01-05 00:00:00")
+    first = {r.stage: r.rows for r in refresh.refresh_items_incremental(*args).collect()}
+    again = {r.stage: r.rows for r in refresh.refresh_items_incremental(*args).collect()}
+    assert first["encoded"] == again["encoded"] > 0
+    runs = vt.read_runs(spark, f"{out}/item_vector_runs", "book_id bigint, embedding array<float>, encoded_at timestamp")
+    assert runs.count() == first["encoded"]
