@@ -216,9 +216,23 @@ def recommendation_coverage(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------- vector audits
 
 
-def vector_dimension_check(spark: SparkSession, base: str) -> DataFrame:
-    """Stored vectors that do not fit the collection's dimension."""
-    return vx.vector_dimension_check(Warehouse(spark, base)["book_vectors"])
+def vector_dimension_check(spark: SparkSession, base: str, collection: str | None = None) -> DataFrame:
+    """Stored vectors that do not fit the collection's dimension, written to a quarantine table.
+
+    With ``collection`` given, an existing collection of another dimension or
+    metric stops the job first.
+    """
+    from shelfrank.sources import versioned as vt
+    from shelfrank.sources.checkpoints import work_dir
+
+    if collection is not None:
+        found = vt.describe_collection(spark, collection)
+        if found is not None and found != (VECTOR_DIM, "cosine"):
+            raise ValueError(f"collection {collection} has dimension {found[0]} and metric {found[1]}")
+    rejected = vx.vector_dimension_check(Warehouse(spark, base)["book_vectors"])
+    root = f"{work_dir(spark, 'vector_quarantine')}/rejected"
+    vt.commit(rejected, root)
+    return vt.read_current(spark, root)
 
 
 def vector_run_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -234,9 +248,16 @@ def incremental_item_vectors(spark: SparkSession, base: str) -> DataFrame:
 
 
 def delisted_item_points(spark: SparkSession, base: str) -> DataFrame:
-    """Stored points whose book left the catalogue."""
+    """Stored points whose book left the catalogue; they are deleted from the item collection."""
+    from shelfrank.sources import versioned as vt
+    from shelfrank.sources.checkpoints import materialize, work_dir
+
     w = Warehouse(spark, base)
-    return vx.delisted_item_points(w["book_vectors"], w["dim_books"])
+    root = work_dir(spark, "item_collection")
+    _replay_runs(spark, w["book_vectors"], root)
+    delisted = materialize(vx.delisted_item_points(w["book_vectors"], w["dim_books"]))
+    vt.delete_keys(delisted.select(F.col("book_id").alias("id")), f"{root}/collection")
+    return delisted
 
 
 def catalogue_duplicate_ids(spark: SparkSession, base: str) -> DataFrame:
@@ -261,9 +282,29 @@ def user_points(spark: SparkSession, base: str) -> DataFrame:
     return vx.user_points(profiles_of(Warehouse(spark, base)))
 
 
+def _replay_runs(spark: SparkSession, vectors: DataFrame, root: str) -> DataFrame:
+    """Apply each stored encoder run (UTC day) as an upsert, in time order, to
+    a versioned collection at ``root``; rejected rows go to ``root/quarantine``."""
+    from shelfrank.sources import versioned as vt
+
+    vt.ensure_collection(spark, f"{root}/collection", VECTOR_DIM)
+    vt.commit(vx.vector_dimension_check(vectors), f"{root}/quarantine")
+    run_day = F.to_date("encoded_at")
+    days = [r[0] for r in vectors.select(run_day.alias("d")).distinct().orderBy("d").collect()]
+    for day in days:
+        run = vx.latest_valid_vectors(vectors.where(run_day == F.lit(day)))
+        vt.upsert(run.select(F.col("book_id").alias("id"), F.col("embedding").alias("vector"), "encoded_at"),
+                  f"{root}/collection", dim=VECTOR_DIM)
+    return vt.read_current(spark, f"{root}/collection",
+                           "id bigint, vector array<float>, encoded_at timestamp")
+
+
 def upsert_item_points(spark: SparkSession, base: str) -> DataFrame:
-    """Item collection after replaying every stored run as an upsert."""
-    return vx.upsert_item_points(Warehouse(spark, base)["book_vectors"])
+    """Item collection after replaying every stored run as an upsert, in time order."""
+    from shelfrank.sources.checkpoints import work_dir
+
+    state = _replay_runs(spark, Warehouse(spark, base)["book_vectors"], work_dir(spark, "item_collection"))
+    return state.select(F.col("id").alias("book_id"), F.col("vector").alias("embedding"), "encoded_at")
 
 
 # ------------------------------------------------------------------- audits

@@ -205,6 +205,8 @@ def test_upsert_keeps_untouched_and_is_idempotent(spark, tmp_path):
     assert state == {1: [1.0, 0.0], 2: [5.0, 5.0], 3: [1.0, 1.0]}
     vt.upsert(update, root, dim=2)
     assert {r.id: list(r.vector) for r in vt.read_current(spark, root).collect()} == state
+    removed = vt.delete_keys(spark.createDataFrame([(1,), (7,)], "id bigint"), root)
+    assert removed == 1 and {r.id for r in vt.read_current(spark, root).collect()} == {2, 3}
     with pytest.raises(ValueError):
         vt.ensure_collection(spark, root, 3)
     bad = spark.createDataFrame([(4, [1.0, 2.0, 3.0])], "id bigint, vector array<float>")
@@ -339,3 +341,14 @@ def test_incremental_item_run_appends_once(spark, small, tmp_path):
     assert first["encoded"] == again["encoded"] > 0
     runs = vt.read_runs(spark, f"{out}/item_vector_runs", "book_id bigint, embedding array<float>, encoded_at timestamp")
     assert runs.count() == first["encoded"]
+
+
+def test_delisted_points_leave_the_collection(spark, small):
+    from shelfrank.plans import queries as q
+
+    delisted = {r.book_id for r in q.delisted_item_points(spark, small).collect()}
+    catalogue = {r.book_id for r in spark.read.parquet(f"{small}/dim_books.parquet").select("book_id").collect()}
+    assert delisted and not (delisted & catalogue)
+    state = q.upsert_item_points(spark, small)
+    assert {r.book_id for r in state.collect()} >= delisted
+    assert q.vector_dimension_check(spark, small).count() > 0
