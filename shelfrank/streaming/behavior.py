@@ -151,28 +151,53 @@ def sessions_of(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 def stream_user_sessions(spark: SparkSession, source: str, root: str, gap_minutes: int = 30,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Sessions per user, recomputed for the users each micro-batch touches.
-
-    Events are appended (once per micro-batch id) to ``root/events``; the
-    sessions of touched users are rebuilt from their stored events, so late
-    events that bridge or split sessions are handled whatever the arrival
-    order.
+    """Sessions per user, updated around each micro-batch's new events.
+
+    Events are appended (once per micro-batch id) to ``root/events``.  For
+    each touched user, only the stored sessions within ``gap`` of the new
+    events' time span can change; their region is bounded by true gaps, so
+    the user's stored events inside it are re-sessionised and those sessions
+    replaced.  Late events that bridge or split sessions are handled
+    whatever the arrival order, and the work per micro-batch follows the new
+    events' time spans, not the users' whole histories.
     """
     events_root, table = f"{root}/events", f"{root}/sessions"
     schema = "user_id bigint, book_id bigint, event_time timestamp"
+    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("user_id").isNotNull()).select("user_id", "book_id", "event_time")
+        rows = batch.where(F.col("user_id").isNotNull()).select("user_id", "book_id", "event_time").persist()
         vt.append_run(rows, events_root, run=f"batch-{batch_id}")
-        touched = rows.select("user_id").distinct()
-        stored = vt.read_runs(spark, events_root, schema).join(touched, "user_id", "left_semi")
-        fresh = sessions_of(stored, gap_minutes)
+        span = rows.groupBy("user_id").agg(F.min("event_time").alias("lo"), F.max("event_time").alias("hi"))
         current = vt.read_current(spark, table)
-        merged = fresh if current is None else (
-            current.join(touched, "user_id", "left_anti").select(*current.columns).unionByName(fresh))
-        vt.commit(merged, table, operation="upsert")
-
-    run_to_end(read_behavior_stream(spark, source, max_files_per_trigger), f"{root}/_checkpoint", on_batch, output_mode="append")
+        if current is None:
+            affected = current = spark.createDataFrame(
+                [], "user_id bigint, session_start timestamp, session_end timestamp, events bigint, books bigint")
+        else:
+            affected = current.join(span, "user_id").where(
+                (F.col("session_end") > F.col("lo")) & (F.col("session_start") < F.col("hi") + gap)
+            ).select(*current.columns)
+        region = (span.join(affected.groupBy("user_id").agg(F.min("session_start").alias("s0"),
+                                                              F.max("session_end").alias("e0")), "user_id", "left")
+                  .select("user_id",
+                          F.least("lo", F.coalesce("s0", "lo")).alias("lo"),
+                          F.greatest("hi", F.coalesce(F.col("e0") - gap, F.col("hi"))).alias("hi"))
+                  .persist())
+        bounds = region.agg(F.min("lo"), F.max("hi")).first()
+        stored = (vt.read_runs(spark, events_root, schema)
+                  .where(F.col("event_time").between(F.lit(bounds[0]), F.lit(bounds[1])))
+                  .join(region, "user_id")
+                  .where(F.col("event_time").between(F.col("lo"), F.col("hi")))
+                  .select("user_id", "book_id", "event_time"))
+        fresh = sessions_of(stored, gap_minutes)
+        kept = current.join(affected.select("user_id", "session_start"), ["user_id", "session_start"],
+                            "left_anti").select(*current.columns)
+        vt.commit(kept.unionByName(fresh), table, operation="upsert")
+        rows.unpersist()
+        region.unpersist()
+
+    run_to_end(read_behavior_stream(spark, source, max_files_per_trigger), f"{root}/_checkpoint", on_batch,
+               output_mode="append")
     return vt.read_current(spark, table, "user_id bigint, session_start timestamp, session_end timestamp, "
                                          "events bigint, books bigint")
 

@@ -167,3 +167,25 @@ def test_streams_over_several_micro_batches(spark, small, split_log, tmp_path, n
     vectors = vxo.current_vectors(w["book_vectors"])
     got = job(spark, split_log, str(tmp_path / name), vectors, q.candidates_of(w))
     assert_same(got, duck(small, sql), key=key)
+
+
+def test_sessions_merge_when_a_late_event_bridges_them(spark, tmp_path):
+    import datetime as dt
+    import time
+
+    t0 = dt.datetime(2025, 3, 1, 12, 0)
+    at = lambda minutes: t0 + dt.timedelta(minutes=minutes)
+    # Made-up deliveries for one user, arriving in three files in this order.
+    deliveries = [[(1, 1, 10, at(0)), (2, 1, 11, at(50))],
+                  [(3, 1, 12, at(25))],
+                  [(4, 1, 10, at(200)), (5, 1, 13, at(-20)), (5, 1, 13, at(-20))]]
+    src = tmp_path / "incoming"
+    for i, rows in enumerate(deliveries):
+        df = spark.createDataFrame(
+            [(e, u, b, "view", None, t, t + dt.timedelta(days=1), "s", None) for e, u, b, t in rows],
+            behavior.BEHAVIOR_LOG_SCHEMA)
+        df.coalesce(1).write.parquet(str(src / f"file={i}"))
+        time.sleep(1.1)
+    got = behavior.stream_user_sessions(spark, str(src / "*"), str(tmp_path / "state"), 30, 1).collect()
+    sessions = sorted((r.session_start, r.session_end, r.events, r.books) for r in got)
+    assert sessions == [(at(-20), at(80), 5, 4), (at(200), at(230), 1, 1)], sessions
