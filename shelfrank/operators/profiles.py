@@ -5,12 +5,13 @@ vector.  Raw vectors are averaged (no normalisation); sums are in double and
 the result is stored as float.
 
 This is a sparse (users x books) by dense (books x dim) matrix product, and
-it is computed as one: weights and vectors are hashed by book into blocks,
-each block's weights are co-grouped with that block's vectors and
-multiplied in NumPy, emitting one partial sum per user; a second group per
-user adds its partials.  Hot books are salted (their weights spread by user
-over several groups, their vector copied to each), so every group stays
-bounded whatever the skew, and no vector is copied per weight row.
+it is computed as one, in co-groups multiplied in NumPy.  A small catalogue
+is copied to every user block, so each user's sum is complete in one group.
+A large one is split by book: each book block's weights meet that block's
+vectors and emit partial sums per user, which one sorted streaming pass per
+user adds up; hot books are salted (their weights spread by user over
+several groups, their vector copied to each).  Every group stays bounded
+whatever the skew, and no vector is copied per weight row.
 """
 
 from __future__ import annotations
@@ -118,45 +119,39 @@ def _combine_sorted(batches):
         yield _partial_table(np.array([carry[0]]), carry[1][None, :], np.array([carry[2]])).to_batches()[0]
 
 
-def user_profiles(weights: DataFrame, vectors: DataFrame, vectors_per_block: int = 8192,
-                  rows_per_group: int = 2_000_000, min_groups: int | None = None) -> DataFrame:
-    """Profiles from ``weights(user_id, book_id, weight)`` and
-    ``vectors(book_id, embedding)``; only positive weights take part and
-    books without a vector drop out.  A book with two vector rows counts
-    twice.  Users whose weighted books have no vector get no row.
+def _finish(partial: DataFrame) -> DataFrame:
+    return partial.where(F.col("sw") > 0).select(
+        F.col("user_id").cast("long").alias("user_id"),
+        F.transform("sx", lambda x: (x / F.col("sw")).cast("float")).alias("embedding"))
 
-    Books are hashed into blocks of about ``vectors_per_block`` vectors and
-    about ``rows_per_group`` weight rows.  A hot book with more than
-    ``rows_per_group`` weight rows is salted: its rows are spread by user
-    over ``ceil(rows / rows_per_group)`` salts and only its vector is copied
-    to each salt.  The list of hot books is collected to plan the salts; it
-    has at most ``weight rows / rows_per_group`` entries.
-    """
-    spark = weights.sparkSession
-    w = materialize(weights.where((F.col("weight") > 0) & F.col("user_id").isNotNull()
-                                  & F.col("book_id").isNotNull())
-                    .select(F.col("user_id").cast("long"), F.col("book_id").cast("long"),
-                            F.col("weight").cast("double")))
-    v = (vectors.where(F.col("embedding").isNotNull() & F.col("book_id").isNotNull())
-         .select(F.col("book_id").cast("long"), "embedding"))
+
+def _by_user_blocks(w: DataFrame, v: DataFrame, n_blocks: int) -> DataFrame:
+    """Small catalogue: every user block meets all vectors, so each user's sum
+    is complete in one co-group.  A user has at most one weight row per book,
+    so no group exceeds a block's users times the catalogue."""
+    wb = w.withColumn("_ub", F.pmod(F.xxhash64("user_id"), F.lit(n_blocks)).cast("int"))
+    vb = v.withColumn("_ub", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    return (wb.groupBy("_ub").cogroup(vb.groupBy("_ub"))
+            .applyInArrow(_partial_sums, _PARTIAL_SCHEMA))
+
+
+def _by_book_blocks(w: DataFrame, v: DataFrame, n_v: int, vectors_per_block: int,
+                    rows_per_group: int, min_groups: int) -> DataFrame:
+    """Large catalogue: co-group by book block (hot books salted by user), then
+    add each user's partial sums in one sorted streaming pass."""
+    w = materialize(w)
     load = w.groupBy("book_id").agg(F.count(F.lit(1)).alias("n"))
     totals = load.agg(F.sum("n").alias("rows"), F.max("n").alias("top")).first()
     n_w = int(totals["rows"] or 0)
-    n_v = v.count()
-    if n_w == 0 or n_v == 0:
-        return spark.createDataFrame([], PROFILE_SCHEMA)
-    min_groups = min_groups or spark.sparkContext.defaultParallelism
     n_blocks = max(min_groups, math.ceil(n_v / vectors_per_block), math.ceil(n_w / rows_per_group))
     salts = F.lit(1)
-    if int(totals["top"]) > rows_per_group:
-        hot = load.where(F.col("n") > rows_per_group).select(
-            "book_id", F.ceil(F.col("n") / F.lit(rows_per_group)).cast("int").alias("_salts"))
-        # At most n_w / rows_per_group rows: a proven bound for the broadcast.
-        hot = F.broadcast(hot)
+    if int(totals["top"] or 0) > rows_per_group:
+        # At most n_w / rows_per_group hot books: a proven bound for the broadcast.
+        hot = F.broadcast(load.where(F.col("n") > rows_per_group).select(
+            "book_id", F.ceil(F.col("n") / F.lit(rows_per_group)).cast("int").alias("_salts")))
         w = w.join(hot, "book_id", "left")
         v = v.join(hot, "book_id", "left")
         salts = F.coalesce(F.col("_salts"), F.lit(1))
-
     wb = (w.withColumn("_bb", F.pmod(F.xxhash64("book_id"), F.lit(n_blocks)).cast("int"))
           .withColumn("_salt", F.pmod(F.xxhash64("user_id"), salts).cast("int"))
           .select("_bb", "_salt", "user_id", "book_id", "weight"))
@@ -165,10 +160,36 @@ def user_profiles(weights: DataFrame, vectors: DataFrame, vectors_per_block: int
           .select("_bb", "_salt", "book_id", "embedding"))
     partial = (wb.groupBy("_bb", "_salt").cogroup(vb.groupBy("_bb", "_salt"))
                .applyInArrow(_partial_sums, _PARTIAL_SCHEMA))
-    # A user has at most one partial per (block, salt) it touches; bring each
-    # user's partials together and add them in one streaming pass.
-    combined = (partial.repartition("user_id").sortWithinPartitions("user_id")
-                .mapInArrow(_combine_sorted, _PARTIAL_SCHEMA))
-    return combined.where(F.col("sw") > 0).select(
-        F.col("user_id").cast("long").alias("user_id"),
-        F.transform("sx", lambda x: (x / F.col("sw")).cast("float")).alias("embedding"))
+    # A user has at most one partial per (block, salt) it touches.
+    return (partial.repartition("user_id").sortWithinPartitions("user_id")
+            .mapInArrow(_combine_sorted, _PARTIAL_SCHEMA))
+
+
+def user_profiles(weights: DataFrame, vectors: DataFrame, vectors_per_block: int = 8192,
+                  rows_per_group: int = 2_000_000, min_groups: int = 1) -> DataFrame:
+    """Profiles from ``weights(user_id, book_id, weight)`` and
+    ``vectors(book_id, embedding)``; only positive weights take part and
+    books without a vector drop out.  A book with two vector rows counts
+    twice.  Users whose weighted books have no vector get no row.
+
+    With at most ``vectors_per_block`` vectors, users are hashed into as many
+    blocks as the session's shuffle partitions and each block meets every
+    vector.  Otherwise books are hashed into blocks of about
+    ``vectors_per_block`` vectors and ``rows_per_group`` weight rows; a hot
+    book with more than ``rows_per_group`` rows is salted: its rows are
+    spread by user over ``ceil(rows / rows_per_group)`` salts and only its
+    vector is copied to each.  The hot-book list has at most
+    ``weight rows / rows_per_group`` entries.
+    """
+    spark = weights.sparkSession
+    w = (weights.where((F.col("weight") > 0) & F.col("user_id").isNotNull() & F.col("book_id").isNotNull())
+         .select(F.col("user_id").cast("long"), F.col("book_id").cast("long"), F.col("weight").cast("double")))
+    v = (vectors.where(F.col("embedding").isNotNull() & F.col("book_id").isNotNull())
+         .select(F.col("book_id").cast("long"), "embedding"))
+    n_v = v.count()
+    if n_v == 0:
+        return spark.createDataFrame([], PROFILE_SCHEMA)
+    if n_v <= vectors_per_block:
+        n_blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        return _finish(_by_user_blocks(w, v, n_blocks))
+    return _finish(_by_book_blocks(w, v, n_v, vectors_per_block, rows_per_group, min_groups))
