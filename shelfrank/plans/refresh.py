@@ -27,6 +27,7 @@ from shelfrank.operators import vectors as vx
 from shelfrank.operators.encode import Encoder, embed_with, hashed_encoder
 from shelfrank.operators.profiles import user_profiles
 from shelfrank.sources import versioned as vt
+from shelfrank.sources.export import export_points
 from shelfrank.sources.tables import check_output_location, require_weight_step_schema
 
 STAGES_SCHEMA = "stage string, rows bigint"
@@ -50,12 +51,26 @@ def encode_catalogue(books: DataFrame, encoder_factory: Callable[[], Encoder] |
     return embed_with(with_text, "_text", encoder_factory, dim=dim).select("book_id", "embedding")
 
 
+def _publish(points: DataFrame, collection: str, dim: int, writer_factory, batch_size: int | None) -> int:
+    """Upsert points into the versioned collection and, with a writer, send
+    them to the external store in batches; return points sent."""
+    sent = vt.upsert(points, collection, dim=dim)
+    if writer_factory is not None:
+        export_points(vt.read_current(points.sparkSession, collection).join(points.select("id"), "id", "left_semi"),
+                      writer_factory, batch_size)
+    return sent
+
+
 def refresh_items(books: DataFrame, output: str, source: str,
-                  encoder_factory: Callable[[], Encoder] | None = None, dim: int = VECTOR_DIM) -> DataFrame:
+                  encoder_factory: Callable[[], Encoder] | None = None, dim: int = VECTOR_DIM,
+                  writer_factory=None, batch_size: int | None = None) -> DataFrame:
     """Encode the catalogue, store ``book_embeddings``, publish item points.
 
-    Returns the stages ``book_embeddings`` (rows written) and ``book_points``
-    (points sent: vectors joined with catalogue rows on book_id).
+    Points are upserted into the versioned item collection and, with a
+    ``writer_factory``, sent to an external store in batches of at most
+    ``batch_size`` (default 1,000).  Returns the stages ``book_embeddings``
+    (rows written) and ``book_points`` (points sent: vectors joined with
+    catalogue rows on book_id).
     """
     spark = books.sparkSession
     check_output_location(source, output)
@@ -64,12 +79,13 @@ def refresh_items(books: DataFrame, output: str, source: str,
     collection = f"{output}/collections/books"
     vt.ensure_collection(spark, collection, dim, METRIC)
     joined = stored.join(books.drop("embedding") if "embedding" in books.columns else books, "book_id", "inner")
-    sent = vt.upsert(vx.item_points_from(joined), collection, dim=dim)
+    sent = _publish(vx.item_points_from(joined), collection, dim, writer_factory, batch_size)
     return _stages(spark, [("book_embeddings", written), ("book_points", sent)])
 
 
 def refresh_users(cart: DataFrame, sales: DataFrame, item_vectors: DataFrame, output: str, source: str,
-                  allowed: Iterable[str] | None = ALLOWED_PAYMENT_STATUSES, dim: int = VECTOR_DIM) -> DataFrame:
+                  allowed: Iterable[str] | None = ALLOWED_PAYMENT_STATUSES, dim: int = VECTOR_DIM,
+                  writer_factory=None, batch_size: int | None = None) -> DataFrame:
     """Rebuild weights and profiles, store both, publish user points.
 
     ``item_vectors`` is ``book_id, embedding``; every row of it takes part
@@ -86,7 +102,7 @@ def refresh_users(cart: DataFrame, sales: DataFrame, item_vectors: DataFrame, ou
     profiles = vt.read_current(spark, f"{output}/user_embeddings")
     collection = f"{output}/collections/users"
     vt.ensure_collection(spark, collection, dim, METRIC)
-    sent = vt.upsert(vx.user_points(profiles), collection, dim=dim)
+    sent = _publish(vx.user_points(profiles), collection, dim, writer_factory, batch_size)
     return _stages(spark, [("user_book_weights", n_weights), ("user_embeddings", n_profiles),
                            ("user_points", sent)])
 

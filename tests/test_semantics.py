@@ -352,3 +352,18 @@ def test_delisted_points_leave_the_collection(spark, small):
     state = q.upsert_item_points(spark, small)
     assert {r.book_id for r in state.collect()} >= delisted
     assert q.vector_dimension_check(spark, small).count() > 0
+
+
+def test_refresh_can_send_points_to_an_external_store(spark, small, tmp_path):
+    from shelfrank.plans import refresh
+    from shelfrank.sources.tables import Warehouse
+
+    w = Warehouse(spark, small)
+    folder = str(tmp_path / "store")
+    stages = {r.stage: r.rows for r in refresh.refresh_items(
+        w["dim_books"], str(tmp_path / "out"), small, writer_factory=json_lines_writer(folder),
+        batch_size=5).collect()}
+    sizes = [sum(1 for _ in open(os.path.join(folder, f))) for f in os.listdir(folder)]
+    ids = {json.loads(line)["id"] for f in os.listdir(folder) for line in open(os.path.join(folder, f))}
+    assert max(sizes) <= 5
+    assert len(ids) == w["dim_books"].select("book_id").distinct().count() <= stages["book_points"]
