@@ -367,3 +367,18 @@ def test_refresh_can_send_points_to_an_external_store(spark, small, tmp_path):
     ids = {json.loads(line)["id"] for f in os.listdir(folder) for line in open(os.path.join(folder, f))}
     assert max(sizes) <= 5
     assert len(ids) == w["dim_books"].select("book_id").distinct().count() <= stages["book_points"]
+
+
+def test_request_shapes(spark, small, caplog):
+    import logging
+
+    from shelfrank.plans import queries as q
+
+    assert q.recommend_top_k_in_category(spark, small, category="no such shelf").count() == 0
+    ids = spark.createDataFrame([(1,), (1,), (None,), (10**12,)], "user_id bigint")
+    got = q.lookup_user_vectors(spark, small, user_ids=ids).collect()
+    assert len({r.user_id for r in got}) == len(got) <= 1
+    sales = spark.read.parquet(f"{small}/fact_sales.parquet").drop("order_date")
+    with caplog.at_level(logging.WARNING, logger="shelfrank.operators.behaviors"):
+        assert bh.sales_behaviors(sales).count() == 0
+    assert any("order_date" in r.getMessage() and "fact_sales" in r.getMessage() for r in caplog.records)
