@@ -142,7 +142,7 @@ def recommendation_coverage(top_k: DataFrame, candidates: DataFrame) -> DataFram
     row = one.agg(*[F.max(c).alias(c) for c in ("users", "distinct_books", "top_book_id", "top_users", "candidates")])
     return row.select(
         F.coalesce(F.col("users"), F.lit(0)).cast("long").alias("users"),
-        F.col("candidates").cast("long"),
+        F.when(F.col("users") > 0, F.col("candidates")).cast("long").alias("candidates"),
         F.coalesce(F.col("distinct_books"), F.lit(0)).cast("long").alias("distinct_books"),
         F.when(F.col("users") > 0, F.col("distinct_books") / F.col("candidates")).alias("coverage"),
         F.when(F.col("users") > 0, F.col("top_book_id")).cast("long").alias("top_book_id"),

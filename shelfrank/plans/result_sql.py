@@ -179,7 +179,7 @@ WITH t AS ({RECOMMEND_TOP_K_SQL}),
      top AS (SELECT book_id, n FROM per_book ORDER BY n DESC, book_id LIMIT 1),
      s AS (SELECT count(DISTINCT user_id) AS users, count(DISTINCT book_id) AS distinct_books FROM t),
      c AS (SELECT count(*) AS candidates FROM ({_CANDIDATES}) x)
-SELECT s.users, c.candidates, s.distinct_books,
+SELECT s.users, CASE WHEN s.users > 0 THEN c.candidates END AS candidates, s.distinct_books,
        CASE WHEN s.users > 0 THEN s.distinct_books / c.candidates END AS coverage,
        CASE WHEN s.users > 0 THEN (SELECT book_id FROM top) END AS top_book_id,
        CASE WHEN s.users > 0 THEN (SELECT n FROM top) / s.users END AS top_book_share

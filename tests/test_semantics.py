@@ -382,3 +382,11 @@ def test_request_shapes(spark, small, caplog):
     with caplog.at_level(logging.WARNING, logger="shelfrank.operators.behaviors"):
         assert bh.sales_behaviors(sales).count() == 0
     assert any("order_date" in r.getMessage() and "fact_sales" in r.getMessage() for r in caplog.records)
+
+
+def test_coverage_without_recommendations(spark):
+    empty = spark.createDataFrame([], "user_id bigint, rank int, book_id bigint, score double")
+    cands = spark.createDataFrame([(1, [1.0])], VECTORS)
+    row = rc.recommendation_coverage(empty, cands).first()
+    assert (row.users, row.distinct_books) == (0, 0)
+    assert row.candidates is None and row.coverage is None and row.top_book_id is None and row.top_book_share is None
