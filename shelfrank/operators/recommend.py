@@ -52,6 +52,12 @@ def recommend_for_users(profiles: DataFrame, candidates: DataFrame, user_ids: It
     return recommend_top_k(lookup_vectors(profiles, user_ids), candidates, k)
 
 
+def recommend_for_user(profiles: DataFrame, candidates: DataFrame, user_id: int, top_k: int | None = None,
+                       max_k: int = MAX_TOP_K) -> DataFrame:
+    """One user's recommendations, as the per-request service returns them."""
+    return recommend_for_users(profiles, candidates, [user_id], top_k, max_k)
+
+
 def recommend_top_k_unseen(profiles: DataFrame, candidates: DataFrame, weights: DataFrame,
                            k: int = DEFAULT_TOP_K) -> DataFrame:
     """Top-k leaving out books the user has a (positive) weight for.

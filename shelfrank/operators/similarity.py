@@ -105,8 +105,11 @@ def _block_plan(q: DataFrame, i: DataFrame, query_block: int, item_block: int,
     ``min_groups`` co-groups are planned in total so small inputs still use
     every core.
     """
-    qc = {r["_c"]: r["n"] for r in q.groupBy("_c").agg(F.count(F.lit(1)).alias("n")).collect()}
-    ic = {r["_c"]: r["n"] for r in i.groupBy("_c").agg(F.count(F.lit(1)).alias("n")).collect()}
+    sides = (q.select("_c", F.lit(True).alias("_is_q"))
+             .unionByName(i.select("_c", F.lit(False).alias("_is_q"))))
+    counts = sides.groupBy("_c", "_is_q").agg(F.count(F.lit(1)).alias("n")).collect()
+    qc = {r["_c"]: r["n"] for r in counts if r["_is_q"]}
+    ic = {r["_c"]: r["n"] for r in counts if not r["_is_q"]}
     cells = sorted(set(qc) & set(ic))
     total_q = sum(qc[c] for c in cells) or 1
     plan = []
