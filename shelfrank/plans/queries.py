@@ -332,9 +332,7 @@ def _index(spark: SparkSession, w: Warehouse, cells: int | None, seed: int = 7):
     cands = materialize(candidates_of(w))
     n_items = cands.count()
     n_cells = ix.default_cells(n_items) if cells is None else int(cells)
-    clusters, centres_table = ix.item_vector_clusters(cands, n_cells, seed=seed)
-    centres = np.stack([np.asarray(r["centre"], dtype=np.float64)
-                        for r in centres_table.orderBy("cell").collect()])
+    clusters, centres_table, centres = ix.item_vector_clusters(cands, n_cells, seed=seed, with_centres=True)
     return cands, clusters, centres_table, centres, n_items
 
 
