@@ -1,0 +1 @@
+"""Reading source tables, versioned tables and collections, batched export, checkpoint folders."""
