@@ -211,9 +211,52 @@ def append_run(df: DataFrame, root: str, run: str) -> tuple[int, bool]:
     return rows, True
 
 
+def _run_log(spark: SparkSession, root: str) -> list[tuple[int, str, str]]:
+    """(version, folder, operation) of every append and compaction, oldest first."""
+    commits = _read_or_none(spark, _join(root, _COMMITS))
+    if commits is None:
+        return []
+    rows = commits.where(F.col("operation").isin("append", "compact")).select("version", "folder", "operation")
+    return sorted((int(r["version"]), r["folder"], r["operation"]) for r in rows.collect())
+
+
+def _live_folders(log: list[tuple[int, str, str]]) -> list[str]:
+    """The latest compaction's folder plus every run appended after it."""
+    start, folders = 0, []
+    compactions = [e for e in log if e[2] == "compact"]
+    if compactions:
+        start, folder, _ = compactions[-1]
+        folders.append(folder)
+    return folders + [f for v, f, op in log if op == "append" and v > start]
+
+
 def read_runs(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """Union of every committed append run (empty frame of ``schema`` if none)."""
-    folders = [f for f, _ in committed_runs(spark, root).values()]
+    folders = _live_folders(_run_log(spark, root))
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[_join(root, f) for f in folders])
+
+
+def runs_since_compaction(spark: SparkSession, root: str) -> int:
+    """Number of run folders a reader lists beyond the latest compaction."""
+    return len(_live_folders(_run_log(spark, root)))
+
+
+def compact_runs(spark: SparkSession, root: str, schema: str) -> int:
+    """Rewrite the live runs into one folder and record it; old folders are
+    left in place and no longer read.  Run keys stay recorded, so appending
+    an already committed run is still skipped.  Returns the rows kept."""
+    data = read_runs(spark, root, schema)
+    latest = latest_version(spark, root)
+    version = 1 if latest is None else latest[0] + 1
+    folder = f"compact{version:08d}-{uuid.uuid4().hex[:12]}"
+    obs = Observation(f"compact_{uuid.uuid4().hex[:8]}")
+    data.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(_join(root, folder))
+    rows = int(obs.get["rows"])
+    spark.createDataFrame(
+        [(version, folder, "compact", rows, None)],
+        "version bigint, folder string, operation string, rows bigint, run string",
+    ).withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append") \
+        .parquet(_join(root, _COMMITS))
+    return rows

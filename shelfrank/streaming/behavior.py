@@ -150,14 +150,15 @@ def sessions_of(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 
 def stream_user_sessions(spark: SparkSession, source: str, root: str, gap_minutes: int = 30,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, compact_every: int = 32) -> DataFrame:
     """Sessions per user, updated around each micro-batch's new events.
 
     Events are appended (once per micro-batch id) to ``root/events``.  For
     each touched user, only the stored sessions within ``gap`` of the new
     events' time span can change; their region is bounded by true gaps, so
     the user's stored events inside it are re-sessionised and those sessions
-    replaced.  Late events that bridge or split sessions are handled
+    replaced.  The event store is compacted once more than ``compact_every``
+    run folders accumulate.  Late events that bridge or split sessions are handled
     whatever the arrival order, and the work per micro-batch follows the new
     events' time spans, not the users' whole histories.
     """
@@ -168,6 +169,8 @@ def stream_user_sessions(spark: SparkSession, source: str, root: str, gap_minute
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("user_id").isNotNull()).select("user_id", "book_id", "event_time").persist()
         vt.append_run(rows, events_root, run=f"batch-{batch_id}")
+        if vt.runs_since_compaction(spark, events_root) > compact_every:
+            vt.compact_runs(spark, events_root, schema)
         span = rows.groupBy("user_id").agg(F.min("event_time").alias("lo"), F.max("event_time").alias("hi"))
         current = vt.read_current(spark, table)
         if current is None:

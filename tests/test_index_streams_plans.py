@@ -149,6 +149,8 @@ STREAM_CASES = [
      ref.STREAM_TRENDING_BOOKS_SQL, ["window_start", "rank"]),
     ("sessions", lambda s, src, root, vx, c: behavior.stream_user_sessions(s, src, root, 30, 1),
      ref.STREAM_USER_SESSIONS_SQL, ["user_id", "session_start"]),
+    ("sessions_compacted", lambda s, src, root, vx, c: behavior.stream_user_sessions(s, src, root, 30, 1, 1),
+     ref.STREAM_USER_SESSIONS_SQL, ["user_id", "session_start"]),
     ("profiles", lambda s, src, root, vx, c: behavior.stream_profile_updates(s, src, vx, root, 1),
      ref.STREAM_PROFILE_UPDATES_SQL, ["user_id"]),
     ("recommendations", lambda s, src, root, vx, c: behavior.stream_recommendation_refresh(s, src, vx, c, root, 20, 1),

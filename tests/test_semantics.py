@@ -390,3 +390,17 @@ def test_coverage_without_recommendations(spark):
     row = rc.recommendation_coverage(empty, cands).first()
     assert (row.users, row.distinct_books) == (0, 0)
     assert row.candidates is None and row.coverage is None and row.top_book_id is None and row.top_book_share is None
+
+
+def test_compaction_keeps_rows_and_run_keys(spark, tmp_path):
+    root = str(tmp_path / "runs")
+    schema = "k bigint, v string"
+    for i in range(5):
+        vt.append_run(spark.createDataFrame([(i, "x"), (i, "y")], schema), root, f"r{i}")
+    assert vt.runs_since_compaction(spark, root) == 5
+    assert vt.compact_runs(spark, root, schema) == 10
+    assert vt.runs_since_compaction(spark, root) == 1
+    assert vt.append_run(spark.createDataFrame([(0, "x")], schema), root, "r0") == (2, False)
+    vt.append_run(spark.createDataFrame([(9, "z")], schema), root, "r9")
+    got = sorted(tuple(r) for r in vt.read_runs(spark, root, schema).collect())
+    assert got == sorted([(i, c) for i in range(5) for c in "xy"] + [(9, "z")])
