@@ -243,11 +243,23 @@ def runs_since_compaction(spark: SparkSession, root: str) -> int:
     return len(_live_folders(_run_log(spark, root)))
 
 
-def compact_runs(spark: SparkSession, root: str, schema: str) -> int:
+def latest_per_key(rows: DataFrame, key: list[str], order: str) -> DataFrame:
+    """The row with the highest ``order`` value for each key (one partial and
+    one final aggregate)."""
+    others = [c for c in rows.columns if c not in key]
+    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*others), F.col(order)).alias("_r"))
+    return latest.select(*key, *[F.col(f"_r.{c}").alias(c) for c in others]).select(*rows.columns)
+
+
+def compact_runs(spark: SparkSession, root: str, schema: str, key: list[str] | None = None,
+                 order: str | None = None) -> int:
     """Rewrite the live runs into one folder and record it; old folders are
-    left in place and no longer read.  Run keys stay recorded, so appending
-    an already committed run is still skipped.  Returns the rows kept."""
+    left in place and no longer read.  With ``key`` and ``order``, only the
+    latest row per key is kept.  Run keys stay recorded, so appending an
+    already committed run is still skipped.  Returns the rows kept."""
     data = read_runs(spark, root, schema)
+    if key:
+        data = latest_per_key(data, key, order)
     latest = latest_version(spark, root)
     version = 1 if latest is None else latest[0] + 1
     folder = f"compact{version:08d}-{uuid.uuid4().hex[:12]}"

@@ -25,6 +25,9 @@ from shelfrank.operators.profiles import user_profiles
 from shelfrank.operators.recommend import recommend_top_k
 from shelfrank.sources import versioned as vt
 
+# Running weight per (user, book) as kept by the streaming sinks.
+_WEIGHT_STATE = "user_id bigint, book_id bigint, total bigint"
+
 # Declared schema of the behaviour log files.
 BEHAVIOR_LOG_SCHEMA = (
     "event_id bigint, user_id bigint, book_id bigint, action string, quantity int, "
@@ -53,14 +56,27 @@ def run_to_end(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame
     query.awaitTermination()
 
 
-def _upsert(batch: DataFrame, root: str, key: list[str]) -> None:
-    """Replace the rows of ``root`` whose key appears in ``batch``; insert the rest."""
+# Micro-batch runs a keyed sink accumulates before it is compacted.
+COMPACT_EVERY = 32
+
+
+def _upsert(batch: DataFrame, batch_id: int, root: str, key: list[str], schema: str) -> None:
+    """Record the new rows of the keys in ``batch`` (merge on read).
+
+    The rows are appended once per micro-batch id, tagged with it; readers
+    take the latest row per key.  Each micro-batch writes only its changed
+    keys, and the runs are compacted to one row per key now and then.
+    """
     spark = batch.sparkSession
-    batch = batch.persist()
-    current = vt.read_current(spark, root)
-    merged = vt.replace_keys(current, batch, key)
-    vt.commit(merged, root, operation="upsert")
-    batch.unpersist()
+    vt.append_run(batch.withColumn("_batch", F.lit(batch_id).cast("long")), root, run=f"batch-{batch_id}")
+    if vt.runs_since_compaction(spark, root) > COMPACT_EVERY:
+        vt.compact_runs(spark, root, f"{schema}, _batch bigint", key=key, order="_batch")
+
+
+def _keyed_state(spark: SparkSession, root: str, key: list[str], schema: str) -> DataFrame:
+    """Current rows of a keyed sink: the latest row per key."""
+    rows = vt.read_runs(spark, root, f"{schema}, _batch bigint")
+    return vt.latest_per_key(rows, key, "_batch").drop("_batch")
 
 
 def weights_stream(events: DataFrame) -> DataFrame:
@@ -76,10 +92,11 @@ def stream_user_item_weights(spark: SparkSession, source: str, root: str,
     table = f"{root}/weights"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        _upsert(batch.select("user_id", "book_id", F.col("total").cast("long")), table, ["user_id", "book_id"])
+        _upsert(batch.select("user_id", "book_id", F.col("total").cast("long")), batch_id, table,
+                ["user_id", "book_id"], _WEIGHT_STATE)
 
     run_to_end(weights_stream(read_behavior_stream(spark, source, max_files_per_trigger)), f"{root}/_checkpoint", on_batch)
-    state = vt.read_current(spark, table, "user_id bigint, book_id bigint, total bigint")
+    state = _keyed_state(spark, table, ["user_id", "book_id"], _WEIGHT_STATE)
     return state.where(F.col("total") > 0).select("user_id", "book_id", F.col("total").alias("weight"))
 
 
@@ -91,12 +108,14 @@ def stream_hourly_action_counts(spark: SparkSession, source: str, root: str,
               .groupBy(F.window("event_time", "1 hour"), F.col("action"))
               .agg(F.count(F.lit(1)).alias("events")))
 
+    schema = "window_start timestamp, window_end timestamp, action string, events bigint"
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         _upsert(batch.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                             "action", "events"), table, ["window_start", "action"])
+                             "action", "events"), batch_id, table, ["window_start", "action"], schema)
 
     run_to_end(counts, f"{root}/_checkpoint", on_batch)
-    return vt.read_current(spark, table, "window_start timestamp, window_end timestamp, action string, events bigint")
+    return _keyed_state(spark, table, ["window_start", "action"], schema)
 
 
 def stream_dedup_events(spark: SparkSession, source: str, root: str,
@@ -122,12 +141,14 @@ def stream_trending_books(spark: SparkSession, source: str, root: str, top: int
               .groupBy(F.window("event_time", "1 hour"), "book_id")
               .agg(F.sum("w").alias("weight")))
 
+    schema = "window_start timestamp, book_id bigint, weight bigint"
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         _upsert(batch.select(F.col("window.start").alias("window_start"), "book_id",
-                             F.col("weight").cast("long")), table, ["window_start", "book_id"])
+                             F.col("weight").cast("long")), batch_id, table, ["window_start", "book_id"], schema)
 
     run_to_end(totals, f"{root}/_checkpoint", on_batch)
-    state = vt.read_current(spark, table, "window_start timestamp, book_id bigint, weight bigint")
+    state = _keyed_state(spark, table, ["window_start", "book_id"], schema)
     w = Window.partitionBy("window_start").orderBy(F.col("weight").desc(), F.col("book_id").asc())
     return (state.where(F.col("weight") > 0).withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= top).select("window_start", F.col("rank").cast("int"), "book_id", "weight"))
@@ -238,9 +259,10 @@ def _profile_updates(spark: SparkSession, source: str, root: str, vectors: DataF
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         changed_pairs = batch.select("user_id", "book_id", F.col("total").cast("long"))
-        _upsert(changed_pairs, weights_table, ["user_id", "book_id"])
+        _upsert(changed_pairs, batch_id, weights_table, ["user_id", "book_id"], _WEIGHT_STATE)
         changed = changed_pairs.select("user_id").distinct()
-        weights = (vt.read_current(spark, weights_table).join(changed, "user_id", "left_semi")
+        weights = (_keyed_state(spark, weights_table, ["user_id", "book_id"], _WEIGHT_STATE)
+                   .join(changed, "user_id", "left_semi")
                    .where(F.col("total") > 0).select("user_id", "book_id", F.col("total").alias("weight")))
         fresh = user_profiles(weights, vectors)
         current = vt.read_current(spark, profiles_table)

@@ -191,3 +191,13 @@ def test_sessions_merge_when_a_late_event_bridges_them(spark, tmp_path):
     got = behavior.stream_user_sessions(spark, str(src / "*"), str(tmp_path / "state"), 30, 1).collect()
     sessions = sorted((r.session_start, r.session_end, r.events, r.books) for r in got)
     assert sessions == [(at(-20), at(80), 5, 4), (at(200), at(230), 1, 1)], sessions
+
+
+def test_keyed_sinks_survive_compaction(spark, small, split_log, tmp_path, monkeypatch):
+    from helpers import assert_same
+
+    monkeypatch.setattr(behavior, "COMPACT_EVERY", 1)
+    got = behavior.stream_user_item_weights(spark, split_log, str(tmp_path / "w"), 1)
+    assert_same(got, duck(small, ref.WEIGHTS_FROM_BEHAVIOR_LOG_SQL), key=["user_id", "book_id"])
+    got = behavior.stream_trending_books(spark, split_log, str(tmp_path / "t"), 10, 1)
+    assert_same(got, duck(small, ref.STREAM_TRENDING_BOOKS_SQL), key=["window_start", "rank"])
