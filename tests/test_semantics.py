@@ -404,3 +404,18 @@ def test_compaction_keeps_rows_and_run_keys(spark, tmp_path):
     vt.append_run(spark.createDataFrame([(9, "z")], schema), root, "r9")
     got = sorted(tuple(r) for r in vt.read_runs(spark, root, schema).collect())
     assert got == sorted([(i, c) for i in range(5) for c in "xy"] + [(9, "z")])
+
+
+def test_json_export_files_round_trip(spark, small, tmp_path):
+    from shelfrank.plans import queries as q
+
+    folder = str(tmp_path / "responses")
+    lines = {r.user_id: json.loads(r.json) for r in q.export_recommendations_json(spark, small, folder).collect()}
+    written = [json.loads(line) for f in sorted(os.listdir(folder)) if f.startswith("part-")
+               for line in open(os.path.join(folder, f), encoding="utf-8")]
+    assert {d["user_id"]: d for d in written} == lines
+    assert len(written) == len(lines) == spark.read.parquet(f"{small}/dim_users.parquet").count()
+    assert all(list(d) == ["user_id", "recommendations"] for d in written)
+    assert any(d["recommendations"] == [] for d in written) or all(d["recommendations"] for d in written)
+    with pytest.raises(Exception):
+        q.export_recommendations_json(spark, small, folder)
