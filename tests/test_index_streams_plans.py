@@ -201,3 +201,29 @@ def test_keyed_sinks_survive_compaction(spark, small, split_log, tmp_path, monke
     assert_same(got, duck(small, ref.WEIGHTS_FROM_BEHAVIOR_LOG_SQL), key=["user_id", "book_id"])
     got = behavior.stream_trending_books(spark, split_log, str(tmp_path / "t"), 10, 1)
     assert_same(got, duck(small, ref.STREAM_TRENDING_BOOKS_SQL), key=["window_start", "rank"])
+
+
+def test_watermarked_daily_weights_match_batch_sums(spark, small, tmp_path):
+    import datetime as dt
+
+    import pandas as pd
+
+    from shelfrank.sources.tables import table_path
+
+    got = behavior.stream_weights_with_watermark(
+        spark, behavior.single_file_glob(table_path(small, "behavior_log")), str(tmp_path / "wm")).collect()
+    sums = duck(small, """
+        SELECT date_trunc('day', event_time) AS day, user_id, book_id,
+               CAST(sum(CASE action WHEN 'view' THEN 1 WHEN 'click' THEN 2 WHEN 'wishlist' THEN 3
+                                    WHEN 'cart' THEN 5 WHEN 'purchase' THEN 10 END
+                        * coalesce(quantity, 1)) AS BIGINT) AS weight
+        FROM behavior_log WHERE user_id IS NOT NULL AND book_id IS NOT NULL GROUP BY ALL""")
+    latest = duck(small, "SELECT max(event_time) AS t FROM behavior_log")["t"][0].to_pydatetime().replace(tzinfo=None)
+    want = {(day.to_pydatetime().replace(tzinfo=None), u, b): None if pd.isna(wt) else int(wt)
+            for day, u, b, wt in sums.itertuples(index=False, name=None)}
+    assert got
+    for r in got:
+        # One micro-batch drops nothing, so every emitted day carries its full sum ...
+        assert want[(r.day, r.user_id, r.book_id)] == r.weight
+        # ... and only days that closed 24 hours before the latest event are emitted.
+        assert r.day + dt.timedelta(days=1) <= latest - dt.timedelta(hours=24)
