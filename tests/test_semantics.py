@@ -419,3 +419,21 @@ def test_json_export_files_round_trip(spark, small, tmp_path):
     assert any(d["recommendations"] == [] for d in written) or all(d["recommendations"] for d in written)
     with pytest.raises(Exception):
         q.export_recommendations_json(spark, small, folder)
+
+
+def test_embed_items_and_item_points_shapes(spark, odd):
+    from shelfrank.plans import queries as q
+
+    books = spark.read.parquet(f"{odd}/dim_books.parquet")
+    emb = q.embed_items(spark, odd).collect()
+    assert len(emb) == books.count() and all(len(r.embedding) == 384 for r in emb)
+    points = q.item_points(spark, odd).collect()
+    ids = [r.id for r in points]
+    assert len(ids) == len(set(ids))
+    rows = {}
+    for b in books.collect():
+        rows.setdefault(b.book_id, []).append((b.title, b.category_name, b.author))
+    for p in points:
+        assert p.payload.book_id == p.id
+        assert (p.payload.title, p.payload.category, p.payload.author) in rows[p.id]
+        assert len(p.vector) == 384
