@@ -6,10 +6,10 @@ and its companions, and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm import mixing, quality, sharding
+from shelfrank.llm import bpe, mixing, quality, secrets, sharding, simhash
 from shelfrank.sources.tables import read_table
 
 
@@ -34,3 +34,35 @@ def document_shards(spark: SparkSession, base: str) -> DataFrame:
     placed = sharding.assign_shards(read_table(spark, base, "documents"), sharding.even_topology(16),
                                     sharding.even_topology(17))
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def token_round_trip(spark: SparkSession, base: str) -> DataFrame:
+    """Token counts of every document, with digests of its token ids and of the text decoded from them."""
+    tokenizer = bpe.read_tokenizer()
+    coded = bpe.encode(read_table(spark, base, "documents").select("doc_id", "text"), tokenizer).drop("text")
+    return bpe.decode(coded, tokenizer).select(
+        "doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def secret_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Secrets found in every document, as counts and positions."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    found = secrets.scan(docs, secrets.log_ratios(secrets.fit_models(docs)))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    fixed = F.filter("secrets", lambda s: s["kind"] != "random")
+    return found.select("doc_id", number("assign"), number("access"), number("hex"),
+                        F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"),
+                        number("random"))
+
+
+def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the group of near-duplicates it belongs to."""
+    found = simhash.near_duplicates(read_table(spark, base, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
