@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm import bpe, mixing, quality, secrets, sharding, simhash
+from shelfrank.llm import bpe, lm, mixing, quality, secrets, sharding, simhash, topk
+from shelfrank.sources.checkpoints import materialize
 from shelfrank.sources.tables import read_table
 
 
@@ -66,3 +67,21 @@ def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """Every document's SimHash fingerprint and the group of near-duplicates it belongs to."""
     found = simhash.near_duplicates(read_table(spark, base, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The 10 vectors with the highest inner product for every hundredth vector, searched among all."""
+    rows = topk.scaled(read_table(spark, base, "embeddings"))
+    return topk.top_k(rows.where(F.col("vec_id") % 100 == 0), rows)
+
+
+def text_likelihoods(spark: SparkSession, base: str) -> DataFrame:
+    """log10 probability of every document under a model learnt from six sevenths of them."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    training = docs.where(~held_out)
+    counts = materialize(lm.word_counts(training))
+    model = lm.build(training, counts)
+    return lm.score(docs, model, counts).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"),
+        "base_score", "score")

@@ -132,8 +132,12 @@ def assess(docs: DataFrame, ratio: DataFrame, threshold: float = THRESHOLD, min_
     )
     rows = _with_repeats(rows, PASSAGE).withColumn("grams", _ngram_buckets(F.col("hashes"), buckets))
     total = F.aggregate("grams", F.lit(0.0), lambda acc, b: acc + F.get(weights, b))
+    score = F.when(F.size("grams") > 0, total / F.size("grams"))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
-    return rows.select(
-        "document", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        F.when(F.size("grams") > 0, total / F.size("grams")).alias("score"), failed.alias("base_failed"),
-    ).withColumn("kept", ~F.col("base_failed") & (F.coalesce("score", F.lit(0.0)) >= threshold))
+    # The row number keeps the findings in one piece: otherwise a filter on one of them would
+    # be moved below the steps above and work each step out again for every element.
+    judged = rows.select("document", F.when(F.monotonically_increasing_id() >= 0, F.struct(
+        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", score.alias("score"),
+        failed.alias("base_failed"),
+        (~failed & (F.coalesce(score, F.lit(0.0)) >= threshold)).alias("kept"))).alias("findings"))
+    return judged.select("document", "findings.*")
