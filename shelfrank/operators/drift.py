@@ -23,7 +23,7 @@ def profile_drift(old: DataFrame, new: DataFrame) -> DataFrame:
     return joined.select(
         "user_id", status.alias("status"),
         F.when(F.col("_old").isNotNull() & F.col("_new").isNotNull(),
-               F.lit(1.0) - cosine("_old", "_new")).alias("drift"))
+               F.lit(1.0) - F.greatest(F.least(cosine("_old", "_new"), F.lit(1.0)), F.lit(-1.0))).alias("drift"))
 
 
 def _pair_sums(behaviors: DataFrame) -> DataFrame:

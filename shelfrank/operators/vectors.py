@@ -60,7 +60,7 @@ def vector_run_summary(vectors: DataFrame, books: DataFrame, dim: int = VECTOR_D
     rows = (
         vectors.select(
             "book_id",
-            F.to_date(F.col("encoded_at")).alias("run_date"),
+            F.date_from_unix_date(F.floor(F.unix_seconds("encoded_at") / 86_400).cast("int")).alias("run_date"),
             valid.alias("valid"),
             (valid & is_zero_vector("embedding")).alias("zero"),
             F.when(valid, vector_norm("embedding")).alias("norm"),

@@ -99,7 +99,7 @@ DECLARED_SCHEMAS = {
 }
 
 # Alternative types a declared column may also have.
-ALTERNATIVE_TYPES = {("fact_sales", "order_date"): {"bigint", "timestamp", "timestamp_ntz"}}
+ALTERNATIVE_TYPES = {("fact_sales", "order_date"): {"bigint", "timestamp"}}
 
 # Columns the weight step reads; a wrong type here stops a refresh.
 WEIGHT_STEP_COLUMNS = {

@@ -141,7 +141,7 @@ def upsert(points: DataFrame, root: str, key: str = "id", dim: int | None = None
     """Insert new keys, replace existing ones, keep all others; return rows sent.
 
     Rows of one update that share a key are all counted as sent; one of them
-    is kept.  The merged state is committed as a new version.
+    is kept, chosen by its content, so the order of rows never matters.  The merged state is committed as a new version.
     """
     spark = points.sparkSession
     if dim is not None:
@@ -155,7 +155,7 @@ def upsert(points: DataFrame, root: str, key: str = "id", dim: int | None = None
         tagged = current.select(*columns).withColumn("_priority", F.lit(0)).unionByName(tagged)
     # One shuffle on the key: per key, the incoming row wins over the stored one.
     merged = tagged.groupBy(key).agg(
-        F.max_by(F.struct(*columns), F.col("_priority")).alias("_row")
+        F.max_by(F.struct(*columns), F.struct("_priority", F.xxhash64(*columns))).alias("_row")
     ).select("_row.*")
     commit(merged, root, operation="upsert")
     return int(sent_obs.get["rows"])

@@ -230,8 +230,9 @@ def stream_weights_with_watermark(spark: SparkSession, source: str, root: str,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily per-(user, book) weights with a 24-hour event-time watermark.
 
-    Windows are emitted once the watermark passes their end; events later
-    than 24 hours behind the latest event time seen are dropped.
+    Windows are emitted once the watermark passes their end, so the last days of
+    the log stay open until later events arrive; events later than 24 hours behind
+    the latest event time seen are dropped.  Only positive weights are kept.
     """
     out = f"{root}/daily_weights"
     daily = (read_behavior_stream(spark, source, max_files_per_trigger)
@@ -239,7 +240,7 @@ def stream_weights_with_watermark(spark: SparkSession, source: str, root: str,
              .withWatermark("event_time", "24 hours")
              .select("user_id", "book_id", "event_time", event_weight("action", "quantity").alias("w"))
              .groupBy(F.window("event_time", "1 day"), "user_id", "book_id")
-             .agg(F.sum("w").alias("weight"))
+             .agg(F.sum("w").alias("weight")).where("weight > 0")
              .select(F.col("window.start").alias("day"), "user_id", "book_id", F.col("weight").cast("long")))
     query = (daily.writeStream.outputMode("append").format("parquet")
              .option("checkpointLocation", f"{root}/_checkpoint").option("path", out)

@@ -26,8 +26,9 @@ from shelfrank.streaming.behavior import BEHAVIOR_LOG_SCHEMA, read_behavior_stre
 def rejection_reason(actions=tuple(ACTION_WEIGHTS)) -> F.Column:
     """The first rule a raw behaviour row breaks, or NULL for a valid row."""
     ctx = F.col("context")
-    trimmed = F.trim(ctx)
-    is_object = (trimmed.startswith("{") & trimmed.endswith("}") & F.json_object_keys(ctx).isNotNull())
+    # As the only element of an array, the text is exactly one JSON value; braces make it an object.
+    one_value = F.json_array_length(F.concat(F.lit("["), ctx, F.lit("]"))).eqNullSafe(1)
+    is_object = one_value & ctx.rlike(r"(?s)\A[ \t\r\n]*\{.*\}[ \t\r\n]*\z")
     return (F.when(F.col("user_id").isNull(), F.lit("null_user_id"))
             .when(F.col("book_id").isNull(), F.lit("null_book_id"))
             .when(~F.col("action").isin(list(actions)) | F.col("action").isNull(), F.lit("unknown_action"))
