@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 #: Input bytes handled at a time; a longer single value is handled alone.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 def slices(batch: pa.RecordBatch, source: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

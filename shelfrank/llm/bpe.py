@@ -44,17 +44,29 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def token_bytes(spec: str) -> dict[int, bytes]:
+    """The bytes that each token id of a tokenizer file stands for; all that decoding needs."""
+    data, letters = json.loads(spec), _byte_letters()
+    added = {t["id"]: t["content"].encode() for t in data.get("added_tokens", [])}
+    return {i: bytes(letters[c] for c in t) for t, i in data["model"]["vocab"].items() if i not in added} | added
+
+
+def decode_tokens(packed: bytes | None, bytes_of: dict[int, bytes]) -> str:
+    """Text of packed token ids; bytes that are not UTF-8 become U+FFFD."""
+    ids = memoryview(packed or b"").cast("I")
+    return b"".join(map(bytes_of.__getitem__, ids)).decode("utf-8", "replace")
+
+
 class Bpe:
     """Vocabulary and merges of one tokenizer file (the JSON text of a byte-level BPE)."""
 
     def __init__(self, spec: str):
         data = json.loads(spec)
-        model, letters = data["model"], _byte_letters()
+        model = data["model"]
         self.added = {t["content"]: t["id"] for t in data.get("added_tokens", [])}
         by_text = {t: i for t, i in model["vocab"].items() if t not in self.added}
-        self.bytes_of = {i: bytes(letters[c] for c in t) for t, i in by_text.items()}
-        self.id_of = {b: i for i, b in self.bytes_of.items()}
-        self.bytes_of |= {i: t.encode() for t, i in self.added.items()}
+        self.bytes_of = token_bytes(spec)
+        self.id_of = {self.bytes_of[i]: i for i in by_text.values()}
         self.longest = max(map(len, self.id_of))
         self.rank: dict[tuple[int, int], int] = {}
         # For each merged token: when it was formed, and from which two.
@@ -144,11 +156,6 @@ class Bpe:
         self.learn({p for found in cut for p in found}.difference(self.known))
         return [b"".join(map(self.known.__getitem__, found)) for found in cut]
 
-    def decode(self, packed: bytes | None) -> str:
-        """Text of packed token ids; bytes that are not UTF-8 become U+FFFD."""
-        ids = memoryview(packed or b"").cast("I")
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
-
 
 def read_tokenizer(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
     """JSON text of a tokenizer file; ``folder`` defaults to ``$TOKENIZER_DIR``."""
@@ -184,7 +191,7 @@ def decode(docs: DataFrame, tokenizer: str, tokens: str = "tokens") -> DataFrame
     spec = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def start():
-        bpe = _loaded(spec.value)
-        return lambda packed: [pa.array([bpe.decode(p) for p in packed.to_pylist()], pa.string())]
+        bytes_of = token_bytes(spec.value)
+        return lambda packed: [pa.array([decode_tokens(p, bytes_of) for p in packed.to_pylist()], pa.string())]
 
     return add_columns(docs, tokens, {"decoded": "string"}, start)
