@@ -373,7 +373,10 @@ def approx_similar_items(spark: SparkSession, base: str, k: int = DEFAULT_TOP_K,
 
 def indexed_search_recall(spark: SparkSession, base: str, probe_settings=(1, 2, 4, 8, 16, 32),
                           cells: int | None = None, k: int = DEFAULT_TOP_K) -> DataFrame:
-    """Recall at k of the indexed search against exact search, per probe setting."""
+    """Recall at k of the indexed search against exact search: one row per distinct probe setting.
+
+    A setting beyond the number of cells searches all of them.
+    """
     from functools import reduce
 
     from shelfrank.operators import index as ix
@@ -384,10 +387,9 @@ def indexed_search_recall(spark: SparkSession, base: str, probe_settings=(1, 2,
     profiles = materialize(profiles_of(w))
     exact = materialize(rc.recommend_top_k(profiles, cands, k).select("user_id", "book_id"))
     items = materialize(ix.items_with_cells(cands, clusters))
-    settings = sorted({min(int(p), centres.shape[0]) for p in probe_settings} | {centres.shape[0]})
     per_setting = []
-    for p in settings:
-        found = ix.indexed_top_k(profiles, items, centres, k, p, "user_id", "book_id") \
+    for p in sorted({int(p) for p in probe_settings}):
+        found = ix.indexed_top_k(profiles, items, centres, k, min(p, centres.shape[0]), "user_id", "book_id") \
             .select("user_id", "book_id", F.lit(True).alias("_hit"))
         per_user = (exact.join(found, ["user_id", "book_id"], "left").groupBy("user_id")
                     .agg((F.count("_hit") / F.count(F.lit(1))).alias("r")))

@@ -60,12 +60,22 @@ def test_probing_every_cell_is_exact(spark, index_parts):
 
 
 def test_recall_never_falls(spark, small):
-    rows = q.indexed_search_recall(spark, small, probe_settings=(1, 2, 3), cells=4).orderBy("probes").collect()
+    rows = q.indexed_search_recall(spark, small, probe_settings=(1, 2, 4, 9), cells=4).orderBy("probes").collect()
+    assert [r.probes for r in rows] == [1, 2, 4, 9]
     recalls = [r.recall for r in rows]
     assert all(0.0 <= x <= 1.0 for x in recalls)
     assert recalls == sorted(recalls) and recalls[-1] == pytest.approx(1.0)
 
 
+def test_as_many_cells_as_vectors_with_a_zero_vector_among_them(spark):
+    vectors = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [0.0, 0.0])],
+                                    "book_id long, embedding array<float>")
+    clusters, centres = ix.item_vector_clusters(vectors, 3)
+    cells = {r.book_id: r.cell for r in clusters.collect()}
+    assert cells[3] is None and {cells[1], cells[2]} == {0, 1}
+    assert centres.count() == 3
+
+
 def test_stream_restart_neither_loses_nor_double_counts(spark, small, tmp_path):
     log = spark.read.parquet(f"{small}/behavior_log.parquet")
     src = tmp_path / "incoming"
