@@ -78,6 +78,18 @@ def recommend_top_k_unseen(profiles: DataFrame, candidates: DataFrame, weights:
         .select("user_id", F.col("rank").cast("int"), "book_id", "score")
 
 
+def recommend_top_k_diverse(profiles: DataFrame, candidates: DataFrame, books: DataFrame,
+                            k: int = DEFAULT_TOP_K, per_category: int = 3) -> DataFrame:
+    """``user_id, rank, book_id, category_name, score``: top-k with at most ``per_category`` books of a category.
+
+    A re-listed book belongs to its first category in byte order; books without one share a category."""
+    category = books.groupBy("book_id").agg(F.min("category_name").alias("category_name"))
+    shelved = candidates.join(category, "book_id", "left")
+    lists = cosine_pairs(profiles, shelved, check_k(k, DEFAULT_TOP_K), query_key="user_id", item_key="book_id",
+                         item_group="category_name", per_group=check_k(per_category, 3))
+    return lists.join(category, "book_id", "left").select("user_id", "rank", "book_id", "category_name", "score")
+
+
 def candidates_in_category(candidates: DataFrame, books: DataFrame, category: str) -> DataFrame:
     """Candidates with at least one catalogue row of exactly this category."""
     in_cat = books.where(F.col("category_name") == F.lit(category)).select("book_id")

@@ -53,14 +53,29 @@ def _unit_rows(m: np.ndarray) -> np.ndarray:
     return out
 
 
+def best_columns(s: np.ndarray, k: int) -> np.ndarray:
+    """Per row of ``s``, the columns of its ``k`` highest values, best first, ties by lowest column."""
+    m, n = s.shape
+    if n <= k:
+        return np.argsort(-s, axis=1, kind="stable")
+    last = np.partition(s, n - k, axis=1)[:, n - k, None]
+    above, ties = s > last, s == last
+    room = k - above.sum(axis=1, keepdims=True)
+    cols = np.nonzero(above | (ties & (np.cumsum(ties, axis=1) <= room)))[1].reshape(m, k)
+    order = np.argsort(-np.take_along_axis(s, cols, axis=1), axis=1, kind="stable")
+    return np.take_along_axis(cols, order, axis=1)
+
+
 def score_block(q_ids: np.ndarray, q_vecs: np.ndarray, i_ids: np.ndarray, i_vecs: np.ndarray,
-                k: int | np.ndarray | None, exclude_same_id: bool = False) -> pd.DataFrame:
+                k: int | np.ndarray | None, exclude_same_id: bool = False, groups: np.ndarray | None = None,
+                per_group: int | None = None) -> pd.DataFrame:
     """Cosine scores of one block of queries against one block of items.
 
     With ``k`` set (one count, or one per query), each query keeps its ``k``
     best items (descending score, ties by ascending item id) and ``rank``
-    numbers them; otherwise every pair is returned.  A zero vector scores
-    0.0 with everything.
+    numbers them; otherwise every pair is returned.  With ``groups`` (one
+    integer per item), at most ``per_group`` items of each group are kept.
+    A zero vector scores 0.0 with everything.
     """
     order = np.argsort(i_ids, kind="stable")
     i_ids = i_ids[order]
@@ -68,32 +83,24 @@ def score_block(q_ids: np.ndarray, q_vecs: np.ndarray, i_ids: np.ndarray, i_vecs
     np.clip(s, -1.0, 1.0, out=s)
     if exclude_same_id:
         s[q_ids[:, None] == i_ids[None, :]] = -np.inf
-    m, n = s.shape
     if k is None:
         rows, cols = np.nonzero(np.isfinite(s))
         return pd.DataFrame({"_q": q_ids[rows], "_i": i_ids[cols], "score": s[rows, cols],
                              "rank": np.zeros(len(rows), dtype=np.int32)})
-    ks = np.broadcast_to(np.asarray(k, dtype=np.int64), (m,))
-    out_rows, out_cols, out_rank = [], [], []
-    for r in range(m):
-        row, kk = s[r], int(ks[r])
-        if kk <= 0:
-            continue
-        if n <= kk:
-            cand = np.arange(n)
-        else:
-            threshold = np.partition(row, n - kk)[n - kk]
-            cand = np.flatnonzero(row >= threshold)
-        # Stable sort on descending score keeps ascending item id among ties.
-        best = cand[np.argsort(-row[cand], kind="stable")][:kk]
-        best = best[np.isfinite(row[best])]
-        out_rows.append(np.full(len(best), r))
-        out_cols.append(best)
-        out_rank.append(np.arange(1, len(best) + 1, dtype=np.int32))
-    rows = np.concatenate(out_rows) if out_rows else np.zeros(0, dtype=np.int64)
-    cols = np.concatenate(out_cols) if out_cols else np.zeros(0, dtype=np.int64)
-    rank = np.concatenate(out_rank) if out_rank else np.zeros(0, dtype=np.int32)
-    return pd.DataFrame({"_q": q_ids[rows], "_i": i_ids[cols], "score": s[rows, cols], "rank": rank})
+    ks = np.broadcast_to(np.asarray(k, dtype=np.int64), (len(s),))
+    most = int(max(ks.max(initial=0), 0))
+    if groups is None:
+        cols = best_columns(s, most)
+    else:
+        groups = groups[order]
+        members = [np.flatnonzero(groups == g) for g in np.unique(groups)]
+        # Each group's best, in column order so that ties still go to the lowest id.
+        open_to = np.sort(np.hstack([c[best_columns(s[:, c], per_group)] for c in members]), axis=1)
+        cols = np.take_along_axis(open_to, best_columns(np.take_along_axis(s, open_to, axis=1), most), axis=1)
+    scores = np.take_along_axis(s, cols, axis=1)
+    rows, places = np.nonzero(np.isfinite(scores) & (np.arange(cols.shape[1]) < ks[:, None]))
+    return pd.DataFrame({"_q": q_ids[rows], "_i": i_ids[cols[rows, places]], "score": scores[rows, places],
+                         "rank": (places + 1).astype(np.int32)})
 
 
 def _block_plan(q: DataFrame, i: DataFrame, query_block: int, item_block: int,
@@ -127,8 +134,8 @@ def _block_plan(q: DataFrame, i: DataFrame, query_block: int, item_block: int,
 def cosine_pairs(queries: DataFrame, items: DataFrame, k: int | None, *, query_key: str, item_key: str,
                  query_vec: str = "embedding", item_vec: str = "embedding", cell: str | None = None,
                  exclude_same_id: bool = False, query_k: str | None = None, query_as: str | None = None,
-                 item_as: str | None = None, query_block: int = 32768, item_block: int = 8192,
-                 min_groups: int | None = None) -> DataFrame:
+                 item_as: str | None = None, item_group: str | None = None, per_group: int | None = None,
+                 query_block: int = 32768, item_block: int = 8192, min_groups: int | None = None) -> DataFrame:
     """Score queries against items by cosine; keep each query's ``k`` best.
 
     Returns ``query_key, item_key, score`` and, when ``k`` is set, ``rank``
@@ -136,7 +143,9 @@ def cosine_pairs(queries: DataFrame, items: DataFrame, k: int | None, *, query_k
     returned.  With ``cell`` set, a query meets only the items of the cells
     it is listed under (one query row per probed cell).  ``query_k`` names
     a column of per-query result counts that replaces ``k``.  Rows with a
-    NULL key or vector are ignored.  ``query_as`` and ``item_as`` rename the
+    NULL key or vector are ignored.  With ``item_group`` (a column of the
+    items), a query's list holds at most ``per_group`` items of one group;
+    NULL groups count as one.  ``query_as`` and ``item_as`` rename the
     key columns of the result.
     """
     query_as = query_as or query_key
@@ -150,7 +159,8 @@ def cosine_pairs(queries: DataFrame, items: DataFrame, k: int | None, *, query_k
         F.col(query_key).cast("long").alias("_q"), F.col(query_vec).alias("_qv"), cell_col().alias("_c"),
         kcol.alias("_k"))
     i = items.where(F.col(item_key).isNotNull() & F.col(item_vec).isNotNull()).select(
-        F.col(item_key).cast("long").alias("_i"), F.col(item_vec).alias("_iv"), cell_col().alias("_c"))
+        F.col(item_key).cast("long").alias("_i"), F.col(item_vec).alias("_iv"), cell_col().alias("_c"),
+        (F.col(item_group) if item_group else F.lit(None)).cast("string").alias("_g"))
 
     # Both sides are counted and then scored: compute them once.
     q, i = materialize(q), materialize(i)
@@ -172,7 +182,7 @@ def cosine_pairs(queries: DataFrame, items: DataFrame, k: int | None, *, query_k
         i.join(plan, "_c")
         .withColumn("_ib", F.pmod(F.xxhash64("_i"), F.col("_ni")).cast("int"))
         .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.col("_nq") - 1)))
-        .select("_c", "_qb", "_ib", "_i", "_iv")
+        .select("_c", "_qb", "_ib", "_i", "_iv", "_g")
     )
 
     use_k = bool(query_k) or k is not None
@@ -183,12 +193,16 @@ def cosine_pairs(queries: DataFrame, items: DataFrame, k: int | None, *, query_k
         q_ids, q_vecs = qt.column("_q").to_numpy(), matrix(qt.column("_qv"))
         i_ids, i_vecs = it.column("_i").to_numpy(), matrix(it.column("_iv"))
         ks = qt.column("_k").to_numpy() if use_k else None
+        groups = None
+        if item_group:
+            codes = it.column("_g").combine_chunks().dictionary_encode().indices
+            groups = codes.fill_null(-1).to_numpy(zero_copy_only=False)
         parts = []
         # Score the block's queries in chunks so memory stays chunk x items.
         for a in range(0, len(q_ids), _QUERY_CHUNK):
             b = a + _QUERY_CHUNK
             out = score_block(q_ids[a:b], q_vecs[a:b], i_ids, i_vecs, None if ks is None else ks[a:b],
-                              exclude_same_id)
+                              exclude_same_id, groups, per_group)
             parts.append(pa.Table.from_pandas(out, schema=_PAIR_ARROW_SCHEMA, preserve_index=False))
         return pa.concat_tables(parts)
 
@@ -200,6 +214,11 @@ def cosine_pairs(queries: DataFrame, items: DataFrame, k: int | None, *, query_k
     if k is None and not query_k:
         return scored.select(F.col("_q").alias(query_as), F.col("_i").alias(item_as), "score")
     w = Window.partitionBy("_q").orderBy(F.col("score").desc(), F.col("_i").asc())
+    if item_group and not final_in_block:
+        # Blocks kept to the limit on their own; their lists together must keep to it as well.
+        in_group = Window.partitionBy("_q", "_g").orderBy(F.col("score").desc(), F.col("_i").asc())
+        scored = scored.join(i.select("_i", "_g"), "_i") \
+            .withColumn("_place", F.row_number().over(in_group)).where(F.col("_place") <= per_group)
     if final_in_block:
         ranked = scored if query_k else scored.where(F.col("rank") <= k)
     elif query_k:

@@ -360,3 +360,77 @@ INCREMENTAL_USER_PROFILES_SQL = _PROFILES
 EXPORT_RECOMMENDATIONS_JSON_SQL = f"""
 SELECT user_id, CAST(to_json({{'user_id': user_id, 'recommendations': recommendations}}) AS VARCHAR) AS json
 FROM ({RECOMMENDATION_RESPONSES_SQL}) r"""
+
+_BOOK_CATEGORIES = "SELECT book_id, min(category_name) AS category_name FROM dim_books GROUP BY book_id"
+
+RECOMMEND_TOP_K_DIVERSE_SQL = f"""
+WITH s AS (
+  SELECT p.user_id, p.book_id, p.score, c.category_name,
+         row_number() OVER (PARTITION BY p.user_id, c.category_name ORDER BY p.score DESC, p.book_id) AS place
+  FROM ({SCORE_USER_ITEM_PAIRS_SQL}) p JOIN ({_BOOK_CATEGORIES}) c USING (book_id)),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, book_id) AS rank FROM s WHERE place <= 3)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, book_id, category_name, score FROM r WHERE rank <= 20"""
+
+SELLER_RECOMMENDATION_SHARE_SQL = f"""
+WITH t AS ({RECOMMEND_TOP_K_SQL}),
+     o AS (SELECT DISTINCT book_id, seller_username FROM dim_books WHERE seller_username IS NOT NULL),
+     s AS (SELECT o.*, 1.0::DOUBLE / count(*) OVER (PARTITION BY book_id) AS part FROM o)
+SELECT s.seller_username, coalesce(sum(s.part) FILTER (WHERE t.user_id IS NOT NULL), 0) AS slots,
+       coalesce(sum(s.part) FILTER (WHERE t.user_id IS NOT NULL), 0) / nullif((SELECT count(*) FROM t), 0) AS share,
+       count(DISTINCT t.user_id) AS users
+FROM s LEFT JOIN t USING (book_id) GROUP BY s.seller_username"""
+
+REVIEW_SCORE_TRENDS_SQL = """
+WITH r AS (SELECT DISTINCT ON (book_id, snapshot_date) * FROM fact_reviews),
+     b AS (SELECT *, lag(total_reviews_at_snapshot) OVER (PARTITION BY book_id ORDER BY snapshot_date) AS before FROM r),
+     k AS (SELECT * FROM b WHERE coalesce(total_reviews_at_snapshot >= before, true)
+                             AND score IS NOT NULL AND NOT isnan(score))
+SELECT book_id, snapshot_date, score,
+       score - lag(score) OVER (PARTITION BY book_id ORDER BY snapshot_date) AS score_change,
+       snapshot_date = max(snapshot_date) OVER (PARTITION BY book_id) AS is_latest
+FROM k"""
+
+PURCHASE_SOURCES_SQL = f"""
+WITH v AS (
+  SELECT DISTINCT ON (event_id) event_id, user_id, book_id, event_time,
+         CASE WHEN json_valid(context) AND json_type(context, '$.ref') = 'VARCHAR'
+              THEN json_extract_string(context, '$.ref') ELSE 'unknown' END AS source
+  FROM behavior_log WHERE user_id IS NOT NULL AND book_id IS NOT NULL AND action IN ('view', 'click')),
+p AS (
+  SELECT DISTINCT ON (order_item_id) order_item_id, buyer_id, book_id, {_ORDER_TS} AS bought_at, line_total
+  FROM fact_sales WHERE {_PAID} AND buyer_id IS NOT NULL AND book_id IS NOT NULL AND order_date IS NOT NULL
+                    AND coalesce(quantity, 1) > 0),
+c AS (
+  SELECT p.order_item_id, any_value(p.line_total) AS line_total,
+         coalesce(arg_max(v.source, (v.event_time, v.event_id)), 'none') AS source
+  FROM p LEFT JOIN v ON v.user_id = p.buyer_id AND v.book_id = p.book_id AND v.event_time <= p.bought_at
+  GROUP BY p.order_item_id)
+SELECT source, CAST(sum(visit) AS BIGINT) AS visits, CAST(sum(1 - visit) AS BIGINT) AS purchases,
+       coalesce(sum(line_total), 0)::DOUBLE AS revenue
+FROM (SELECT source, 1 AS visit, NULL::DOUBLE AS line_total FROM v UNION ALL SELECT source, 0, line_total FROM c) x
+GROUP BY source"""
+
+_BACKTEST_DAY = "TIMESTAMPTZ '2025-10-01 00:00:00+00'"
+_PAST_WEIGHTS = _WEIGHTS.replace(") b", f") b WHERE \"timestamp\" <= {_BACKTEST_DAY}")
+
+RECOMMENDATION_BACKTEST_SQL = f"""
+WITH cand AS ({_CANDIDATES}), past AS ({_PAST_WEIGHTS}), prof AS ({_profiles(_PAST_WEIGHTS)}),
+rel AS (
+  SELECT DISTINCT user_id, book_id FROM ({_SALES_BEHAVIORS}) s
+  WHERE "timestamp" > {_BACKTEST_DAY} AND quantity > 0
+    AND book_id IN (SELECT book_id FROM cand) AND user_id IN (SELECT user_id FROM prof)),
+shown AS (
+  SELECT 'profile' AS method, user_id, rank, book_id
+  FROM ({_top_k("SELECT * FROM prof", "user_id", "SELECT * FROM cand", "book_id", 20)}) t
+  UNION ALL
+  SELECT 'popular', u.user_id, p.rank, p.book_id FROM (SELECT DISTINCT user_id FROM rel) u, (
+    SELECT book_id, row_number() OVER (ORDER BY coalesce(sum(weight), 0) DESC, book_id) AS rank
+    FROM cand LEFT JOIN past USING (book_id) GROUP BY book_id) p WHERE p.rank <= 20),
+each_user AS (
+  SELECT m.method, rel.user_id, count(*) AS n, count(shown.rank) AS found, min(shown.rank) AS first
+  FROM (VALUES ('profile'), ('popular')) m(method), rel
+  LEFT JOIN shown ON shown.method = m.method AND shown.user_id = rel.user_id AND shown.book_id = rel.book_id
+  GROUP BY m.method, rel.user_id)
+SELECT m.method, count(user_id) AS users, avg(CASE WHEN found > 0 THEN 1.0 ELSE 0.0 END) FILTER (WHERE n > 0) AS hit_rate,
+       avg(found / n) AS recall, avg(coalesce(1.0 / first, 0)) FILTER (WHERE n > 0) AS mrr
+FROM (VALUES ('profile'), ('popular')) m(method) LEFT JOIN each_user USING (method) GROUP BY m.method"""

@@ -4,6 +4,7 @@ import pytest
 
 from helpers import assert_same, duck
 from shelfrank.plans import queries as q
+from shelfrank.plans import reports
 from shelfrank.plans import result_sql as ref
 
 CASES = [
@@ -78,6 +79,14 @@ CASES = [
      ["user_id"]),
     ("export_recommendations_json", q.export_recommendations_json, ref.EXPORT_RECOMMENDATIONS_JSON_SQL, None,
      ["user_id"]),
+    ("recommend_top_k_diverse", reports.recommend_top_k_diverse, ref.RECOMMEND_TOP_K_DIVERSE_SQL, None,
+     ["user_id", "rank"]),
+    ("seller_recommendation_share", reports.seller_recommendation_share, ref.SELLER_RECOMMENDATION_SHARE_SQL, None,
+     ["seller_username"]),
+    ("review_score_trends", reports.review_score_trends, ref.REVIEW_SCORE_TRENDS_SQL, None,
+     ["book_id", "snapshot_date"]),
+    ("purchase_sources", reports.purchase_sources, ref.PURCHASE_SOURCES_SQL, None, ["source"]),
+    ("recommendation_backtest", reports.recommendation_backtest, ref.RECOMMENDATION_BACKTEST_SQL, None, ["method"]),
 ]
 
 
