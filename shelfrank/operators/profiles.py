@@ -4,14 +4,11 @@
 vector.  Raw vectors are averaged (no normalisation); sums are in double and
 the result is stored as float.
 
-This is a sparse (users x books) by dense (books x dim) matrix product, and
-it is computed as one, in co-groups multiplied in NumPy.  A small catalogue
-is copied to every user block, so each user's sum is complete in one group.
-A large one is split by book: each book block's weights meet that block's
-vectors and emit partial sums per user, which one sorted streaming pass per
-user adds up; hot books are salted (their weights spread by user over
-several groups, their vector copied to each).  Every group stays bounded
-whatever the skew, and no vector is copied per weight row.
+This is a sparse (users x books) by dense (books x dim) matrix product.  Users
+are hashed into groups of a limited number of weight rows, each group receives
+every book vector it needs once, and NumPy multiplies the two.  A hot book is
+thus one vector per group, however many users weigh it.  A user with too many
+rows for one group is spread over several by book, and their sums are added up.
 """
 
 from __future__ import annotations
@@ -20,8 +17,6 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,25 +25,12 @@ from shelfrank.sources.checkpoints import materialize
 
 PROFILE_SCHEMA = "user_id bigint, embedding array<float>"
 _PARTIAL_SCHEMA = "user_id long, sx array<double>, sw double"
-
-
-def weighted_vector_mean(rows: DataFrame, key: str, vector: str = "embedding", weight: str = "weight",
-                         out: str = "embedding") -> DataFrame:
-    """Per ``key``, the ``weight``-weighted element-wise mean of ``vector``
-    (Spark ML ``Summarizer``, partial aggregation); for few keys such as
-    index cells.  Only positive weights take part."""
-    agg = (
-        rows.where(F.col(weight) > 0)
-        .select(F.col(key), array_to_vector(F.col(vector)).alias("_v"), F.col(weight).cast("double").alias("_w"))
-        .groupBy(key)
-        .agg(Summarizer.mean(F.col("_v"), F.col("_w")).alias("_mean"))
-    )
-    return agg.select(F.col(key), vector_to_array(F.col("_mean"), "float32").alias(out))
-
-
-# Weight rows expanded to full vectors at a time inside one co-group.
-_CHUNK = 16384
+_PROFILE_ARROW = pa.schema([("user_id", pa.int64()), ("embedding", pa.list_(pa.float32()))])
 _PARTIAL_ARROW = pa.schema([("user_id", pa.int64()), ("sx", pa.list_(pa.float64())), ("sw", pa.float64())])
+#: Weight rows a group holds on average.  It has at most as many users and vectors.
+ROWS_PER_GROUP = 32_768
+# Weight rows expanded to full vectors at a time inside one group.
+_CHUNK = 16384
 
 
 def _partial_table(users: np.ndarray, sx: np.ndarray, sw: np.ndarray) -> pa.Table:
@@ -56,23 +38,21 @@ def _partial_table(users: np.ndarray, sx: np.ndarray, sw: np.ndarray) -> pa.Tabl
                                 schema=_PARTIAL_ARROW)
 
 
-def _partial_sums(wt: pa.Table, vt: pa.Table) -> pa.Table:
-    """Per user of one co-group: sum of weight x vector and sum of weight."""
+def _sums(wt: pa.Table, vt: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+    """Users of one group, their sums of weight x vector and their sums of weight."""
     if wt.num_rows == 0 or vt.num_rows == 0:
-        return _PARTIAL_ARROW.empty_table()
+        return None
     vbooks = vt.column("book_id").to_numpy()
     order = np.argsort(vbooks, kind="stable")
-    vbooks, vecs = vbooks[order], matrix(vt.column("embedding"))[order]
+    vbooks, vecs = vbooks[order], matrix(vt.column("embedding"), np.float32)[order]
     books = wt.column("book_id").to_numpy()
     lo, hi = np.searchsorted(vbooks, books, "left"), np.searchsorted(vbooks, books, "right")
     n = hi - lo
-    keep = n > 0
-    if not keep.any():
-        return _PARTIAL_ARROW.empty_table()
+    if not n.any():
+        return None
     # One row per (weight row, matching vector row): a book listed twice counts twice.
-    rows = np.repeat(np.flatnonzero(keep), n[keep])
-    offsets = np.arange(len(rows)) - np.repeat(np.cumsum(n[keep]) - n[keep], n[keep])
-    vidx = lo[rows] + offsets
+    rows = np.repeat(np.arange(len(n)), n)
+    vidx = lo[rows] + np.arange(len(rows)) - np.repeat(np.cumsum(n) - n, n)
     users = wt.column("user_id").to_numpy()[rows]
     w = wt.column("weight").to_numpy().astype(np.float64)[rows]
     by_user = np.argsort(users, kind="stable")
@@ -86,8 +66,21 @@ def _partial_sums(wt: pa.Table, vt: pa.Table) -> pa.Table:
         starts = np.flatnonzero(np.r_[True, g[1:] != g[:-1]])
         # Rows are sorted by user, so each chunk reduces to one row per user it holds.
         sx[g[starts]] += np.add.reduceat(vecs[vidx[a:b]] * w[a:b, None], starts, axis=0)
-    sw = np.add.reduceat(w, np.flatnonzero(first))
-    return _partial_table(users[first], sx, sw)
+    return users[first], sx, np.add.reduceat(w, np.flatnonzero(first))
+
+
+def _partial_sums(wt: pa.Table, vt: pa.Table) -> pa.Table:
+    found = _sums(wt, vt)
+    return _PARTIAL_ARROW.empty_table() if found is None else _partial_table(*found)
+
+
+def _means(wt: pa.Table, vt: pa.Table) -> pa.Table:
+    found = _sums(wt, vt)
+    if found is None:
+        return _PROFILE_ARROW.empty_table()
+    users, sx, sw = found
+    return pa.Table.from_arrays([pa.array(users, pa.int64()), list_column(sx / sw[:, None], pa.float32())],
+                                schema=_PROFILE_ARROW)
 
 
 def _combine_sorted(batches):
@@ -119,77 +112,41 @@ def _combine_sorted(batches):
         yield _partial_table(np.array([carry[0]]), carry[1][None, :], np.array([carry[2]])).to_batches()[0]
 
 
-def _finish(partial: DataFrame) -> DataFrame:
-    return partial.where(F.col("sw") > 0).select(
-        F.col("user_id").cast("long").alias("user_id"),
-        F.transform("sx", lambda x: (x / F.col("sw")).cast("float")).alias("embedding"))
-
-
-def _by_user_blocks(w: DataFrame, v: DataFrame, n_blocks: int) -> DataFrame:
-    """Small catalogue: every user block meets all vectors, so each user's sum
-    is complete in one co-group.  A user has at most one weight row per book,
-    so no group exceeds a block's users times the catalogue."""
-    wb = w.withColumn("_ub", F.pmod(F.xxhash64("user_id"), F.lit(n_blocks)).cast("int"))
-    vb = v.withColumn("_ub", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    return (wb.groupBy("_ub").cogroup(vb.groupBy("_ub"))
-            .applyInArrow(_partial_sums, _PARTIAL_SCHEMA))
-
-
-def _by_book_blocks(w: DataFrame, v: DataFrame, n_v: int, vectors_per_block: int,
-                    rows_per_group: int, min_groups: int) -> DataFrame:
-    """Large catalogue: co-group by book block (hot books salted by user), then
-    add each user's partial sums in one sorted streaming pass."""
-    w = materialize(w)
-    load = w.groupBy("book_id").agg(F.count(F.lit(1)).alias("n"))
-    totals = load.agg(F.sum("n").alias("rows"), F.max("n").alias("top")).first()
-    n_w = int(totals["rows"] or 0)
-    n_blocks = max(min_groups, math.ceil(n_v / vectors_per_block), math.ceil(n_w / rows_per_group))
-    salts = F.lit(1)
-    if int(totals["top"] or 0) > rows_per_group:
-        # At most n_w / rows_per_group hot books: a proven bound for the broadcast.
-        hot = F.broadcast(load.where(F.col("n") > rows_per_group).select(
-            "book_id", F.ceil(F.col("n") / F.lit(rows_per_group)).cast("int").alias("_salts")))
-        w = w.join(hot, "book_id", "left")
-        v = v.join(hot, "book_id", "left")
-        salts = F.coalesce(F.col("_salts"), F.lit(1))
-    wb = (w.withColumn("_bb", F.pmod(F.xxhash64("book_id"), F.lit(n_blocks)).cast("int"))
-          .withColumn("_salt", F.pmod(F.xxhash64("user_id"), salts).cast("int"))
-          .select("_bb", "_salt", "user_id", "book_id", "weight"))
-    vb = (v.withColumn("_bb", F.pmod(F.xxhash64("book_id"), F.lit(n_blocks)).cast("int"))
-          .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-          .select("_bb", "_salt", "book_id", "embedding"))
-    partial = (wb.groupBy("_bb", "_salt").cogroup(vb.groupBy("_bb", "_salt"))
-               .applyInArrow(_partial_sums, _PARTIAL_SCHEMA))
-    # A user has at most one partial per (block, salt) it touches.
-    return (partial.repartition("user_id").sortWithinPartitions("user_id")
-            .mapInArrow(_combine_sorted, _PARTIAL_SCHEMA))
-
-
-def user_profiles(weights: DataFrame, vectors: DataFrame, vectors_per_block: int = 8192,
-                  rows_per_group: int = 2_000_000, min_groups: int = 1) -> DataFrame:
+def user_profiles(weights: DataFrame, vectors: DataFrame, rows_per_group: int = ROWS_PER_GROUP,
+                  min_groups: int | None = None) -> DataFrame:
     """Profiles from ``weights(user_id, book_id, weight)`` and
     ``vectors(book_id, embedding)``; only positive weights take part and
     books without a vector drop out.  A book with two vector rows counts
     twice.  Users whose weighted books have no vector get no row.
 
-    With at most ``vectors_per_block`` vectors, users are hashed into as many
-    blocks as the session's shuffle partitions and each block meets every
-    vector.  Otherwise books are hashed into blocks of about
-    ``vectors_per_block`` vectors and ``rows_per_group`` weight rows; a hot
-    book with more than ``rows_per_group`` rows is salted: its rows are
-    spread by user over ``ceil(rows / rows_per_group)`` salts and only its
-    vector is copied to each.  The hot-book list has at most
-    ``weight rows / rows_per_group`` entries.
+    Groups hold about ``rows_per_group`` weight rows, whatever the number of
+    users or books; there are at least ``min_groups`` (default: one per core).
+    A user with over a quarter of that is split by book.
     """
-    spark = weights.sparkSession
-    w = (weights.where((F.col("weight") > 0) & F.col("user_id").isNotNull() & F.col("book_id").isNotNull())
-         .select(F.col("user_id").cast("long"), F.col("book_id").cast("long"), F.col("weight").cast("double")))
+    w = materialize(
+        weights.where((F.col("weight") > 0) & F.col("user_id").isNotNull() & F.col("book_id").isNotNull())
+        .select(F.col("user_id").cast("long"), F.col("book_id").cast("long"), F.col("weight").cast("double")))
     v = (vectors.where(F.col("embedding").isNotNull() & F.col("book_id").isNotNull())
          .select(F.col("book_id").cast("long"), "embedding"))
-    n_v = v.count()
-    if n_v == 0:
-        return spark.createDataFrame([], PROFILE_SCHEMA)
-    if n_v <= vectors_per_block:
-        n_blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-        return _finish(_by_user_blocks(w, v, n_blocks))
-    return _finish(_by_book_blocks(w, v, n_v, vectors_per_block, rows_per_group, min_groups))
+    load = w.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    totals = load.agg(F.sum("n").alias("rows"), F.max("n").alias("top")).first()
+    n_groups = max(min_groups or weights.sparkSession.sparkContext.defaultParallelism,
+                   math.ceil((totals["rows"] or 0) / rows_per_group))
+    part_rows = max(1, rows_per_group // 4)
+
+    def multiply(rows: DataFrame, parts, function, schema: str) -> DataFrame:
+        part = F.pmod(F.xxhash64("book_id"), parts)
+        grouped = rows.select(F.pmod(F.xxhash64("user_id", part), F.lit(n_groups)).alias("_g"),
+                              "user_id", "book_id", "weight")
+        needed = grouped.select("_g", "book_id").distinct().join(v, "book_id") \
+            .select(F.col("_g").alias("_to"), F.col("book_id").alias("book_id"), "embedding")
+        return grouped.groupBy("_g").cogroup(needed.groupBy("_to")).applyInArrow(function, schema)
+
+    if (totals["top"] or 0) <= part_rows:
+        return multiply(w, F.lit(1), _means, PROFILE_SCHEMA)
+    large = load.where(F.col("n") > part_rows).select("user_id", F.ceil(F.col("n") / part_rows).alias("_parts"))
+    whole = multiply(w.join(large, "user_id", "left_anti"), F.lit(1), _means, PROFILE_SCHEMA)
+    sums = multiply(w.join(large, "user_id"), F.col("_parts"), _partial_sums, _PARTIAL_SCHEMA)
+    added = sums.repartition("user_id").sortWithinPartitions("user_id").mapInArrow(_combine_sorted, _PARTIAL_SCHEMA)
+    return whole.unionByName(added.select(
+        "user_id", F.transform("sx", lambda x: (x / F.col("sw")).cast("float")).alias("embedding")))

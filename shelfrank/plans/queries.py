@@ -15,13 +15,14 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.config import DEFAULT_TOP_K, VECTOR_DIM
+from shelfrank.config import DEFAULT_TOP_K, MAX_TOP_K, MIN_TOP_K, VECTOR_DIM
 from shelfrank.functions import scalars
 from shelfrank.functions.text import item_text
 from shelfrank.operators import behaviors as bh
 from shelfrank.operators import recommend as rc
 from shelfrank.operators import vectors as vx
 from shelfrank.operators.profiles import user_profiles
+from shelfrank.operators.similarity import check_k
 from shelfrank.sources.tables import Warehouse, source_schema_check, table_row_counts
 
 
@@ -37,6 +38,12 @@ def profiles_of(w: Warehouse, weights: DataFrame | None = None) -> DataFrame:
     return user_profiles(weights, vx.current_vectors(w["book_vectors"]))
 
 
+def _profiles_of_users(w: Warehouse, user_ids) -> DataFrame:
+    """Profiles of the requested users only (default: every known user), built from their own weights."""
+    ids = rc.requested_ids(w.spark, w["dim_users"].select("user_id") if user_ids is None else user_ids)
+    return profiles_of(w, weights_of(w).join(ids, "user_id", "left_semi"))
+
+
 def candidates_of(w: Warehouse) -> DataFrame:
     return vx.candidate_vectors(w["book_vectors"], w["dim_books"])
 
@@ -136,8 +143,7 @@ def profiles_from_behavior_log(spark: SparkSession, base: str) -> DataFrame:
 def lookup_user_vectors(spark: SparkSession, base: str, user_ids=None) -> DataFrame:
     """Stored profiles of requested users (default: every known user)."""
     w = Warehouse(spark, base)
-    ids = w["dim_users"].select("user_id") if user_ids is None else user_ids
-    return rc.lookup_vectors(profiles_of(w), ids)
+    return _profiles_of_users(w, user_ids)
 
 
 # ---------------------------------------------------------- recommendations
@@ -158,8 +164,8 @@ def score_user_item_pairs(spark: SparkSession, base: str) -> DataFrame:
 def recommend_for_users(spark: SparkSession, base: str, user_ids=None, top_k: int | None = None) -> DataFrame:
     """The per-request service for a list of users (default: every known user)."""
     w = Warehouse(spark, base)
-    ids = w["dim_users"].select("user_id") if user_ids is None else user_ids
-    return rc.recommend_for_users(profiles_of(w), candidates_of(w), ids, top_k)
+    k = check_k(top_k, DEFAULT_TOP_K, MIN_TOP_K, MAX_TOP_K)
+    return rc.recommend_top_k(_profiles_of_users(w, user_ids), candidates_of(w), k)
 
 
 def recommend_top_k_unseen(spark: SparkSession, base: str, k: int = DEFAULT_TOP_K) -> DataFrame:

@@ -108,24 +108,32 @@ def refresh_users(cart: DataFrame, sales: DataFrame, item_vectors: DataFrame, ou
 
 
 def full_refresh(books: DataFrame, cart: DataFrame, sales: DataFrame, output: str, source: str,
-                 encoder_factory: Callable[[], Encoder] | None = None, dim: int = VECTOR_DIM) -> DataFrame:
-    """Items first, then users from the vectors just written; five stage counts."""
+                 encoder_factory: Callable[[], Encoder] | None = None, dim: int = VECTOR_DIM,
+                 item_writer=None, user_writer=None, batch_size: int | None = None) -> DataFrame:
+    """Items first, then users from the vectors just written; five stage counts.
+
+    ``item_writer`` and ``user_writer`` are writer factories that also send the points
+    to an external store.  The facts' schemas are checked before anything is written."""
     spark = books.sparkSession
-    items = refresh_items(books, output, source, encoder_factory, dim)
+    require_weight_step_schema({"fact_cart": cart, "fact_sales": sales})
+    items = refresh_items(books, output, source, encoder_factory, dim, item_writer, batch_size)
     vectors = vt.read_current(spark, f"{output}/book_embeddings")
-    users = refresh_users(cart, sales, vectors, output, source, dim=dim)
+    users = refresh_users(cart, sales, vectors, output, source, dim=dim, writer_factory=user_writer,
+                          batch_size=batch_size)
     return items.unionByName(users)
 
 
 def refresh_items_incremental(books: DataFrame, stored_vectors: DataFrame, output: str, source: str,
                               run_at: str, encoder_factory: Callable[[], Encoder] | None = None,
-                              dim: int = VECTOR_DIM) -> DataFrame:
+                              dim: int = VECTOR_DIM, writer_factory=None,
+                              batch_size: int | None = None) -> DataFrame:
     """Encode only catalogue books without a usable vector and append them as one run.
 
     ``stored_vectors`` is the vector table so far (``book_id, embedding,
     encoded_at``).  The new rows are appended under ``<output>/item_vector_runs``
     with ``encoded_at = run_at``; a run key already committed is not
-    appended again.  Their points are upserted into the item collection.
+    appended again.  Their points are upserted into the item collection and, with a
+    ``writer_factory``, sent to an external store in batches.
     Returns the stages ``encoded`` and ``book_points``.
     """
     spark = books.sparkSession
@@ -142,5 +150,5 @@ def refresh_items_incremental(books: DataFrame, stored_vectors: DataFrame, outpu
     collection = f"{output}/collections/books"
     vt.ensure_collection(spark, collection, dim, METRIC)
     joined = new_rows.select("book_id", "embedding").join(books, "book_id", "inner")
-    sent = vt.upsert(vx.item_points_from(joined), collection, dim=dim)
+    sent = _publish(vx.item_points_from(joined), collection, dim, writer_factory, batch_size)
     return _stages(spark, [("encoded", encoded), ("book_points", sent)])

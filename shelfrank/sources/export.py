@@ -11,10 +11,10 @@ file for the same task position).
 from __future__ import annotations
 
 import json
-import os
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -38,21 +38,18 @@ def export_points(points: DataFrame, writer_factory: Callable[[], Writer], batch
     size = resolve_batch_size(batch_size)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer = None
-        pending: list[dict] = []
-        sent = 0
+        writer, waiting, sent = None, None, 0
         for rb in batches:
-            for row in rb.to_pylist():
-                pending.append(row)
-                if len(pending) == size:
-                    writer = writer or writer_factory()
-                    writer(pending)
-                    sent += len(pending)
-                    pending = []
-        if pending:
+            rows = pa.Table.from_batches([rb])
+            waiting = rows if waiting is None else pa.concat_tables([waiting, rows])
+            while waiting.num_rows >= size:
+                writer = writer or writer_factory()
+                writer(waiting.slice(0, size).to_pylist())
+                waiting, sent = waiting.slice(size), sent + size
+        if waiting is not None and waiting.num_rows:
             writer = writer or writer_factory()
-            writer(pending)
-            sent += len(pending)
+            writer(waiting.to_pylist())
+            sent += waiting.num_rows
         close = getattr(writer, "close", None)
         if callable(close):
             close()
@@ -66,24 +63,23 @@ def export_points(points: DataFrame, writer_factory: Callable[[], Writer], batch
 class JsonLinesWriter:
     """File-backed store: each batch becomes one JSON-lines file in ``folder``.
 
-    The file name is the task's partition and the batch's position in it, so
-    a retried task rewrites the same files instead of adding copies.
+    ``folder`` is a path or a URI (``file:``, ``hdfs:``, ``s3:``, ``gs:``) and must be
+    shared by the executors.  The file name is the task's partition and the batch's
+    position in it, so a retried task rewrites the same files instead of adding copies.
     """
 
     def __init__(self, folder: str):
-        self.folder = folder
+        self.store, self.folder = fs.FileSystem.from_uri(folder)
         self.batch = 0
         ctx = TaskContext.get()
         self.partition = ctx.partitionId() if ctx is not None else 0
-        os.makedirs(folder, exist_ok=True)
+        self.store.create_dir(self.folder, recursive=True)
 
     def __call__(self, points: list[dict]) -> None:
-        path = os.path.join(self.folder, f"part-{self.partition:05d}-batch-{self.batch:06d}.jsonl")
-        tmp = path + ".tmp"
-        with open(tmp, "w", encoding="utf-8") as fh:
-            for p in points:
-                fh.write(json.dumps(p, default=str, ensure_ascii=False) + "\n")
-        os.replace(tmp, path)
+        path = f"{self.folder}/part-{self.partition:05d}-batch-{self.batch:06d}.jsonl"
+        lines = "".join(json.dumps(p, default=str, ensure_ascii=False) + "\n" for p in points)
+        with self.store.open_output_stream(path) as out:
+            out.write(lines.encode())
         self.batch += 1
 
 

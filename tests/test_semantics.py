@@ -228,6 +228,12 @@ def test_export_batches(spark, tmp_path):
     assert not os.path.exists(empty_folder) or os.listdir(empty_folder) == []
 
 
+def test_export_writes_to_the_folder_a_uri_names(spark, tmp_path):
+    points = spark.createDataFrame([(i,) for i in range(7)], "id bigint").coalesce(1)
+    assert export_points(points, json_lines_writer(f"file:{tmp_path}/out"), 3) == 7
+    assert len(list((tmp_path / "out").iterdir())) == 3
+
+
 def test_append_run_is_idempotent(spark, tmp_path):
     root = str(tmp_path / "runs")
     df = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string")
@@ -297,7 +303,7 @@ def test_profiles_with_hot_books_and_many_blocks(spark):
     weights = spark.createDataFrame(rows, "user_id bigint, book_id bigint, weight bigint") \
         .groupBy("user_id", "book_id").agg(F.sum("weight").alias("weight"))
     small = {r.user_id: np.array(r.embedding) for r in
-             user_profiles(weights, vectors, vectors_per_block=7, rows_per_group=50, min_groups=3).collect()}
+             user_profiles(weights, vectors, rows_per_group=50, min_groups=3).collect()}
     plain = {r.user_id: np.array(r.embedding) for r in user_profiles(weights, vectors).collect()}
     vec = {r.book_id: np.array(r.embedding, dtype=np.float64) for r in vectors.collect()}
     want = {}
@@ -369,6 +375,19 @@ def test_refresh_can_send_points_to_an_external_store(spark, small, tmp_path):
     assert len(ids) == w["dim_books"].select("book_id").distinct().count() <= stages["book_points"]
 
 
+def test_the_full_refresh_publishes_items_and_users(spark, small, tmp_path):
+    from shelfrank.plans import refresh
+    from shelfrank.sources.tables import Warehouse
+
+    w = Warehouse(spark, small)
+    items, users = tmp_path / "items", tmp_path / "users"
+    stages = {r.stage: r.rows for r in refresh.full_refresh(
+        w["dim_books"], w["fact_cart"], w["fact_sales"], str(tmp_path / "out"), small,
+        item_writer=json_lines_writer(str(items)), user_writer=json_lines_writer(str(users))).collect()}
+    sent = [sum(len(f.read_text().splitlines()) for f in store.iterdir()) for store in (items, users)]
+    assert sent == [w["dim_books"].select("book_id").distinct().count(), stages["user_embeddings"]]
+
+
 def test_request_shapes(spark, small, caplog):
     import logging
 
