@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm import bpe, lm, mixing, quality, secrets, sharding, simhash, topk
-from shelfrank.sources.checkpoints import materialize
 from shelfrank.sources.tables import read_table
 
 
@@ -79,9 +78,5 @@ def text_likelihoods(spark: SparkSession, base: str) -> DataFrame:
     """log10 probability of every document under a model learnt from six sevenths of them."""
     docs = read_table(spark, base, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
-    training = docs.where(~held_out)
-    counts = materialize(lm.word_counts(training))
-    model = lm.build(training, counts)
-    return lm.score(docs, model, counts).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"),
-        "base_score", "score")
+    return lm.score(docs.withColumn("learn", ~held_out)).select(
+        "doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -1,25 +1,24 @@
 """Language-model scoring with a weighted backoff automaton.
 
-States are the word sequences kept as contexts.  A state has one arc per word that is
-known to follow it, weighted with a discounted probability, and a failure arc to the
-state of its shorter suffix, weighted so that all words together keep probability 1.
-A text is scored in one walk from left to right that carries the state and adds up
-weights.
-
-The automaton is small enough to sit in every task whatever the corpus: a word or
-sequence gets into it when it makes up a fixed share of all training tokens, and at
-most ``1 / share`` of them can.  All other words fail through to the root, whose
-probability needs nothing but the word's own count.  Those words are rare by
-definition, so their counts are fetched by an ordinary join on the word's hash that no
-hot key can unbalance.
+States are the word sequences seen in the texts learnt from.  A state has one arc per
+word that has followed it, and a failure arc to the state of its shorter suffix.  With
+``c`` the number of occurrences, ``h`` a state and ``h'`` its suffix:
+
+    failure weight  b(h) = PRIOR / (c(h) + PRIOR)
+    arc weight      p(w | h) = c(h w) / (c(h) + PRIOR) + b(h) p(w | h')
+
+so all words together keep probability 1 in every state.  Both weights follow from
+counts alone, and a sequence counts from its first occurrence on, at any corpus size.
+
+The counts are never in one place.  Texts are dealt into chunks, each chunk sends the
+hashes of its distinct sequences to the ranges of hashes that add them up, and gets the
+sums back in the same order.  A sequence is sent once per chunk however often it occurs,
+and chunks and ranges keep their size while their number grows with the texts.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,17 +26,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.batches import slices
-
-#: Share of all training tokens from which a word has arcs of its own (at most a million words).
-WORD_SHARE = 1e-6
-#: Share from which a sequence of words becomes an arc (at most 250,000 of each length).
-SEQUENCE_SHARE = 4e-6
-#: Longest sequence of words that is counted.
-ORDER = 3
-DISCOUNT = 0.5
+#: Weight of the shorter context's probability, in occurrences.
+PRIOR = 4.0
+#: Bytes of text in a chunk, and of the texts whose sequences one range of hashes adds up.
+CHUNK_BYTES = 16 << 20
+RANGE_BYTES = 8 << 20
 _END = b"\n"  # no word holds white space, so this cannot be one
-_HELD = 1 << 19  # distinct counts that a task holds before it passes them on
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -45,211 +39,105 @@ def tokens(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split() + [_END]
 
 
-def _hash(word: bytes) -> int:
-    h = xxhash.xxh64_intdigest(word)
-    return h - (1 << 64) if h >> 63 else h
+def _joined(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hashes of sequences, from those of all words but the last and of the last."""
+    x = first * np.uint64(0x9E3779B97F4A7C15) + last
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return (x ^ (x >> np.uint64(32))) & ~np.uint64(1)
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[str | None]:
-    for batch in batches:
-        for part in slices(batch, "text"):
-            yield from part.column("text").to_pylist()
+def _sequences(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens per text; each token's place in its text; and the hashes of the one, two
+    and three words that end at each token, in three rows (0: the text starts later).
 
+    Only the hashes of single words are odd."""
+    hashed = [np.fromiter(map(xxhash.xxh64_intdigest, tokens(t)), np.uint64) for t in texts]
+    sizes = np.array([len(h) for h in hashed])
+    place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    keys = np.zeros((3, len(place)), np.uint64)
+    keys[0] = np.concatenate(hashed)
+    keys[0] |= np.uint64(1)
+    for n in (1, 2):
+        keys[n, 1:] = np.where(place[1:] >= n, _joined(keys[n - 1, :-1], keys[0, 1:]), 0)
+    return sizes, place, keys
 
-def word_counts(docs: DataFrame, share: float = WORD_SHARE) -> DataFrame:
-    """``word_hash, n, word`` over all texts; ``word`` only where it may be frequent.
 
-    A word with ``share`` of all tokens has that share in at least one of the parts
-    that are added up, so only there its letters are passed on.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter[bytes] = Counter()
-
-        def passed() -> pa.RecordBatch:
-            least = share * held.total()
-            return pa.RecordBatch.from_arrays(
-                [pa.array([_hash(w) for w in held], pa.int64()), pa.array(list(held.values()), pa.int64()),
-                 pa.array([w if n >= least else None for w, n in held.items()], pa.binary())],
-                names=["word_hash", "n", "word"])
-
-        for text in _texts(batches):
-            held.update(tokens(text))
-            if len(held) > _HELD:
-                yield passed()
-                held.clear()
-        yield passed()
-
-    return docs.select("text").mapInArrow(count, "word_hash long, n long, word binary") \
-        .groupBy("word_hash").agg(F.sum("n").alias("n"), F.max("word").alias("word"))
-
-
-@dataclass
-class Automaton:
-    """Arcs and failure arcs; state 0 is the root and a word's state is its number plus 1."""
-
-    words: dict[bytes, int]
-    total: int
-    distinct: int
-    #: state << 21 | word -> (log10 probability, next state)
-    arcs: dict[int, tuple[float, int]]
-    #: state -> (log10 weight, state of the shorter suffix)
-    failure: list[tuple[float, int]]
-
-    def root(self, count: int) -> float:
-        """log10 probability of a word with this count when no context is known."""
-        return math.log10((count + 1) / (self.total + self.distinct + 1))
-
-    def walk(self, text: str | None) -> tuple[int, int, float, float, Counter[bytes]]:
-        """Token count, tokens with arcs, their plain and contextual log10
-        probability, and the words left to the root with their occurrences."""
-        found, state, score, plain, rest = tokens(text), 0, 0.0, 0.0, Counter()
-        arcs, failure, number = self.arcs, self.failure, self.words.get
-        for token in found:
-            word = number(token)
-            if word is None:
-                while state:
-                    weight, state = failure[state]
-                    score += weight
-                rest[token] += 1
-                continue
-            plain += arcs[word][0]
-            arc = arcs.get(state << 21 | word)
-            while arc is None:
-                weight, state = failure[state]
-                score += weight
-                arc = arcs.get(state << 21 | word)
-            score += arc[0]
-            state = arc[1]
-        return len(found), len(found) - rest.total(), plain, score, rest
-
-
-def _places(words: np.ndarray, kept: list[np.ndarray]) -> np.ndarray:
-    """For each position, which of the longest kept sequences ends there (-1: none)."""
-    place = words
-    for keys in kept:
-        wanted = _next_keys(place, words)
-        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        place = np.concatenate([[-1], np.where(keys[at] == wanted, at, -1)])
-    return place
-
-
-def _next_keys(place: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Keys of the sequences one word longer, from the second position on.
-
-    A sequence can only be frequent if both of its parts one word shorter are; its key
-    is the place of the first part among those kept, then the number of its last word."""
-    return np.where((place[:-1] >= 0) & (place[1:] >= 0), place[:-1] << 21 | words[1:], -1)
-
-
-def _sequences(docs: DataFrame, words: dict[bytes, int], kept: list[np.ndarray], least: float) -> list[tuple[int, int]]:
-    """``(key, count)`` of the frequent sequences one word longer than the last ones kept."""
-    sent = docs.sparkSession.sparkContext.broadcast((words, kept))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, shorter = sent.value
-        found, size = [], 0
-
-        def passed() -> pa.RecordBatch:
-            keys, n = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], names=["key", "n"])
-
-        for text in _texts(batches):
-            known = np.array([number.get(t, -1) for t in tokens(text)], np.int64)
-            keys = _next_keys(_places(known, shorter), known)
-            found.append(keys[keys >= 0])
-            size += len(found[-1])
-            if size > 8 * _HELD:
-                yield passed()
-                found, size = [], 0
-        yield passed()
-
-    frequent = docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")) \
-        .where(F.col("n") >= least).collect()  # at most 1 / share rows
-    return sorted((r["key"], r["n"]) for r in frequent)
-
-
-def build(docs: DataFrame, counts: DataFrame, order: int = ORDER, word_share: float = WORD_SHARE,
-          sequence_share: float = SEQUENCE_SHARE) -> Automaton:
-    """The automaton of the texts in ``docs``, whose ``word_counts`` are given.
-
-    Each further length is one more pass over the texts.  An arc's probability is its
-    count less a fixed discount over the count of its context; what the arcs of a state
-    leave over goes to its failure arc, normalised over the words without an arc.
-    """
-    sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count(F.lit(1)).alias("distinct")).first()
-    total = int(sums["total"])
-    frequent = counts.where(F.col("word").isNotNull() & (F.col("n") >= word_share * total)) \
-        .select("word", "n").collect()  # at most 1 / share rows
-    frequent = sorted((bytes(r["word"]), r["n"]) for r in frequent)
-    words = {w: i for i, (w, _) in enumerate(frequent)}
-    model = Automaton(words, total, int(sums["distinct"]), {}, [(0.0, 0)] * (len(words) + 1))
-    for i, (_, n) in enumerate(frequent):
-        model.arcs[i] = model.root(n), i + 1
-    # The sequences of one length less: the state that each leads to, and its count.
-    states, seen, kept = list(range(1, len(words) + 1)), [n for _, n in frequent], []
-    for length in range(2, order + 1):
-        found = _sequences(docs, words, kept, max(2.0, sequence_share * total))
-        if not found:
-            break
-        spent: dict[int, tuple[float, float]] = {}
-        next_states = []
-        for key, n in found:
-            state, word = states[key >> 21], key & (1 << 21) - 1
-            lower, suffix = model.arcs[model.failure[state][1] << 21 | word]
-            follow = suffix
-            if length < order:  # the sequence is itself a context
-                follow = len(model.failure)
-                model.failure.append((0.0, suffix))
-            next_states.append(follow)
-            p = (n - DISCOUNT) / seen[key >> 21]
-            model.arcs[state << 21 | word] = math.log10(p), follow
-            a, b = spent.get(state, (0.0, 0.0))
-            spent[state] = a + p, b + 10 ** lower
-        for state, (p, lower) in spent.items():
-            model.failure[state] = math.log10((1 - p) / (1 - lower)), model.failure[state][1]
-        states, seen = next_states, [n for _, n in found]
-        kept.append(np.array([key for key, _ in found], np.int64))
-    return model
-
-
-def score(docs: DataFrame, model: Automaton, counts: DataFrame) -> DataFrame:
-    """``doc_id, n_tokens, n_known, base_score, score`` for every document.
-
-    ``score`` is the log10 probability of the whole text under the automaton,
-    ``base_score`` the same with every word on its own; ``n_known`` counts tokens that
-    the model has seen.  NULL and empty texts hold only the end token.  Repeated rows
-    are scored one by one.
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit numbers, compressed with all first bytes first, then all second ones; led by their size."""
+    data = values.view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    whole = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return np.frombuffer(whole, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
+
+
+def log_probabilities(counts: np.ndarray, place: np.ndarray, total: int, distinct: int) -> tuple[np.ndarray, np.ndarray]:
+    """log10 probability of each token on its own, and after the two words before it.
+
+    ``counts`` has the occurrences of the one, two and three words that end at each token."""
+    p = (counts[0] + 1) / (total + distinct + 1)
+    alone = np.log10(p)
+    for n in (1, 2):
+        context = np.concatenate([[0], counts[n - 1, :-1]])
+        p = np.where(place >= n, (counts[n] + PRIOR * p) / (context + PRIOR), p)
+    return alone, np.log10(p)
+
+
+def score(docs: DataFrame) -> DataFrame:
+    """``doc_id, learn, n_tokens, n_known, train_tokens, base_score, score`` for every document.
+
+    The model is learnt from the documents whose ``learn`` is true.  ``score`` is the
+    log10 probability of the whole text under it, ``base_score`` the same with every word
+    on its own; ``n_known`` counts tokens that the model has seen and ``train_tokens`` all
+    it was learnt from.  NULL and empty texts hold only the end token.  Repeated rows are
+    scored one by one.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-    own = [("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()),
-           ("score", pa.float64())]
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = sent.value
-        for batch in batches:
-            for part in slices(batch, "text", 1 << 20):
-                rows, hashes, times, sums = [], [], [], []
-                for doc, row, text in zip(*(part.column(c).to_pylist() for c in ("doc_id", "row", "text"))):
-                    n, known, base, total, rest = automaton.walk(text)
-                    # The document's own sums travel beside its rare words, as a word that occurs 0 times.
-                    rows += [row] * (len(rest) + 1)
-                    hashes += [row, *map(_hash, rest)]
-                    times += [0, *rest.values()]
-                    sums += [(doc, n, known, base, total)] + [None] * len(rest)
-                values = [dict(zip((k for k, _ in own), s)) if s else None for s in sums]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(rows, pa.int64()), pa.array(hashes, pa.int64()), pa.array(times, pa.int32()),
-                     pa.array(values, pa.struct(own))], names=["row", "word_hash", "times", "own"])
-
-    walked = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text").mapInArrow(
-        walk, "row long, word_hash long, times int, "
-              "own struct<doc_id:long,n_tokens:long,n_known:long,base:double,score:double>")
-    n = F.coalesce("n", F.lit(0))
-    alone = F.col("times") * F.log10((n + 1) / F.lit(float(model.total + model.distinct + 1)))
-    joined = walked.join(counts.select("word_hash", "n"), "word_hash", "left").select(
-        "row", "own.*", alone.alias("alone"), F.when(n > 0, F.col("times")).alias("seen"))
-    return joined.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"),
-        (F.max("n_known") + F.coalesce(F.sum("seen"), F.lit(0))).alias("n_known"),
-        (F.max("base") + F.sum("alone")).alias("base_score"), (F.max("score") + F.sum("alone")).alias("score"),
-    ).drop("row")
+    docs = docs.select("doc_id", F.coalesce("learn", F.lit(False)).alias("learn"), "text")
+    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
+    chunks, ranges = math.ceil(size / CHUNK_BYTES) or 1, math.ceil(size / RANGE_BYTES) or 1
+    bounds = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
+    dealt = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int"))
+
+    def ask(chunk: pa.Table) -> pa.Table:
+        sizes, _, keys = _sequences(chunk["text"].to_pylist())
+        learnt = np.repeat(chunk["learn"].to_numpy(), sizes)
+        found, at = np.unique(keys, return_inverse=True)
+        n = np.bincount(at.ravel(), np.tile(learnt, 3), len(found)).astype(np.int64)
+        cuts = [0, *np.searchsorted(found, bounds), len(found)]
+        parts = list(zip(cuts, cuts[1:]))  # also empty ones, as each answer has its range's totals
+        return pa.table({
+            "chunk": pa.array([chunk["chunk"][0].as_py()] * len(parts), pa.int32()),
+            "part": pa.array(range(len(parts)), pa.int32()),
+            "keys": pa.array([_packed(np.diff(found[a:b], prepend=np.uint64(0))) for a, b in parts], pa.binary()),
+            "n": pa.array([_packed(n[a:b]) for a, b in parts], pa.binary())})
+
+    def add_up(part: pa.Table) -> pa.Table:
+        keys = [np.cumsum(_unpacked(k), dtype=np.uint64) for k in part["keys"].to_pylist()]
+        found, at = np.unique(np.concatenate(keys), return_inverse=True)
+        n = np.bincount(at, np.concatenate([_unpacked(x) for x in part["n"].to_pylist()]), len(found)).astype(np.int64)
+        words = n[found % 2 == 1]
+        sums = np.split(n[at], np.cumsum([len(k) for k in keys])[:-1])
+        return pa.table({"chunk": part["chunk"], "part": part["part"], "n": pa.array(map(_packed, sums), pa.binary()),
+                         "total": pa.array([words.sum()] * len(keys), pa.int64()),
+                         "distinct": pa.array([np.count_nonzero(words)] * len(keys), pa.int64())})
+
+    def walk(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        sizes, place, keys = _sequences(chunk["text"].to_pylist())
+        _, at = np.unique(keys, return_inverse=True)
+        n = np.concatenate([_unpacked(x) for x in answers.sort_by("part")["n"].to_pylist()])[at.reshape(keys.shape)]
+        total, distinct = (sum(answers[c].to_pylist()) for c in ("total", "distinct"))
+        alone, chained = log_probabilities(n, place, total, distinct)
+        starts = np.cumsum(sizes) - sizes
+        return pa.table({
+            "doc_id": chunk["doc_id"], "learn": chunk["learn"], "n_tokens": pa.array(sizes, pa.int64()),
+            "n_known": pa.array(np.add.reduceat((n[0] > 0).astype(np.int64), starts)),
+            "train_tokens": pa.array(np.full(len(sizes), total, np.int64)),
+            "base_score": pa.array(np.add.reduceat(alone, starts)), "score": pa.array(np.add.reduceat(chained, starts))})
+
+    by_chunk = dealt.groupBy("chunk")
+    answers = by_chunk.applyInArrow(ask, "chunk int, part int, keys binary, n binary") \
+        .groupBy("part").applyInArrow(add_up, "chunk int, part int, n binary, total long, distinct long")
+    return by_chunk.cogroup(answers.groupBy("chunk")).applyInArrow(
+        walk, "doc_id long, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
