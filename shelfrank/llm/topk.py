@@ -72,6 +72,8 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int = 10) -> DataFrame:
     length are compared.  Ties go to the smaller id; equal rows count once; a query
     with fewer than ``k`` partners gets them all, and without any has no rows.
     """
+    # Copies would take up places among a block's best.
+    queries, rows = (side.select("vec_id", "v").distinct() for side in (queries, rows))
     q_blocks = max(1, math.ceil(queries.count() / QUERY_BLOCK))
     r_blocks = max(1, math.ceil(rows.count() / ROW_BLOCK))
 
@@ -92,7 +94,7 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int = 10) -> DataFrame:
     keys = ["length", "q_block", "r_block"]
     pairs = dealt(queries, q_blocks, r_blocks, ("q_block", "r_block")).groupBy(*keys).cogroup(
         dealt(rows, r_blocks, q_blocks, ("r_block", "q_block")).groupBy(*keys))
-    found = pairs.applyInArrow(score, "query_id long, vec_id long, score long").distinct()
+    found = pairs.applyInArrow(score, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
         .select("query_id", "rank", "vec_id", "score")

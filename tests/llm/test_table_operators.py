@@ -92,6 +92,14 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
     assert topk.top_k(rows.limit(0), rows).isEmpty()
 
 
+def test_top_k_counts_repeated_rows_once(spark):
+    vectors = [(i, [float(i), 1.0]) for i in range(30)]
+    rows = topk.scaled(spark.createDataFrame(vectors * 12, "vec_id long, embedding array<float>"))
+    found = topk.top_k(rows.where("vec_id in (3, 29)"), rows, 5).orderBy("query_id", "rank").collect()
+    assert [(r["query_id"], r["rank"], r["vec_id"]) for r in found] == \
+        [(3, n + 1, 29 - n) for n in range(5)] + [(29, n + 1, 28 - n) for n in range(5)]
+
+
 def test_rollups_count_every_batch_once(spark):
     kind = "source string, lang string, tokenizer string, change string, tokens long, previous_tokens long"
     folder = f"{spark.sparkContext.getCheckpointDir()}/totals-{uuid.uuid4().hex}"
