@@ -1,7 +1,7 @@
 """Secret scans: fixed patterns, and character Markov models for all else.
 
 Two first-order Markov models over the characters of tokens are compared: one of
-random strings, one of ordinary identifiers and words.  A long token whose
+random strings, one of ordinary identifiers and words.  A token whose
 log-likelihood ratio favours the random model is reported as a secret.  The
 labelled samples come from the corpus: values that the fixed patterns find are
 random strings, all other text is ordinary.  Both models are tables of character
@@ -27,16 +27,14 @@ HEX = re.compile(r"[0-9a-f]+")
 #: Kinds of spans, in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "random")
 
-#: Length and log-likelihood ratio (in nats) from which a token is taken for random.
-MIN_TOKEN = 20
+#: Log-likelihood ratio (in nats) from which a token is taken for random.
 MIN_RATIO = 15.0
-_TOKEN_CHARS = "A-Za-z0-9+/_=-"
-TOKEN = re.compile(f"(?<![{_TOKEN_CHARS}])[{_TOKEN_CHARS}]{{{MIN_TOKEN},}}")
 
 _ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-."
 _STATES = len(_ALPHABET) + 1  # state 0: any other character
 _STATE = np.zeros(256, np.int64)
 _STATE[[ord(c) for c in _ALPHABET]] = np.arange(1, _STATES)
+_IN_TOKEN = (_STATE > 0) & (_STATE != _STATE[ord(".")])  # a token holds no full stop
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -103,6 +101,17 @@ def log_ratios(models: DataFrame) -> np.ndarray:
     return ratio.ravel()
 
 
+def random_tokens(text: str, ratio: np.ndarray, min_ratio: float = MIN_RATIO) -> list[tuple[int, int]]:
+    """``(start, end)`` of the tokens, of any length, whose log-likelihood ratio is at least ``min_ratio``."""
+    pairs = _pairs(text)
+    sums = np.concatenate([[0.0], np.cumsum(ratio[pairs])])
+    inside = np.zeros(len(text) + 2, bool)
+    inside[1:-1] = _IN_TOKEN[np.frombuffer(text.encode("latin-1", "replace"), np.uint8)]
+    starts, ends = np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2).T
+    random = sums[ends - 1] - sums[starts] >= min_ratio
+    return list(zip(starts[random].tolist(), ends[random].tolist()))
+
+
 def scan(docs: DataFrame, ratio: np.ndarray, min_ratio: float = MIN_RATIO) -> DataFrame:
     """``docs`` with ``secrets``: all spans found in each whole text.
 
@@ -116,10 +125,7 @@ def scan(docs: DataFrame, ratio: np.ndarray, min_ratio: float = MIN_RATIO) -> Da
             return []
         found = [s[:3] for s in pattern_spans(text)]
         fixed = [(a, b) for a, _, b in found]
-        for m in TOKEN.finditer(text):
-            a, b = m.span()
-            if ratio[_pairs(m.group())].sum() >= min_ratio and not any(x < b and a < y for x, y in fixed):
-                found.append((a, 3, b))
+        found += [(a, 3, b) for a, b in random_tokens(text, ratio, min_ratio) if not any(x < b and a < y for x, y in fixed)]
         return [{"kind": KINDS[k], "start": a, "end": b} for a, k, b in sorted(found)]
 
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
