@@ -10,15 +10,14 @@ word that has followed it, and a failure arc to the state of its shorter suffix.
 so all words together keep probability 1 in every state.  Both weights follow from
 counts alone, and a sequence counts from its first occurrence on, at any corpus size.
 
-The counts are never in one place.  Texts are dealt into chunks, each chunk sends the
-hashes of its distinct sequences to the ranges of hashes that add them up, and gets the
-sums back in the same order.  A sequence is sent once per chunk however often it occurs,
-and chunks and ranges keep their size while their number grows with the texts.
+The counts are added up across chunks of texts (``tally``).  Each chunk builds the part
+of the automaton that its texts can reach and reads them from left to right: a word
+follows its arc if the state has one, else the failure arc, until a state has.
 """
 
 from __future__ import annotations
 
-import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +25,16 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.llm import tally
+
 #: Weight of the shorter context's probability, in occurrences.
 PRIOR = 4.0
 #: Bytes of text in a chunk, and of the texts whose sequences one range of hashes adds up.
 CHUNK_BYTES = 16 << 20
 RANGE_BYTES = 8 << 20
+#: Tokens read at a time from a long text.  A stretch starts two tokens early, which
+#: leads to the very state that reading from the start would, as states hold two words.
+STRETCH = 512
 _END = b"\n"  # no word holds white space, so this cannot be one
 
 
@@ -39,50 +43,100 @@ def tokens(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split() + [_END]
 
 
-def _joined(first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """Hashes of sequences, from those of all words but the last and of the last."""
-    x = first * np.uint64(0x9E3779B97F4A7C15) + last
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return (x ^ (x >> np.uint64(32))) & ~np.uint64(1)
-
-
-def _sequences(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens per text; each token's place in its text; and the hashes of the one, two
-    and three words that end at each token, in three rows (0: the text starts later).
-
-    Only the hashes of single words are odd."""
-    hashed = [np.fromiter(map(xxhash.xxh64_intdigest, tokens(t)), np.uint64) for t in texts]
-    sizes = np.array([len(h) for h in hashed])
-    place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    keys = np.zeros((3, len(place)), np.uint64)
-    keys[0] = np.concatenate(hashed)
-    keys[0] |= np.uint64(1)
-    for n in (1, 2):
-        keys[n, 1:] = np.where(place[1:] >= n, _joined(keys[n - 1, :-1], keys[0, 1:]), 0)
-    return sizes, place, keys
-
-
-def _packed(values: np.ndarray) -> bytes:
-    """64-bit numbers, compressed with all first bytes first, then all second ones; led by their size."""
-    data = values.view(np.uint8).reshape(-1, 8).T.tobytes()
-    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
-
-
-def _unpacked(data: bytes) -> np.ndarray:
-    whole = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
-    return np.frombuffer(whole, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
-
-
-def log_probabilities(counts: np.ndarray, place: np.ndarray, total: int, distinct: int) -> tuple[np.ndarray, np.ndarray]:
-    """log10 probability of each token on its own, and after the two words before it.
-
-    ``counts`` has the occurrences of the one, two and three words that end at each token."""
-    p = (counts[0] + 1) / (total + distinct + 1)
-    alone = np.log10(p)
-    for n in (1, 2):
-        context = np.concatenate([[0], counts[n - 1, :-1]])
-        p = np.where(place >= n, (counts[n] + PRIOR * p) / (context + PRIOR), p)
-    return alone, np.log10(p)
+def _word_keys(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens per text, and the keys of all tokens."""
+    hashed = [np.fromiter(map(xxhash.xxh64_intdigest, tokens(t.as_py())), np.uint64) for t in texts]
+    return np.array([len(h) for h in hashed]), np.concatenate(hashed) & tally.KEY
+
+
+def _sequence_keys(sizes: np.ndarray, words: np.ndarray):
+    """``(n, place, keys)`` for n = 1, 2, 3: the keys of the n words that end at each place."""
+    at = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    keys = words
+    yield 1, np.arange(len(words)), keys
+    for n in (2, 3):
+        keys = np.concatenate([np.zeros(n - 1, np.uint64), tally.joined(keys[n - 2:-1], words[n - 1:])])
+        place = np.flatnonzero(at >= n - 1)
+        yield n, place, keys[place]
+
+
+@dataclass
+class Automaton:
+    """State 0 knows no word; then come the states of one word, then those of two.
+
+    An arc's key is its state times the number of words, plus its word.  Only state 0 has
+    an arc for every word."""
+
+    n_words: int
+    arcs: np.ndarray
+    next_state: np.ndarray
+    log_p: np.ndarray
+    failure: np.ndarray
+    log_failure: np.ndarray
+
+    def follow(self, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The states after one more word each, and the log10 probabilities of these words."""
+        states, gained, todo = states.copy(), np.zeros(len(states)), np.arange(len(states))
+        while len(todo):
+            key = states[todo] * self.n_words + words[todo]
+            arc = np.minimum(np.searchsorted(self.arcs, key), len(self.arcs) - 1)
+            found = self.arcs[arc] == key
+            hit, arc, todo = todo[found], arc[found], todo[~found]
+            gained[hit] += self.log_p[arc]
+            states[hit] = self.next_state[arc]
+            gained[todo] += self.log_failure[states[todo]]
+            states[todo] = self.failure[states[todo]]
+        return states, gained
+
+
+def build(sizes: np.ndarray, keys: np.ndarray, counts: list[np.ndarray], total: int,
+          distinct: int) -> tuple[np.ndarray, np.ndarray, Automaton]:
+    """Word numbers of all tokens, the number of times each word was learnt, and the automaton.
+
+    ``counts`` has the occurrences of the distinct sequences of one, two and three words,
+    in the order of their keys."""
+    ones, twos, threes = counts
+    (_, _, one), (_, at2, two), (_, at3, three) = _sequence_keys(sizes, keys)
+    word = np.unique(one, return_inverse=True)[1]
+    n_words = len(ones)
+    p = (ones + 1) / (total + distinct + 1)
+    # Every distinct pair and triple by one place where it ends.
+    pair = np.zeros(len(keys), np.int64)
+    pair[at2] = np.unique(two, return_inverse=True)[1]
+    end2, end3 = np.zeros(len(twos), np.int64), np.zeros(len(threes), np.int64)
+    end2[pair[at2]] = at2
+    end3[np.unique(three, return_inverse=True)[1]] = at3
+    p2 = (twos + PRIOR * p[word[end2]]) / (ones[word[end2 - 1]] + PRIOR)
+    p3 = (threes + PRIOR * p2[pair[end3]]) / (twos[pair[end3 - 1]] + PRIOR)
+    pair_state = 1 + n_words + np.arange(len(twos))
+    seen2, seen3 = np.flatnonzero(twos), np.flatnonzero(threes)
+    arcs = np.concatenate([np.arange(n_words), (1 + word[end2 - 1][seen2]) * n_words + word[end2][seen2],
+                           pair_state[pair[end3 - 1][seen3]] * n_words + word[end3][seen3]])
+    leads_to = np.concatenate([np.where(ones > 0, 1 + np.arange(n_words), 0), pair_state[seen2],
+                               pair_state[pair[end3][seen3]]])
+    order = np.argsort(arcs)
+    context = np.concatenate([[0], ones, twos])
+    return word, ones, Automaton(
+        n_words, arcs[order], leads_to[order], np.log10(np.concatenate([p, p2[seen2], p3[seen3]]))[order],
+        np.concatenate([np.zeros(1 + n_words, np.int64), 1 + word[end2]]), np.log10(PRIOR / (context + PRIOR)))
+
+
+def walk(sizes: np.ndarray, words: np.ndarray, automaton: Automaton) -> np.ndarray:
+    """log10 probability of each text, read from left to right; texts are read side by side."""
+    parts = -(-sizes // STRETCH)
+    text = np.repeat(np.arange(len(sizes)), parts)
+    nth = np.arange(len(text)) - np.repeat(np.cumsum(parts) - parts, parts)
+    begin = (np.cumsum(sizes) - sizes)[text] + nth * STRETCH
+    end = np.minimum(begin + STRETCH, np.cumsum(sizes)[text])
+    lead = np.where(nth > 0, 2, 0)
+    order = np.argsort(begin - lead - end, kind="stable")  # longest first
+    text, begin, end, lead = text[order], begin[order] - lead[order], end[order], lead[order]
+    states, score = np.zeros(len(text), np.int64), np.zeros(len(text))
+    for step in range(int((end - begin).max(initial=0))):
+        open_to = np.searchsorted(begin - end, -step)
+        states[:open_to], gained = automaton.follow(states[:open_to], words[begin[:open_to] + step])
+        score[:open_to] += np.where(step >= lead[:open_to], gained, 0)
+    return np.bincount(text, score, len(sizes))
 
 
 def score(docs: DataFrame) -> DataFrame:
@@ -92,52 +146,32 @@ def score(docs: DataFrame) -> DataFrame:
     log10 probability of the whole text under it, ``base_score`` the same with every word
     on its own; ``n_known`` counts tokens that the model has seen and ``train_tokens`` all
     it was learnt from.  NULL and empty texts hold only the end token.  Repeated rows are
-    scored one by one.
+    scored one by one.  A text longer than a chunk is a chunk of its own; an empty table
+    gives no rows; other columns are ignored.
     """
-    docs = docs.select("doc_id", F.coalesce("learn", F.lit(False)).alias("learn"), "text")
-    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
-    chunks, ranges = math.ceil(size / CHUNK_BYTES) or 1, math.ceil(size / RANGE_BYTES) or 1
-    bounds = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
-    dealt = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int"))
-
-    def ask(chunk: pa.Table) -> pa.Table:
-        sizes, _, keys = _sequences(chunk["text"].to_pylist())
+    dealt, ranges = tally.deal(docs.select("doc_id", F.coalesce("learn", F.lit(False)).alias("learn"), "text"),
+                               CHUNK_BYTES, RANGE_BYTES)
+
+    def keys_of(chunk: pa.Table) -> tally.Keys:
+        sizes, words = _word_keys(chunk["text"])
         learnt = np.repeat(chunk["learn"].to_numpy(), sizes)
-        found, at = np.unique(keys, return_inverse=True)
-        n = np.bincount(at.ravel(), np.tile(learnt, 3), len(found)).astype(np.int64)
-        cuts = [0, *np.searchsorted(found, bounds), len(found)]
-        parts = list(zip(cuts, cuts[1:]))  # also empty ones, as each answer has its range's totals
-        return pa.table({
-            "chunk": pa.array([chunk["chunk"][0].as_py()] * len(parts), pa.int32()),
-            "part": pa.array(range(len(parts)), pa.int32()),
-            "keys": pa.array([_packed(np.diff(found[a:b], prepend=np.uint64(0))) for a, b in parts], pa.binary()),
-            "n": pa.array([_packed(n[a:b]) for a, b in parts], pa.binary())})
-
-    def add_up(part: pa.Table) -> pa.Table:
-        keys = [np.cumsum(_unpacked(k), dtype=np.uint64) for k in part["keys"].to_pylist()]
-        found, at = np.unique(np.concatenate(keys), return_inverse=True)
-        n = np.bincount(at, np.concatenate([_unpacked(x) for x in part["n"].to_pylist()]), len(found)).astype(np.int64)
-        words = n[found % 2 == 1]
-        sums = np.split(n[at], np.cumsum([len(k) for k in keys])[:-1])
-        return pa.table({"chunk": part["chunk"], "part": part["part"], "n": pa.array(map(_packed, sums), pa.binary()),
-                         "total": pa.array([words.sum()] * len(keys), pa.int64()),
-                         "distinct": pa.array([np.count_nonzero(words)] * len(keys), pa.int64())})
-
-    def walk(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        sizes, place, keys = _sequences(chunk["text"].to_pylist())
-        _, at = np.unique(keys, return_inverse=True)
-        n = np.concatenate([_unpacked(x) for x in answers.sort_by("part")["n"].to_pylist()])[at.reshape(keys.shape)]
-        total, distinct = (sum(answers[c].to_pylist()) for c in ("total", "distinct"))
-        alone, chained = log_probabilities(n, place, total, distinct)
-        starts = np.cumsum(sizes) - sizes
+        for n, place, keys in _sequence_keys(sizes, words):
+            yield n, keys, learnt[place]
+
+    def read(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        sizes, keys = _word_keys(chunk["text"])
+        total, distinct = answers["learnt"][0].as_py().values()
+        words, known, automaton = build(sizes, keys, [tally.received(answers, n) for n in (1, 2, 3)], total, distinct)
+        starts, known = np.cumsum(sizes) - sizes, known[words]
+        alone = np.add.reduceat(np.log10((known + 1) / (total + distinct + 1)), starts)
         return pa.table({
             "doc_id": chunk["doc_id"], "learn": chunk["learn"], "n_tokens": pa.array(sizes, pa.int64()),
-            "n_known": pa.array(np.add.reduceat((n[0] > 0).astype(np.int64), starts)),
+            "n_known": pa.array(np.add.reduceat((known > 0).astype(np.int64), starts)),
             "train_tokens": pa.array(np.full(len(sizes), total, np.int64)),
-            "base_score": pa.array(np.add.reduceat(alone, starts)), "score": pa.array(np.add.reduceat(chained, starts))})
+            "base_score": pa.array(alone), "score": pa.array(walk(sizes, words, automaton))})
 
-    by_chunk = dealt.groupBy("chunk")
-    answers = by_chunk.applyInArrow(ask, "chunk int, part int, keys binary, n binary") \
-        .groupBy("part").applyInArrow(add_up, "chunk int, part int, n binary, total long, distinct long")
-    return by_chunk.cogroup(answers.groupBy("chunk")).applyInArrow(
-        walk, "doc_id long, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    asked = tally.ask(dealt, ranges, keys_of)
+    learnt = tally.totals(asked, 1)
+    answers = tally.answer(asked).withColumn("learnt", learnt.select(F.struct("total", "distinct")).scalar())
+    return dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        read, "doc_id long, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
