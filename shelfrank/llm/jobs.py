@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm import bpe, lm, mixing, quality, secrets, sharding, simhash, topk
+from shelfrank.llm import bpe, lm, mixing, neighbours, phrases, quality, secrets, sharding, simhash, topk
 from shelfrank.sources.tables import read_table
 
 
@@ -80,3 +80,14 @@ def text_likelihoods(spark: SparkSession, base: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     return lm.score(docs.withColumn("learn", ~held_out)).select(
         "doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The 2000 strongest collocations of every language."""
+    return phrases.collocations(read_table(spark, base, "documents"))
+
+
+def close_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """20 nearest neighbours of every twentieth vector, found through stable projections."""
+    rows = read_table(spark, base, "embeddings")
+    return neighbours.nearest(rows.where(F.col("vec_id") % 20 == 0), rows)
