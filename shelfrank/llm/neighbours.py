@@ -29,10 +29,12 @@ from shelfrank.sources.checkpoints import materialize
 #: Random directions; an even number, for which the chi-square function has a closed form.
 DIRECTIONS = 8
 #: Chance with which a vector nearer than the k-th best is found.
-CONFIDENCE = 0.97
-#: Rows in one tree and in its leaves, and rows of the sample that the cells are fitted to.
-CELL_ROWS = 16_384
-LEAF_ROWS = 32
+CONFIDENCE = 0.95
+#: Rows in one tree and in its leaves, queries that meet a tree in one task, and rows of the
+#: sample that the cells are fitted to.
+CELL_ROWS = 8192
+LEAF_ROWS = 256
+QUERY_ROWS = 16_384
 SAMPLE_ROWS = 65_536
 MOST_LEVELS = 12
 _FOUND = "query_id long, vec_id long, score double"
@@ -109,8 +111,11 @@ def _search(query_ids: np.ndarray, queries: np.ndarray, bounds: np.ndarray, ids:
             kth = bounds[n]
             # The next leaves are read while the test lets through what lies in them.
             while at < len(near) and gap[at] <= _REACH * (2 - 2 * kth / sizes[n]) * (1 + 1e-9) + 1e-12:
-                take = np.concatenate([np.arange(ends[x] - len(leaves[x]), ends[x]) for x in near[at:at + step]])
-                take = take[ids[take] != query_ids[n]]
+                spans = [(ends[x] - len(leaves[x]), ends[x]) for x in near[at:at + step]]
+                take = np.concatenate([np.arange(*x) for x in spans])
+                rough = np.concatenate([rows[slice(*x)] @ queries[n] for x in spans])
+                take = take[(rough >= kth - 1e-9 * sizes[n]) & (ids[take] != query_ids[n])]
+                # Summed alike for every row, so that equal vectors have equal scores.
                 best, scores = np.concatenate([best, take]), np.concatenate([scores, (rows[take] * queries[n]).sum(axis=1)])
                 if len(best) > k:
                     keep = np.lexsort((ids[best], -scores))[:k]
@@ -182,8 +187,13 @@ def nearest(queries: DataFrame, rows: DataFrame, k: int = 20) -> DataFrame:
     placed = materialize(rows.mapInArrow(lambda b: place(b, longest), f"vec_id long, embedding {kind}, cell int"))
     # Cells that hold too many rows are cut by id; there is one row per cell.
     parts = placed.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / (2 * CELL_ROWS)).cast("int").alias("parts"))
-    keys = [F.size("embedding").alias("length"), "cell", "part"]
-    blocks = placed.join(F.broadcast(parts), "cell").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))
+    asked = materialize(queries.mapInArrow(lambda b: place(b, None), f"vec_id long, embedding {kind}, cell int"))
+    groups = math.ceil(asked.count() / QUERY_ROWS) or 1
+    keys = ["length", "cell", "part", "asking"]
+    blocks = placed.join(F.broadcast(parts), "cell").select(
+        "vec_id", "embedding", F.size("embedding").alias("length"), "cell",
+        F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int").alias("part"),
+        F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("asking"))
 
     def verify(asking: pa.Table, rows: pa.Table) -> pa.Table:
         found = []
@@ -197,9 +207,11 @@ def nearest(queries: DataFrame, rows: DataFrame, k: int = 20) -> DataFrame:
                          "score": pa.array(s, pa.float64())})
 
     def search(asking: DataFrame) -> DataFrame:
-        spread = asking.join(F.broadcast(parts), "cell").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        return spread.select("vec_id", "embedding", "bound", "cell", "part").groupBy(*keys) \
-            .cogroup(blocks.select("vec_id", "embedding", "cell", "part").groupBy(*keys)).applyInArrow(verify, _FOUND)
+        spread = asking.join(F.broadcast(parts), "cell").select(
+            "vec_id", "embedding", "bound", F.size("embedding").alias("length"), "cell",
+            F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+            F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int").alias("asking"))
+        return spread.groupBy(*keys).cogroup(blocks.groupBy(*keys)).applyInArrow(verify, _FOUND)
 
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
 
@@ -207,7 +219,6 @@ def nearest(queries: DataFrame, rows: DataFrame, k: int = 20) -> DataFrame:
         return found.select("query_id", "vec_id", "score").distinct() \
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
-    asked = materialize(queries.mapInArrow(lambda b: place(b, None), f"vec_id long, embedding {kind}, cell int"))
     near = materialize(best(search(asked.withColumn("bound", F.lit(float("-inf"))))))
     bound = near.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("bound"))
     bounded = asked.join(bound, "vec_id", "left").withColumn("bound", F.coalesce("bound", F.lit(float("-inf"))))
