@@ -30,11 +30,13 @@ from shelfrank.llm import tally
 #: Weight of the shorter context's probability, in occurrences.
 PRIOR = 4.0
 #: Bytes of text in a chunk, and of the texts whose sequences one range of hashes adds up.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 RANGE_BYTES = 8 << 20
 #: Tokens read at a time from a long text.  A stretch starts two tokens early, which
 #: leads to the very state that reading from the start would, as states hold two words.
 STRETCH = 512
+# Sequences of several words are known by 56 bits, of which fewer have to be sent.
+_SEQUENCE = ~np.uint64(255)
 _END = b"\n"  # no word holds white space, so this cannot be one
 
 
@@ -57,7 +59,12 @@ def _sequence_keys(sizes: np.ndarray, words: np.ndarray):
     for n in (2, 3):
         keys = np.concatenate([np.zeros(n - 1, np.uint64), tally.joined(keys[n - 2:-1], words[n - 1:])])
         place = np.flatnonzero(at >= n - 1)
-        yield n, place, keys[place]
+        yield n, place, keys[place] & _SEQUENCE
+
+
+def _numbers(keys: np.ndarray) -> np.ndarray:
+    """Each key's place among the sorted distinct ones."""
+    return np.unique(keys, return_inverse=True)[1].astype(np.int32)
 
 
 @dataclass
@@ -96,16 +103,18 @@ def build(sizes: np.ndarray, keys: np.ndarray, counts: list[np.ndarray], total:
     ``counts`` has the occurrences of the distinct sequences of one, two and three words,
     in the order of their keys."""
     ones, twos, threes = counts
-    (_, _, one), (_, at2, two), (_, at3, three) = _sequence_keys(sizes, keys)
-    word = np.unique(one, return_inverse=True)[1]
     n_words = len(ones)
     p = (ones + 1) / (total + distinct + 1)
-    # Every distinct pair and triple by one place where it ends.
-    pair = np.zeros(len(keys), np.int64)
-    pair[at2] = np.unique(two, return_inverse=True)[1]
-    end2, end3 = np.zeros(len(twos), np.int64), np.zeros(len(threes), np.int64)
-    end2[pair[at2]] = at2
-    end3[np.unique(three, return_inverse=True)[1]] = at3
+    # The number of the word and of the pair that end at each place, and one place per distinct pair and triple.
+    word, pair = np.zeros(len(keys), np.int32), np.zeros(len(keys), np.int32)
+    ends = [np.zeros(len(c), np.int32) for c in counts]
+    for n, place, sequences in _sequence_keys(sizes, keys):
+        number = _numbers(sequences)
+        ends[n - 1][number] = place
+        if n < 3:
+            (word, pair)[n - 1][place] = number
+    _, end2, end3 = ends
+    word, pair = word.astype(np.int64), pair.astype(np.int64)
     p2 = (twos + PRIOR * p[word[end2]]) / (ones[word[end2 - 1]] + PRIOR)
     p3 = (threes + PRIOR * p2[pair[end3]]) / (twos[pair[end3 - 1]] + PRIOR)
     pair_state = 1 + n_words + np.arange(len(twos))
