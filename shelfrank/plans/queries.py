@@ -10,6 +10,7 @@ wrote or counted.
 from __future__ import annotations
 
 import datetime
+import hashlib
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +20,12 @@ from shelfrank.config import DEFAULT_TOP_K, MAX_TOP_K, MIN_TOP_K, VECTOR_DIM
 from shelfrank.functions import scalars
 from shelfrank.functions.text import item_text
 from shelfrank.operators import behaviors as bh
+from shelfrank.operators import choices
 from shelfrank.operators import recommend as rc
 from shelfrank.operators import vectors as vx
 from shelfrank.operators.profiles import user_profiles
 from shelfrank.operators.similarity import check_k
+from shelfrank.sources.checkpoints import materialize
 from shelfrank.sources.tables import Warehouse, source_schema_check, table_row_counts
 
 
@@ -219,6 +222,21 @@ def recommendation_coverage(spark: SparkSession, base: str) -> DataFrame:
     return rc.recommendation_coverage(rc.recommend_top_k(profiles_of(w), cands), cands)
 
 
+def also_chosen_books(spark: SparkSession, base: str, k: int = DEFAULT_TOP_K) -> DataFrame:
+    """For each catalogue book, the k books that the same users cart and buy."""
+    w = Warehouse(spark, base)
+    return choices.also_chosen(weights_of(w), w["dim_books"], k)
+
+
+def recommendation_reasons(spark: SparkSession, base: str, k: int = DEFAULT_TOP_K, reasons: int = 3) -> DataFrame:
+    """For each recommended book, the books in the user's history that speak most for it."""
+    w = Warehouse(spark, base)
+    weights, vectors = materialize(weights_of(w)), materialize(vx.current_vectors(w["book_vectors"]))
+    profiles = materialize(user_profiles(weights, vectors))
+    listed = vectors.join(w["dim_books"].select("book_id"), "book_id", "left_semi")
+    return choices.recommendation_reasons(rc.recommend_top_k(profiles, listed, k), weights, vectors, profiles, reasons)
+
+
 # ------------------------------------------------------------- vector audits
 
 
@@ -352,28 +370,41 @@ def item_vector_clusters(spark: SparkSession, base: str, cells: int | None = Non
     return clusters
 
 
+def _stored_index(spark: SparkSession, base: str, candidates: DataFrame, root: str | None, cells: int | None) -> str:
+    """The location of an index that holds ``candidates``: an earlier run's, brought up to date, or a new one.
+
+    Unless ``root`` is given, the tables of one location share one index."""
+    from shelfrank.plans import stored_index
+    from shelfrank.sources.checkpoints import shared_dir
+
+    if root is None:
+        key = hashlib.sha256(f"{base.rstrip('/')} {cells}".encode()).hexdigest()[:16]
+        root = f"{shared_dir(spark)}/shelfrank/vector-index-{key}"
+    if stored_index.exists(spark, root):
+        stored_index.update(candidates, root)
+    else:
+        stored_index.build(candidates, root, cells)
+    return root
+
+
 def recommend_top_k_indexed(spark: SparkSession, base: str, k: int = DEFAULT_TOP_K, cells: int | None = None,
-                            nprobe: int | None = None) -> DataFrame:
-    """Approximate per-user top-k through the clustered vector index."""
-    from shelfrank.operators import index as ix
+                            nprobe: int | None = None, index: str | None = None) -> DataFrame:
+    """Approximate per-user top-k through the stored vector index at ``index``, built on first use."""
+    from shelfrank.plans import stored_index
 
     w = Warehouse(spark, base)
-    cands, clusters, _, centres, n_items = _index(spark, w, cells)
-    probes = ix.default_probes(centres.shape[0], n_items, k) if nprobe is None else int(nprobe)
-    return ix.indexed_top_k(profiles_of(w), ix.items_with_cells(cands, clusters), centres, k, probes,
-                            "user_id", "book_id")
+    root = _stored_index(spark, base, candidates_of(w), index, cells)
+    return stored_index.search(profiles_of(w), root, k, nprobe, "user_id")
 
 
 def approx_similar_items(spark: SparkSession, base: str, k: int = DEFAULT_TOP_K, cells: int | None = None,
-                         nprobe: int | None = None) -> DataFrame:
-    """Approximate 'more like this' lists through the clustered vector index."""
-    from shelfrank.operators import index as ix
+                         nprobe: int | None = None, index: str | None = None) -> DataFrame:
+    """Approximate 'more like this' lists through the stored vector index at ``index``, built on first use."""
+    from shelfrank.plans import stored_index
 
-    w = Warehouse(spark, base)
-    cands, clusters, _, centres, n_items = _index(spark, w, cells)
-    probes = ix.default_probes(centres.shape[0], n_items, k) if nprobe is None else int(nprobe)
-    return ix.indexed_top_k(cands, ix.items_with_cells(cands, clusters), centres, k, probes,
-                            "book_id", "book_id", exclude_same_id=True, item_as="similar_book_id") \
+    candidates = candidates_of(Warehouse(spark, base))
+    root = _stored_index(spark, base, candidates, index, cells)
+    return stored_index.search(candidates, root, k, nprobe, "book_id", exclude_same_id=True, item_as="similar_book_id") \
         .select("book_id", "rank", "similar_book_id", "score")
 
 
@@ -409,37 +440,46 @@ def indexed_search_recall(spark: SparkSession, base: str, probe_settings=(1, 2,
 DEFAULT_CUTOFF = "2025-07-01 00:00:00"
 
 
-def refresh_item_vectors(spark: SparkSession, base: str, encoder_factory=None) -> DataFrame:
-    """Encode the catalogue, store it and publish item points; stage counts."""
+def refresh_item_vectors(spark: SparkSession, base: str, encoder_factory=None, store=None,
+                         output: str | None = None) -> DataFrame:
+    """Encode the catalogue, store it and publish item points; stage counts.
+
+    Like every refresh here, it keeps its tables under ``output`` and sends its points to ``store``,
+    a folder or a factory of writers.  Both are new folders unless given."""
     from shelfrank.plans import refresh
     from shelfrank.sources.checkpoints import work_dir
 
     w = Warehouse(spark, base)
-    return refresh.refresh_items(w["dim_books"], work_dir(spark, "refresh"), base, encoder_factory)
+    output = output or work_dir(spark, "refresh")
+    return refresh.refresh_items(w["dim_books"], output, base, encoder_factory, store=store or f"{output}/sent/books")
 
 
-def refresh_user_profiles(spark: SparkSession, base: str) -> DataFrame:
+def refresh_user_profiles(spark: SparkSession, base: str, store=None, output: str | None = None) -> DataFrame:
     """Rebuild weights and profiles from the facts and stored vectors; publish user points."""
     from shelfrank.plans import refresh
     from shelfrank.sources.checkpoints import work_dir
 
     w = Warehouse(spark, base)
+    output = output or work_dir(spark, "refresh")
     return refresh.refresh_users(w["fact_cart"], w["fact_sales"], vx.current_vectors(w["book_vectors"]),
-                                 work_dir(spark, "refresh"), base)
+                                 output, base, store=store or f"{output}/sent/users")
 
 
-def full_refresh(spark: SparkSession, base: str, encoder_factory=None) -> DataFrame:
+def full_refresh(spark: SparkSession, base: str, encoder_factory=None, item_store=None, user_store=None,
+                 output: str | None = None) -> DataFrame:
     """The scheduled job: items, then weights and profiles; five stage counts."""
     from shelfrank.plans import refresh
     from shelfrank.sources.checkpoints import work_dir
 
     w = Warehouse(spark, base)
-    return refresh.full_refresh(w["dim_books"], w["fact_cart"], w["fact_sales"], work_dir(spark, "refresh"),
-                                base, encoder_factory)
+    output = output or work_dir(spark, "refresh")
+    return refresh.full_refresh(w["dim_books"], w["fact_cart"], w["fact_sales"], output, base, encoder_factory,
+                                item_store=item_store or f"{output}/sent/books",
+                                user_store=user_store or f"{output}/sent/users")
 
 
 def refresh_item_vectors_incremental(spark: SparkSession, base: str, run_at: str | None = None,
-                                     encoder_factory=None) -> DataFrame:
+                                     encoder_factory=None, store=None, output: str | None = None) -> DataFrame:
     """Encode only books without a usable stored vector and append them as a new run."""
     from shelfrank.plans import refresh
     from shelfrank.sources.checkpoints import work_dir
@@ -450,8 +490,9 @@ def refresh_item_vectors_incremental(spark: SparkSession, base: str, run_at: str
         # One day after the latest stored run.
         latest = vectors.agg(F.max("encoded_at")).first()[0] or datetime.datetime(2026, 1, 1)
         run_at = str(latest + datetime.timedelta(days=1))
-    return refresh.refresh_items_incremental(w["dim_books"], vectors, work_dir(spark, "refresh"), base, run_at,
-                                             encoder_factory)
+    output = output or work_dir(spark, "refresh")
+    return refresh.refresh_items_incremental(w["dim_books"], vectors, output, base, run_at, encoder_factory,
+                                             store=store or f"{output}/sent/books")
 
 
 def embed_items(spark: SparkSession, base: str, encoder_factory=None) -> DataFrame:
@@ -470,25 +511,22 @@ def embed_items(spark: SparkSession, base: str, encoder_factory=None) -> DataFra
     return encode.embed_with(with_text, "_text", encoder_factory).select("book_id", "embedding")
 
 
-def export_points_batched(spark: SparkSession, base: str, writer_factory=None, batch_size: int | None = None) -> DataFrame:
-    """Send item points through a writer in parallel batches; rows sent."""
+def export_points_batched(spark: SparkSession, base: str, store=None, batch_size: int | None = None) -> DataFrame:
+    """Send item points to a store in parallel batches (default: files in a new folder); rows sent."""
     from shelfrank.sources.checkpoints import work_dir
-    from shelfrank.sources.export import export_points, json_lines_writer
+    from shelfrank.sources.export import send
 
-    writer_factory = writer_factory or json_lines_writer(work_dir(spark, "item_points_export"))
-    points = item_points(spark, base)
-    n = export_points(points, writer_factory, batch_size)
+    n = send(item_points(spark, base), store or work_dir(spark, "item_points_export"), batch_size)
     return spark.createDataFrame([(n,)], "rows_sent bigint")
 
 
-def export_user_points_batched(spark: SparkSession, base: str, writer_factory=None,
+def export_user_points_batched(spark: SparkSession, base: str, store=None,
                                batch_size: int | None = None) -> DataFrame:
-    """Send user points through a writer in parallel batches; rows sent."""
+    """Send user points to a store in parallel batches (default: files in a new folder); rows sent."""
     from shelfrank.sources.checkpoints import work_dir
-    from shelfrank.sources.export import export_points, json_lines_writer
+    from shelfrank.sources.export import send
 
-    writer_factory = writer_factory or json_lines_writer(work_dir(spark, "user_points_export"))
-    n = export_points(user_points(spark, base), writer_factory, batch_size)
+    n = send(user_points(spark, base), store or work_dir(spark, "user_points_export"), batch_size)
     return spark.createDataFrame([(n,)], "rows_sent bigint")
 
 

@@ -434,3 +434,32 @@ each_user AS (
 SELECT m.method, count(user_id) AS users, avg(CASE WHEN found > 0 THEN 1.0 ELSE 0.0 END) FILTER (WHERE n > 0) AS hit_rate,
        avg(found / n) AS recall, avg(coalesce(1.0 / first, 0)) FILTER (WHERE n > 0) AS mrr
 FROM (VALUES ('profile'), ('popular')) m(method) LEFT JOIN each_user USING (method) GROUP BY m.method"""
+
+ALSO_CHOSEN_BOOKS_SQL = f"""
+WITH w AS (SELECT user_id, book_id, CAST(weight AS DOUBLE) AS weight FROM ({_WEIGHTS}) x
+           WHERE book_id IN (SELECT book_id FROM dim_books)),
+n AS (SELECT book_id, sqrt(sum(weight * weight)) AS norm FROM w GROUP BY book_id),
+s AS (SELECT a.book_id, b.book_id AS other_book_id, sum(a.weight * b.weight) AS dot, count(*) AS shared_users
+      FROM w a JOIN w b ON a.user_id = b.user_id AND a.book_id <> b.book_id GROUP BY a.book_id, b.book_id),
+r AS (SELECT s.book_id, s.other_book_id, least(1.0, dot / (na.norm * nb.norm)) AS score, shared_users
+      FROM s JOIN n na ON na.book_id = s.book_id JOIN n nb ON nb.book_id = s.other_book_id)
+SELECT book_id, CAST(rank AS INTEGER) AS rank, other_book_id, score, shared_users FROM (
+  SELECT *, row_number() OVER (PARTITION BY book_id ORDER BY round(score, 9) DESC, other_book_id) AS rank FROM r) t
+WHERE rank <= 20"""
+
+RECOMMENDATION_REASONS_SQL = f"""
+WITH h AS (SELECT w.user_id, w.book_id, w.weight, CAST(c.embedding AS DOUBLE[]) AS v
+           FROM ({_WEIGHTS}) w JOIN ({_CURRENT_VECTORS}) c USING (book_id)),
+p AS (SELECT user_id, sqrt(list_dot_product(CAST(embedding AS DOUBLE[]), CAST(embedding AS DOUBLE[]))) AS norm
+      FROM ({_PROFILES}) q),
+t AS (SELECT user_id, sum(weight) AS total FROM h GROUP BY user_id),
+r AS (SELECT x.user_id, x.rank, x.book_id, CAST(c.embedding AS DOUBLE[]) AS v
+      FROM ({RECOMMEND_TOP_K_SQL}) x JOIN ({_CURRENT_VECTORS}) c USING (book_id)),
+s AS (SELECT r.user_id, r.rank, r.book_id, h.book_id AS reason_book_id,
+             CASE WHEN p.norm = 0 OR list_dot_product(r.v, r.v) = 0 THEN 0.0
+                  ELSE h.weight * list_dot_product(h.v, r.v) / (t.total * p.norm * sqrt(list_dot_product(r.v, r.v))) END
+               AS contribution
+      FROM r JOIN h USING (user_id) JOIN p USING (user_id) JOIN t USING (user_id))
+SELECT user_id, rank, book_id, CAST(reason AS INTEGER) AS reason, reason_book_id, contribution FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, rank ORDER BY round(contribution, 9) DESC, reason_book_id) AS reason
+  FROM s) y WHERE reason <= 3"""

@@ -4,23 +4,26 @@ Each Spark task opens its own writer (one client per task), cuts its
 partition's rows into batches of at most ``batch_size`` points and hands
 every batch to the writer; the executors send in parallel and only the
 per-batch counts come back.  A retried task sends its batches again, so
-writers must upsert by id (the JSON-lines writer below overwrites the same
-file for the same task position).
+writers must upsert by id.
+
+Without a client at hand, ``export_files`` lets Spark write the same batches as
+JSON-lines files to any file system that the session can reach.
 """
 
 from __future__ import annotations
 
-import json
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from shelfrank.config import DEFAULT_BATCH_SIZE
 
 Writer = Callable[[list[dict]], None]
+#: Where points go: a folder for files, or a factory of writers.
+Store = str | Callable[[], Writer]
 
 
 def resolve_batch_size(batch_size: int | None) -> int:
@@ -60,31 +63,15 @@ def export_points(points: DataFrame, writer_factory: Callable[[], Writer], batch
     return int(row[0] or 0)
 
 
-class JsonLinesWriter:
-    """File-backed store: each batch becomes one JSON-lines file in ``folder``.
+def export_files(points: DataFrame, folder: str, batch_size: int | None = None) -> int:
+    """Add every point to ``folder`` as a line of JSON, at most ``batch_size`` to a file; return rows sent."""
+    sent = Observation(f"export_{uuid.uuid4().hex[:8]}")
+    points.observe(sent, F.count(F.lit(1)).alias("rows")).select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})) \
+        .write.mode("append").option("maxRecordsPerFile", resolve_batch_size(batch_size)).text(folder)
+    return int(sent.get["rows"])
 
-    ``folder`` is a path or a URI (``file:``, ``hdfs:``, ``s3:``, ``gs:``) and must be
-    shared by the executors.  The file name is the task's partition and the batch's
-    position in it, so a retried task rewrites the same files instead of adding copies.
-    """
 
-    def __init__(self, folder: str):
-        self.store, self.folder = fs.FileSystem.from_uri(folder)
-        self.batch = 0
-        ctx = TaskContext.get()
-        self.partition = ctx.partitionId() if ctx is not None else 0
-        self.store.create_dir(self.folder, recursive=True)
-
-    def __call__(self, points: list[dict]) -> None:
-        path = f"{self.folder}/part-{self.partition:05d}-batch-{self.batch:06d}.jsonl"
-        lines = "".join(json.dumps(p, default=str, ensure_ascii=False) + "\n" for p in points)
-        with self.store.open_output_stream(path) as out:
-            out.write(lines.encode())
-        self.batch += 1
-
-
-def json_lines_writer(folder: str) -> Callable[[], Writer]:
-    """A picklable factory of ``JsonLinesWriter`` for ``export_points``."""
-    def factory() -> Writer:
-        return JsonLinesWriter(folder)
-    return factory
+def send(points: DataFrame, store: Store, batch_size: int | None = None) -> int:
+    """Send every point to a store; return rows sent."""
+    to_store = export_files if isinstance(store, str) else export_points
+    return to_store(points, store, batch_size)

@@ -7,20 +7,32 @@ stops before its commit row leaves an unreferenced folder and no change, so
 rerunning the same step from the start reaches the same state.  One writer
 per table is assumed.
 
-Keyed tables (vector collections) are the same structure plus a one-row
-``_collection`` description holding their vector dimension and metric.
+Keyed tables are cut into buckets by a hash of their key.  An upsert or deletion
+writes new files only for the buckets that it touches; its commit row lists, for
+every bucket, the folder that holds it now.  Vector collections also have a
+one-row ``_collection`` description with their vector dimension and metric.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from shelfrank.sources.checkpoints import materialize
+
 _COMMITS = "_commits"
 _DESCRIPTION = "_collection"
+_LOG = ("version bigint, folder string, operation string, rows bigint, run string, columns string, "
+        "parts map<int, string>, buckets int")
+
+#: Buckets of a new keyed table; a bucket should hold no more than a few gigabytes.
+BUCKETS = 64
 
 
 def _join(root: str, part: str) -> str:
@@ -44,22 +56,51 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def latest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
-    """(version, data folder) of the current version, or None for a new table."""
-    commits = _read_or_none(spark, _join(root, _COMMITS))
-    if commits is None:
+def _latest(spark: SparkSession, root: str) -> Row | None:
+    """The newest commit row of a table, or None for a new one."""
+    if not path_exists(spark, _join(root, _COMMITS)):
         return None
-    row = commits.orderBy(F.col("version").desc()).select("version", "folder").first()
+    return spark.read.schema(_LOG).parquet(_join(root, _COMMITS)).orderBy(F.col("version").desc()).first()
+
+
+def latest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
+    """(version, folder written by it) of the current version, or None for a new table."""
+    row = _latest(spark, root)
     return None if row is None else (int(row["version"]), row["folder"])
 
 
+def _record(spark: SparkSession, root: str, folder: str, operation: str, rows: int | None, columns: StructType,
+            parts: dict[int, str] | None = None, buckets: int | None = None, run: str | None = None) -> None:
+    """Append a commit row, which makes a written folder part of the table."""
+    latest = latest_version(spark, root)
+    version = 1 if latest is None else latest[0] + 1
+    spark.createDataFrame([(version, folder, operation, rows, run, columns.json(), parts, buckets)], _LOG) \
+        .withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(_join(root, _COMMITS))
+
+
+def _new_folder(kind: str) -> str:
+    return f"{kind}-{uuid.uuid4().hex}"
+
+
+def _rows_of(spark: SparkSession, root: str, commit_row: Row, buckets: list[int] | None = None) -> DataFrame:
+    """The rows that a commit row stands for, or those of some buckets."""
+    columns = StructType.fromJson(json.loads(commit_row["columns"]))
+    if commit_row["parts"] is None:
+        folders = [commit_row["folder"]]
+    else:
+        folders = [f for b, f in commit_row["parts"].items() if buckets is None or b in buckets]
+    if not folders:
+        return spark.createDataFrame([], columns)
+    return spark.read.schema(columns).parquet(*[_join(root, f) for f in folders])
+
+
 def read_current(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
     """The current rows of a versioned table; None (or an empty frame of
     ``schema``) when nothing has been committed yet."""
-    latest = latest_version(spark, root)
+    latest = _latest(spark, root)
     if latest is None:
         return None if schema is None else spark.createDataFrame([], schema)
-    return spark.read.parquet(_join(root, latest[1]))
+    return _rows_of(spark, root, latest)
 
 
 def commit(df: DataFrame, root: str, operation: str = "overwrite") -> int:
@@ -67,18 +108,10 @@ def commit(df: DataFrame, root: str, operation: str = "overwrite") -> int:
 
     The row count is observed during the write, so ``df`` runs once.
     """
-    spark = df.sparkSession
-    latest = latest_version(spark, root)
-    version = 1 if latest is None else latest[0] + 1
-    folder = f"v{version:08d}-{uuid.uuid4().hex[:12]}"
-    obs = Observation(f"commit_{uuid.uuid4().hex[:8]}")
+    folder, obs = _new_folder("whole"), Observation(f"commit_{uuid.uuid4().hex[:8]}")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(_join(root, folder))
     rows = int(obs.get["rows"])
-    log_row = spark.createDataFrame(
-        [(version, folder, operation, rows, None)],
-        "version bigint, folder string, operation string, rows bigint, run string",
-    ).withColumn("committed_at", F.current_timestamp())
-    log_row.coalesce(1).write.mode("append").parquet(_join(root, _COMMITS))
+    _record(df.sparkSession, root, folder, operation, rows, df.schema)
     return rows
 
 
@@ -136,42 +169,66 @@ def checked_points(points: DataFrame, dim: int, vector: str = "vector") -> DataF
     )
 
 
-def upsert(points: DataFrame, root: str, key: str = "id", dim: int | None = None,
-           vector: str = "vector") -> int:
+def _bucket(keys: list[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
+def _change(root: str, incoming: DataFrame, keys: list[str], buckets: int | None, operation: str,
+            merge: Callable[[DataFrame | None], DataFrame]) -> None:
+    """Replace the buckets that ``incoming`` touches by what ``merge`` makes of their stored rows."""
+    spark, latest = incoming.sparkSession, _latest(incoming.sparkSession, root)
+    whole = latest is not None and latest["parts"] is None  # not in buckets yet: all of it moves
+    n = buckets or (latest["buckets"] if latest is not None and latest["buckets"] else BUCKETS)
+    if latest is not None and latest["buckets"] and latest["buckets"] != n:
+        raise ValueError(f"the table at {root} has {latest['buckets']} buckets, not {n}")
+    touched = [r[0] for r in incoming.select(_bucket(keys, n)).distinct().collect()]  # at most n numbers
+    if not touched and latest is not None:
+        return
+    merged = merge(None if latest is None else _rows_of(spark, root, latest, None if whole else touched))
+    folder = _new_folder(operation)
+    # Small buckets are joined into one task and large ones split over several.
+    merged.withColumn("_bucket", _bucket(keys, n)).hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(_join(root, folder))
+    parts = {} if latest is None or whole else {b: f for b, f in latest["parts"].items() if b not in touched}
+    # A bucket that has lost its last row has no folder.
+    parts |= {b: f"{folder}/_bucket={b}" for b in (range(n) if whole else touched)
+              if path_exists(spark, _join(root, f"{folder}/_bucket={b}"))}
+    _record(spark, root, folder, operation, None, merged.schema, parts, n)
+
+
+def upsert(points: DataFrame, root: str, key: str | list[str] = "id", dim: int | None = None, vector: str = "vector",
+           buckets: int | None = None) -> int:
     """Insert new keys, replace existing ones, keep all others; return rows sent.
 
-    Rows of one update that share a key are all counted as sent; one of them
-    is kept, chosen by its content, so the order of rows never matters.  The merged state is committed as a new version.
+    Only the buckets of the given keys are written anew.  Rows of one update that share a
+    key are all counted as sent; one of them is kept, chosen by its content, so the order
+    of rows never matters.  ``buckets`` is fixed by a table's first upsert.
     """
-    spark = points.sparkSession
-    if dim is not None:
-        points = checked_points(points, dim, vector)
-    sent_obs = Observation(f"sent_{uuid.uuid4().hex[:8]}")
-    incoming = points.observe(sent_obs, F.count(F.lit(1)).alias("rows"))
-    current = read_current(spark, root)
-    columns = incoming.columns
-    tagged = incoming.withColumn("_priority", F.lit(1))
-    if current is not None:
-        tagged = current.select(*columns).withColumn("_priority", F.lit(0)).unionByName(tagged)
-    # One shuffle on the key: per key, the incoming row wins over the stored one.
-    merged = tagged.groupBy(key).agg(
-        F.max_by(F.struct(*columns), F.struct("_priority", F.xxhash64(*columns))).alias("_row")
-    ).select("_row.*")
-    commit(merged, root, operation="upsert")
-    return int(sent_obs.get["rows"])
-
-
-def delete_keys(keys: DataFrame, root: str, key: str = "id") -> int:
+    keys = [key] if isinstance(key, str) else list(key)
+    incoming = materialize(points if dim is None else checked_points(points, dim, vector))
+
+    def merge(stored: DataFrame | None) -> DataFrame:
+        columns = incoming.columns
+        tagged = incoming.withColumn("_priority", F.lit(1))
+        if stored is not None:
+            tagged = stored.select(*columns).withColumn("_priority", F.lit(0)).unionByName(tagged)
+        # One shuffle on the key: per key, the incoming row wins over the stored one.
+        return tagged.groupBy(*keys).agg(
+            F.max_by(F.struct(*columns), F.struct("_priority", F.xxhash64(*columns))).alias("_row")).select("_row.*")
+
+    _change(root, incoming, keys, buckets, "upsert", merge)
+    return incoming.count()
+
+
+def delete_keys(keys: DataFrame, root: str, key: str | list[str] = "id") -> int:
     """Remove the given keys from a keyed table; return how many stored rows were removed."""
-    spark = keys.sparkSession
-    current = read_current(spark, root)
-    if current is None:
+    names = [key] if isinstance(key, str) else list(key)
+    stored = read_current(keys.sparkSession, root)
+    if stored is None:
         return 0
-    before = Observation(f"before_{uuid.uuid4().hex[:8]}")
-    kept = current.observe(before, F.count(F.lit(1)).alias("rows")).join(
-        keys.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_anti").select(*current.columns)
-    after = commit(kept, root, operation="delete")
-    return int(before.get["rows"]) - after
+    gone = materialize(stored.select(*names).join(keys.select(*names).distinct(), names, "left_semi"))
+    _change(root, gone, names, None, "delete",
+            lambda rows: rows.join(gone.distinct(), names, "left_anti").select(*rows.columns))
+    return gone.count()
 
 
 # ----------------------------------------------------------------- append runs
@@ -197,17 +254,10 @@ def append_run(df: DataFrame, root: str, run: str) -> tuple[int, bool]:
     done = committed_runs(spark, root)
     if run in done:
         return done[run][1], False
-    latest = latest_version(spark, root)
-    version = 1 if latest is None else latest[0] + 1
-    folder = f"run{version:08d}-{uuid.uuid4().hex[:12]}"
-    obs = Observation(f"append_{uuid.uuid4().hex[:8]}")
+    folder, obs = _new_folder("run"), Observation(f"append_{uuid.uuid4().hex[:8]}")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(_join(root, folder))
     rows = int(obs.get["rows"])
-    spark.createDataFrame(
-        [(version, folder, "append", rows, run)],
-        "version bigint, folder string, operation string, rows bigint, run string",
-    ).withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append") \
-        .parquet(_join(root, _COMMITS))
+    _record(spark, root, folder, "append", rows, df.schema, run=run)
     return rows, True
 
 
@@ -260,15 +310,8 @@ def compact_runs(spark: SparkSession, root: str, schema: str, key: list[str] | N
     data = read_runs(spark, root, schema)
     if key:
         data = latest_per_key(data, key, order)
-    latest = latest_version(spark, root)
-    version = 1 if latest is None else latest[0] + 1
-    folder = f"compact{version:08d}-{uuid.uuid4().hex[:12]}"
-    obs = Observation(f"compact_{uuid.uuid4().hex[:8]}")
+    folder, obs = _new_folder("compact"), Observation(f"compact_{uuid.uuid4().hex[:8]}")
     data.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(_join(root, folder))
     rows = int(obs.get["rows"])
-    spark.createDataFrame(
-        [(version, folder, "compact", rows, None)],
-        "version bigint, folder string, operation string, rows bigint, run string",
-    ).withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append") \
-        .parquet(_join(root, _COMMITS))
+    _record(spark, root, folder, "compact", rows, data.schema)
     return rows

@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import math
 import os
+import uuid
 
 import numpy as np
 import pytest
@@ -18,7 +19,7 @@ from shelfrank.operators import recommend as rc
 from shelfrank.operators.profiles import user_profiles
 from shelfrank.operators.similarity import check_k, score_block
 from shelfrank.sources import versioned as vt
-from shelfrank.sources.export import export_points, json_lines_writer
+from shelfrank.sources.export import export_points, send
 
 CART = "cart_id bigint, buyer_id bigint, book_id bigint, quantity int, added_at timestamp"
 SALES = ("order_item_id bigint, buyer_id bigint, book_id bigint, order_date bigint, quantity int, "
@@ -214,24 +215,55 @@ def test_upsert_keeps_untouched_and_is_idempotent(spark, tmp_path):
         vt.upsert(bad, root, dim=2)
 
 
+def line_writer(folder):
+    """Writers that put each batch into a file of its own."""
+    def start():
+        def write(points):
+            os.makedirs(folder, exist_ok=True)
+            with open(os.path.join(folder, uuid.uuid4().hex), "w") as out:
+                out.writelines(json.dumps(p, default=str) + "\n" for p in points)
+        return write
+    return start
+
+
 def test_export_batches(spark, tmp_path):
     points = spark.createDataFrame([(i, [float(i)]) for i in range(2500)], "id bigint, vector array<float>") \
         .coalesce(1)
     folder = str(tmp_path / "out")
-    assert export_points(points, json_lines_writer(folder), batch_size=None) == 2500
+    assert export_points(points, line_writer(folder), batch_size=None) == 2500
     sizes = sorted(sum(1 for _ in open(os.path.join(folder, f))) for f in os.listdir(folder))
     assert sizes == [500, 1000, 1000]
     ids = {json.loads(line)["id"] for f in os.listdir(folder) for line in open(os.path.join(folder, f))}
     assert ids == set(range(2500))
     empty_folder = str(tmp_path / "none")
-    assert export_points(points.limit(0), json_lines_writer(empty_folder), 0) == 0
+    assert export_points(points.limit(0), line_writer(empty_folder), 0) == 0
     assert not os.path.exists(empty_folder) or os.listdir(empty_folder) == []
 
 
 def test_export_writes_to_the_folder_a_uri_names(spark, tmp_path):
     points = spark.createDataFrame([(i,) for i in range(7)], "id bigint").coalesce(1)
-    assert export_points(points, json_lines_writer(f"file:{tmp_path}/out"), 3) == 7
-    assert len(list((tmp_path / "out").iterdir())) == 3
+    for _ in range(2):
+        assert send(points, f"file:{tmp_path}/out", 3) == 7
+    files = sorted(len(f.read_text().splitlines()) for f in (tmp_path / "out").glob("part-*"))
+    assert files == [1, 1, 3, 3, 3, 3]
+
+
+def test_an_upsert_writes_only_the_buckets_it_touches(spark, tmp_path):
+    root = str(tmp_path / "keyed")
+    rows = spark.range(5000).select("id", (F.col("id") * 2).alias("twice"))
+    assert vt.upsert(rows, root, buckets=50) == 5000
+    before = {f: f.stat().st_mtime_ns for f in (tmp_path / "keyed").rglob("*.parquet")}
+    files = set(vt.read_current(spark, root).inputFiles())
+    assert vt.upsert(spark.createDataFrame([(1, -1), (1, -1), (6000, 0)], "id bigint, twice bigint"), root) == 3
+    after = set(vt.read_current(spark, root).inputFiles())
+    assert len(files - after) <= 2 and len(after - files) <= 2
+    assert before == {f: f.stat().st_mtime_ns for f in before}
+    assert vt.read_current(spark, root).where("id = 1").collect() == [(1, -1)]
+    assert vt.read_current(spark, root).count() == 5001
+    assert vt.delete_keys(spark.range(7000), root) == 5001
+    assert vt.read_current(spark, root).isEmpty() and vt.upsert(rows.limit(3), root) == 3
+    with pytest.raises(ValueError):
+        vt.upsert(rows, root, buckets=7)
 
 
 def test_append_run_is_idempotent(spark, tmp_path):
@@ -367,7 +399,7 @@ def test_refresh_can_send_points_to_an_external_store(spark, small, tmp_path):
     w = Warehouse(spark, small)
     folder = str(tmp_path / "store")
     stages = {r.stage: r.rows for r in refresh.refresh_items(
-        w["dim_books"], str(tmp_path / "out"), small, writer_factory=json_lines_writer(folder),
+        w["dim_books"], str(tmp_path / "out"), small, store=line_writer(folder),
         batch_size=5).collect()}
     sizes = [sum(1 for _ in open(os.path.join(folder, f))) for f in os.listdir(folder)]
     ids = {json.loads(line)["id"] for f in os.listdir(folder) for line in open(os.path.join(folder, f))}
@@ -383,7 +415,7 @@ def test_the_full_refresh_publishes_items_and_users(spark, small, tmp_path):
     items, users = tmp_path / "items", tmp_path / "users"
     stages = {r.stage: r.rows for r in refresh.full_refresh(
         w["dim_books"], w["fact_cart"], w["fact_sales"], str(tmp_path / "out"), small,
-        item_writer=json_lines_writer(str(items)), user_writer=json_lines_writer(str(users))).collect()}
+        item_store=line_writer(str(items)), user_store=line_writer(str(users))).collect()}
     sent = [sum(len(f.read_text().splitlines()) for f in store.iterdir()) for store in (items, users)]
     assert sent == [w["dim_books"].select("book_id").distinct().count(), stages["user_embeddings"]]
 
