@@ -24,8 +24,8 @@ BUCKETS = 10_000
 TRUSTED_DOCUMENTS = 50_000
 #: Mean log ratio below which a document is rejected.
 THRESHOLD = -0.03
-#: Allowance for sampling noise, in units of buckets per trusted n-gram.
-NOISE = 3.0
+#: Weight of the raw distribution in the trusted one, in n-grams per bucket.
+PRIOR = 30.0
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 #: Words in a passage that counts as repeated when it occurs again in its text.
@@ -55,11 +55,11 @@ def fit_ratio(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> Da
 
     ``docs`` has ``doc_id`` and ``text`` and is counted whole; ``trusted`` has
     the ``doc_id`` of trusted documents and is broadcast (``trusted_ids`` bounds
-    it).  Returns ``bucket int, log_ratio double``, one row per bucket.  Both
-    multinomials are smoothed by one count per bucket, so without documents, or
-    without trusted ones, every ratio is still defined.  Each ratio also gets an
-    allowance for sampling noise, which vanishes as the trusted text grows: a few
-    trusted documents must not make every unlike document look bad.
+    it).  Returns ``bucket int, log_ratio double``, one row per bucket.  The
+    raw multinomial is smoothed by one count per bucket and the trusted one by
+    ``PRIOR`` n-grams per bucket that are spread like the raw ones.  A few trusted
+    documents thus say little about words they happen not to hold, and without any
+    every ratio is 0.
     """
     marked = docs.select("doc_id", "text").join(
         F.broadcast(trusted.select("doc_id", F.lit(1).alias("trusted"))), "doc_id", "left")
@@ -70,11 +70,9 @@ def fit_ratio(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> Da
     filled = every.join(counts, "bucket", "left").fillna(0, ["raw", "good"])
     whole = Window.partitionBy()  # one row per bucket, so never more than ``buckets`` rows
 
-    def log_p(count: str) -> Column:
-        return F.log((F.col(count) + 1) / (F.sum(count).over(whole) + buckets))
-
-    allowance = NOISE * buckets / (F.sum("good").over(whole) + buckets)
-    return filled.select("bucket", (log_p("good") - log_p("raw") + allowance).alias("log_ratio"))
+    raw = (F.col("raw") + 1) / (F.sum("raw").over(whole) + buckets)
+    good = (F.col("good") + PRIOR * buckets * raw) / (F.sum("good").over(whole) + PRIOR * buckets)
+    return filled.select("bucket", F.log(good / raw).alias("log_ratio"))
 
 
 def _with_repeats(rows: DataFrame, size: int) -> DataFrame:

@@ -1,10 +1,11 @@
 """Placing documents on storage shards by a weighted hash tree.
 
-Regions hold racks and racks hold shards.  At each level a document draws one
-number per child from the hash of its id and the child's name, scaled by the
-child's weight, and descends into the smallest.  Draws of unchanged children stay
-the same, so changing a weight moves documents only into or out of the subtrees
-above it; a new region takes documents only into itself.
+Regions hold racks and racks hold shards.  A document draws one number per shard from
+the hash of its id and the shard's name, scaled by the shard's weight.  A rack's draw is the
+smallest of its shards' and a region's the smallest of its racks', so each takes documents
+in proportion to the weights it holds.  The document descends into the smallest draw at every
+level.  All other draws stay the same when a weight changes, so documents move only into a
+subtree that grew or out of one that shrank, and a new shard takes documents only into itself.
 """
 
 from __future__ import annotations
@@ -22,10 +23,7 @@ SLOT_GROUPS = 1024
 
 
 def even_topology(shards: int, per_rack: int = 4, racks: int = 2) -> Topology:
-    """Equal shards filled rack by rack, then region by region.
-
-    Growing past a full region opens a new region, which leaves all draws among
-    the existing ones as they were."""
+    """Equal shards filled rack by rack, then region by region."""
     tree: Topology = {}
     for s in range(shards):
         rack = s // per_rack
@@ -38,30 +36,24 @@ def shard_of(key: str | Column, topology: Topology) -> Column:
 
     Children without weight take nothing; at least one shard must have weight.
     """
-    levels: list[list[list[dict]]] = [[[]], [], []]
-    for region, racks in topology.items():
-        held = {r: {s: w for s, w in shards.items() if w > 0} for r, shards in racks.items()}
-        held = {r: s for r, s in held.items() if s}
-        if not held:
-            continue
-        levels[0][0].append({"name": region, "child": len(levels[1]),
-                             "weight": sum(w for s in held.values() for w in s.values())})
-        levels[1].append([])
-        for rack, shards in held.items():
-            levels[1][-1].append({"name": f"{region}/{rack}", "child": len(levels[2]), "weight": sum(shards.values())})
-            levels[2].append([{"name": f"{region}/{rack}/{s}", "child": s, "weight": w} for s, w in shards.items()])
-    if not levels[2]:
+    tree = [[[{"name": f"{region}/{rack}/{s}", "child": s, "weight": w} for s, w in shards.items() if w > 0]
+             for rack, shards in racks.items()] for region, racks in topology.items()]
+    if not any(shards for racks in tree for shards in racks):
         raise ValueError("the topology has no shard with a weight above 0")
-    kind = "array<array<struct<name:string,child:int,weight:double>>>"
+    kind = "array<array<array<struct<name:string,child:int,weight:double>>>>"
     k = F.col(key) if isinstance(key, str) else key
-    node = F.lit(0)
-    for level in levels:
-        children = F.get(F.from_json(F.lit(json.dumps(level)), kind), node)
-        draws = F.transform(children, lambda c: F.struct(
-            (-F.log((F.shiftrightunsigned(F.xxhash64(k, c["name"]), 11) + 0.5) / float(1 << 53)) / c["weight"])
-            .alias("draw"), c["child"].alias("child")))
-        node = F.array_min(draws)["child"]
-    return node
+
+    def draw(shard: Column) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64(k, shard["name"]), 11) + 0.5) / float(1 << 53)
+        return F.struct((-F.log(uniform) / shard["weight"]).alias("draw"), shard["child"].alias("child"))
+
+    def of_rack(shards: Column) -> Column:
+        return F.array_min(F.transform(shards, draw))
+
+    def of_region(racks: Column) -> Column:
+        return F.array_min(F.transform(racks, of_rack))
+
+    return F.array_min(F.transform(F.from_json(F.lit(json.dumps(tree)), kind), of_region))["child"]
 
 
 def numbered(placed: DataFrame, order: list[str], groups: int = SLOT_GROUPS) -> DataFrame:

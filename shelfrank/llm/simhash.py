@@ -46,8 +46,8 @@ def fingerprint(text: bytes, shingle: int = SHINGLE, seed: int = 42) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """``doc_id, fingerprint`` (the 64 bits as a signed long) of every whole text.
+def fingerprints(docs: DataFrame, shingle: int = SHINGLE, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, the columns to ``keep`` and ``fingerprint`` (the 64 bits as a signed long) of every whole text.
 
     Texts shorter than a shingle hash as one shingle; NULL and wordless texts have
     fingerprint 0.
@@ -56,7 +56,7 @@ def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
         prints = [fingerprint(t or b"", shingle) for t in texts.cast(pa.binary()).to_pylist()]
         return [pa.array(np.array(prints, np.uint64).view(np.int64))]
 
-    return add_columns(docs.select("doc_id", "text"), "text", {"fingerprint": "long"}, lambda: compute).drop("text")
+    return add_columns(docs.select("doc_id", *keep, "text"), "text", {"fingerprint": "long"}, lambda: compute).drop("text")
 
 
 def _segments(distance: int, segments: int) -> list[tuple[int, int, int]]:
@@ -70,10 +70,9 @@ def _segments(distance: int, segments: int) -> list[tuple[int, int, int]]:
 
 
 def links(distinct: DataFrame, distance: int = DISTANCE, segments: int = SEGMENTS) -> DataFrame:
-    """Pairs ``a, b`` of representatives whose fingerprints differ in at most ``distance`` bits.
+    """Pairs ``a, b`` of fingerprints that differ in at most ``distance`` bits.
 
-    ``distinct`` has one row per fingerprint, with its representative ``first``.
-    The distance is verified inside the join, so only true links leave it.
+    ``distinct`` has one row per ``fingerprint``.  The distance is verified inside the join, so only true links leave it.
     """
     bits = F.col("fingerprint")
     cells, balls = [], []
@@ -83,23 +82,25 @@ def links(distinct: DataFrame, distance: int = DISTANCE, segments: int = SEGMENT
         flips = [sum(1 << b for b in c) for r in range(radius + 1) for c in combinations(range(width), r)]
         cells.append(cell)
         balls.append(F.array(*[cell.bitwiseXOR(F.lit(f)) for f in flips]))
-    table = distinct.select(F.explode(F.array(*cells)).alias("cell"), bits.alias("other"), F.col("first").alias("b"))
-    probes = distinct.select(F.explode(F.concat(*balls)).alias("cell"), bits, F.col("first").alias("a"))
-    near = (bits < F.col("other")) & (F.bit_count(bits.bitwiseXOR(F.col("other"))) <= distance)
+    table = distinct.select(F.explode(F.array(*cells)).alias("cell"), bits.alias("b"))
+    probes = distinct.select(F.explode(F.concat(*balls)).alias("cell"), bits.alias("a"))
+    near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)
     return probes.join(table, (probes["cell"] == table["cell"]) & near).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE,
-                    segments: int = SEGMENTS) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` for every document.
+                    segments: int = SEGMENTS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id, fingerprint, component_id, group`` and the columns to ``keep`` for every document.
 
-    The component id is the smallest ``doc_id`` that can be reached over links, the
-    document itself included.  Every row is kept, also repeated ones; rows without
-    an id take part through other documents with the same fingerprint.
+    ``group`` is the smallest fingerprint that can be reached over links and ``component_id``
+    the smallest ``doc_id`` of that group, or NULL if none has an id.  Every row is kept, also
+    repeated ones; different texts may share an id or have none.  An empty table gives no rows.
     """
-    prints = materialize(fingerprints(docs, shingle))
+    prints = materialize(fingerprints(docs, shingle, keep))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
     found = components(links(distinct, distance, segments))
-    of = distinct.join(found, F.col("first") == F.col("node"), "left") \
-        .select("fingerprint", F.coalesce("component", "first").alias("component_id"))
-    return prints.join(of, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    labelled = distinct.join(found, F.col("fingerprint") == F.col("node"), "left") \
+        .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("group"))
+    smallest = labelled.groupBy("group").agg(F.min("first").alias("component_id"))
+    return prints.join(labelled.join(smallest, "group").drop("first"), "fingerprint") \
+        .select("doc_id", "fingerprint", "component_id", "group", *keep)

@@ -12,6 +12,7 @@ what leaves a task is at most ``k`` rows per query.
 
 from __future__ import annotations
 
+import heapq
 import math
 
 import numpy as np
@@ -23,26 +24,42 @@ QUERY_BLOCK = 1024
 ROW_BLOCK = 16384
 #: Dimensions added to the scores between two rounds of pruning.
 STEP = 16
-_LIMIT = 1 << 28  # keeps sums of products within 64 bits
+_LOWEST = -2 ** 63
 
 
 def scaled(vectors: DataFrame, scale: int = 1024) -> DataFrame:
     """``vec_id, v`` with every component x as the integer ``floor(scale * x)``.
 
     Vectors that are NULL or hold a NULL or non-finite component take no part.
-    Scaled components beyond 2^28 in magnitude are cut there.
+    They are kept as doubles, which hold these integers exactly at any size.
     """
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    whole = F.transform("embedding", lambda x: F.greatest(F.least(
-        F.floor(x.cast("double") * scale), F.lit(_LIMIT)), F.lit(-_LIMIT)))
+    y = F.transform("embedding", lambda x: x.cast("double") * scale)
+    whole = F.transform(y, lambda x: F.when(F.abs(x) < 2.0 ** 53, F.floor(x).cast("double")).otherwise(x))
     return vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & usable) \
         .select("vec_id", whole.alias("v"))
 
 
+def _best_of_wide_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray,
+                        k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``best_of_block`` in whole numbers of any length, for products that may pass 64 bits."""
+    rows, found = [[int(x) for x in row] for row in rows], []
+    for qid, q in zip(query_ids.tolist(), queries):
+        q = [int(x) for x in q]
+        scores = ((min(max(sum(map(int.__mul__, q, row)), _LOWEST), -_LOWEST - 1), i)
+                  for i, row in zip(ids.tolist(), rows) if i != qid)
+        found += [(qid, i, s) for s, i in heapq.nsmallest(k, scores, key=lambda x: (-x[0], x[1]))]
+    return tuple(np.array(c, np.int64) for c in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
+
+
 def best_of_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray,
                   k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(query id, row id, score)`` of each query's ``k`` best rows of one block,
     ties to the smaller id; a row with the query's own id is left out."""
+    largest = np.linalg.norm(queries, axis=1).max(initial=0) * np.linalg.norm(rows, axis=1).max(initial=0)
+    if not largest < 2 ** 62:
+        return _best_of_wide_block(query_ids, queries, ids, rows, k)
+    queries, rows = queries.astype(np.int64), rows.astype(np.int64)
     order = np.argsort(-rows.astype(float).var(axis=0), kind="stable")  # telling dimensions first
     columns, queries = np.ascontiguousarray(rows[:, order].T), queries[:, order]
     starts = range(0, len(order), STEP)
@@ -68,7 +85,8 @@ def best_of_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, r
 def top_k(queries: DataFrame, rows: DataFrame, k: int = 10) -> DataFrame:
     """``query_id, rank, vec_id, score`` of the ``k`` highest inner products of each query.
 
-    Both sides have ``vec_id`` and an integer array ``v``.  Only vectors of equal
+    Both sides have ``vec_id`` and an array ``v`` of whole numbers.  Scores are exact;
+    one that 64 bits cannot hold is given as the nearest long.  Only vectors of equal
     length are compared.  Ties go to the smaller id; equal rows count once; a query
     with fewer than ``k`` partners gets them all, and without any has no rows.
     """

@@ -71,6 +71,26 @@ def test_weight_changes_move_documents_only_within_the_changed_subtrees(spark):
     assert all(r["b"] == 2 for r in pairs if r["a"] < 4)  # inside that, only into its heavier shard
 
 
+def test_a_new_shard_takes_documents_only_into_itself(spark):
+    shards = [sharding.shard_of("id", sharding.even_topology(n)).alias(f"s{n}") for n in range(1, 25)]
+    rows = spark.range(3000).select(*shards).collect()
+    for n in range(1, 24):
+        assert {r[n] for r in rows if r[n] != r[n - 1]} == {n}
+    assert min(sum(r[23] == s for r in rows) for s in range(24)) > 80
+
+
+def test_top_k_is_exact_for_large_components(spark):
+    vectors = {0: [3e5, 1.0], 1: [3e5, -1.0], 2: [-3e5, 2.0], 3: [3e5, 0.9995], 100: [3e5, 4.0], 200: [3e30, 1e30], 201: [1e12, 1e12]}
+    rows = topk.scaled(spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>"))
+    whole = {i: [int(np.floor(1024 * x)) for x in v] for i, v in vectors.items()}
+    got = {}
+    for r in topk.top_k(rows.where("vec_id % 100 = 0"), rows, 4).orderBy("query_id", "rank").collect():
+        got.setdefault(r["query_id"], []).append((r["vec_id"], r["score"]))
+    for q in (0, 100, 200):
+        scores = {i: max(min(sum(a * b for a, b in zip(whole[q], v)), 2**63 - 1), -2**63) for i, v in whole.items() if i != q}
+        assert got[q] == sorted(scores.items(), key=lambda x: (-x[1], x[0]))[:4]
+
+
 def test_top_k_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(topk, "ROW_BLOCK", 150)
     monkeypatch.setattr(topk, "QUERY_BLOCK", 4)
