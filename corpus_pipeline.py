@@ -26,11 +26,14 @@ def reject_poor_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates.
-
-    Documents without an id cannot stand for a group and are left out."""
-    kept = simhash.near_duplicates(docs).select(F.col("component_id").alias("doc_id")).distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keeps one document of each group of near-duplicates: that with the smallest id, if any has one.
+
+    Documents are told apart by their whole rows, so ids may repeat or be missing."""
+    row = ["row1", "row2"]
+    marked = docs.select("*", *[F.xxhash64(F.lit(n), *docs.columns).alias(c) for n, c in enumerate(row)])
+    found = simhash.near_duplicates(marked, keep=tuple(row))
+    kept = found.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", *row)).alias("one")).select("one.*")
+    return marked.join(kept.select(*row), row, "left_semi").dropDuplicates(row).select(*docs.columns)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
