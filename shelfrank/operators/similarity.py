@@ -41,6 +41,8 @@ from shelfrank.sources.checkpoints import materialize
 _PAIR_SCHEMA = "_q long, _i long, score double, rank int"
 # Query rows scored at a time inside one co-group.
 _QUERY_CHUNK = 1024
+# Queries and items of a block whose pairs are all returned.
+_PAIR_BLOCK = 2048
 _PAIR_ARROW_SCHEMA = pa.schema([("_q", pa.int64()), ("_i", pa.int64()), ("score", pa.float64()),
                                ("rank", pa.int32())])
 
@@ -151,6 +153,9 @@ def cosine_pairs(queries: DataFrame, items: DataFrame, k: int | None, *, query_k
     query_as = query_as or query_key
     item_as = item_as or item_key
     spark = queries.sparkSession
+    if k is None and not query_k:
+        # Every pair is returned, so a block is limited by its pairs.
+        query_block, item_block = min(query_block, _PAIR_BLOCK), min(item_block, _PAIR_BLOCK)
     if min_groups is None:
         min_groups = spark.sparkContext.defaultParallelism
     cell_col = (lambda: F.col(cell).cast("long")) if cell else (lambda: F.lit(0).cast("long"))

@@ -143,9 +143,20 @@ def profiles_from_behavior_log(spark: SparkSession, base: str) -> DataFrame:
     return profiles_of(w, bh.weights_from_behavior_log(w["behavior_log"]))
 
 
-def lookup_user_vectors(spark: SparkSession, base: str, user_ids=None) -> DataFrame:
-    """Stored profiles of requested users (default: every known user)."""
+def lookup_user_vectors(spark: SparkSession, base: str, user_ids=None, collection: str | None = None) -> DataFrame:
+    """Profiles of requested users (default: every known user).
+
+    With the location of a refresh's user ``collection``, they are read from there: only the
+    buckets of these users, and no profile is computed.  Otherwise they are built from the facts."""
     w = Warehouse(spark, base)
+    if collection is not None:
+        from shelfrank.sources import versioned as vt
+
+        ids = rc.requested_ids(spark, w["dim_users"].select("user_id") if user_ids is None else user_ids)
+        stored = vt.read_keys(ids.withColumnRenamed("user_id", "id"), collection)
+        if stored is None:
+            raise ValueError(f"no user collection at {collection}")
+        return stored.select(F.col("id").alias("user_id"), F.col("vector").alias("embedding"))
     return _profiles_of_users(w, user_ids)
 
 
@@ -531,13 +542,18 @@ def export_user_points_batched(spark: SparkSession, base: str, store=None,
 
 
 def export_recommendations_json(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
-    """Write every known user's response as JSON lines into a fresh folder; return the lines."""
+    """Write every known user's response as a JSON line; return the lines.
+
+    Each export goes to a new folder below ``folder``.  The last line of ``current`` beside it, by
+    name, is the export to serve, so readers change over at once and never meet half an export."""
     from shelfrank.sources.checkpoints import work_dir
 
     folder = folder or work_dir(spark, "recommendations_json")
-    lines = rc.responses_as_json(recommendation_responses(spark, base))
-    lines.select("json").write.mode("errorifexists").text(folder)
-    return lines
+    name = f"{datetime.datetime.now(datetime.timezone.utc):%Y%m%dT%H%M%S%f}"
+    rc.responses_as_json(recommendation_responses(spark, base)).select("json").write.text(f"{folder}/{name}")
+    spark.createDataFrame([(name,)], "export string").coalesce(1).write.mode("append").text(f"{folder}/current")
+    lines = spark.read.text(f"{folder}/{name}").withColumnRenamed("value", "json")
+    return lines.select(F.get_json_object("json", "$.user_id").cast("long").alias("user_id"), "json")
 
 
 def _split_profiles(w: Warehouse, cutoff: str):
@@ -598,11 +614,12 @@ def _log_source(base: str) -> str:
 
 
 def _stream_job(name: str):
-    def run(spark: SparkSession, base: str) -> DataFrame:
+    """A job that keeps its state and results under ``root``; run again with it, it goes on where it was."""
+    def run(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
         from shelfrank.sources.checkpoints import work_dir
         from shelfrank.streaming import behavior
 
-        return getattr(behavior, name)(spark, _log_source(base), work_dir(spark, name))
+        return getattr(behavior, name)(spark, _log_source(base), root or work_dir(spark, name))
     run.__name__ = name
     return run
 
@@ -621,31 +638,32 @@ stream_weights_with_watermark = _stream_job("stream_weights_with_watermark")
 stream_weights_with_watermark.__doc__ = "Daily per-(user, book) weights with a 24-hour watermark."
 
 
-def stream_profile_updates(spark: SparkSession, base: str) -> DataFrame:
+def stream_profile_updates(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Profiles kept current from the behaviour stream."""
     from shelfrank.sources.checkpoints import work_dir
     from shelfrank.streaming import behavior
 
     vectors = vx.current_vectors(Warehouse(spark, base)["book_vectors"])
-    return behavior.stream_profile_updates(spark, _log_source(base), vectors, work_dir(spark, "stream_profiles"))
+    return behavior.stream_profile_updates(spark, _log_source(base), vectors,
+                                           root or work_dir(spark, "stream_profiles"))
 
 
-def stream_recommendation_refresh(spark: SparkSession, base: str) -> DataFrame:
+def stream_recommendation_refresh(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Top-20 lists kept current from the behaviour stream."""
     from shelfrank.sources.checkpoints import work_dir
     from shelfrank.streaming import behavior
 
     w = Warehouse(spark, base)
     return behavior.stream_recommendation_refresh(spark, _log_source(base), vx.current_vectors(w["book_vectors"]),
-                                                  candidates_of(w), work_dir(spark, "stream_recommendations"))
+                                                  candidates_of(w), root or work_dir(spark, "stream_recommendations"))
 
 
-def ingest_behavior_log(spark: SparkSession, base: str) -> DataFrame:
+def ingest_behavior_log(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Raw behaviour files landed into a clean, de-duplicated events table."""
     from shelfrank.sources.checkpoints import work_dir
     from shelfrank.streaming.ingest import ingest_behavior_log as ingest
 
-    return ingest(spark, _log_source(base), work_dir(spark, "ingest_behavior_log"))
+    return ingest(spark, _log_source(base), root or work_dir(spark, "ingest_behavior_log"))
 
 
 def ingest_sales_increment(spark: SparkSession, base: str) -> DataFrame:

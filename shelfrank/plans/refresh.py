@@ -15,6 +15,7 @@ Layout under the output location::
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,8 @@ from shelfrank.sources.export import Store, send
 from shelfrank.sources.named import expose, is_location, read_named
 from shelfrank.sources.tables import check_output_location, require_weight_step_schema
 
+log = logging.getLogger(__name__)
+
 STAGES_SCHEMA = "stage string, rows bigint"
 
 
@@ -48,6 +51,8 @@ def encode_catalogue(books: DataFrame, encoder_factory: Callable[[], Encoder] |
     which is slower as Spark lambda expressions).
     """
     text = item_text(dict(books.dtypes))
+    if encoder_factory is None:
+        log.warning("no encoder given: items get hashed token counts, which match words but not meanings")
     encoder_factory = encoder_factory or hashed_encoder(dim)
     with_text = books.select(F.col("book_id").cast("long"), text.alias("_text"))
     return embed_with(with_text, "_text", encoder_factory, dim=dim).select("book_id", "embedding")

@@ -219,6 +219,19 @@ def upsert(points: DataFrame, root: str, key: str | list[str] = "id", dim: int |
     return incoming.count()
 
 
+def read_keys(keys: DataFrame, root: str, key: str | list[str] = "id") -> DataFrame | None:
+    """The stored rows of the given keys; only the buckets that can hold them are read."""
+    spark, names = keys.sparkSession, [key] if isinstance(key, str) else list(key)
+    latest = _latest(spark, root)
+    if latest is None:
+        return None
+    wanted, buckets = keys.select(*names).distinct(), None
+    if latest["buckets"]:
+        buckets = [r[0] for r in wanted.select(_bucket(names, latest["buckets"])).distinct().collect()]  # at most ``buckets``
+    stored = _rows_of(spark, root, latest, buckets)
+    return stored.join(wanted, names, "left_semi").select(*stored.columns)
+
+
 def delete_keys(keys: DataFrame, root: str, key: str | list[str] = "id") -> int:
     """Remove the given keys from a keyed table; return how many stored rows were removed."""
     names = [key] if isinstance(key, str) else list(key)

@@ -259,7 +259,7 @@ def _profile_updates(spark: SparkSession, source: str, root: str, vectors: DataF
     vt.ensure_collection(spark, collection, 384)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        changed_pairs = batch.select("user_id", "book_id", F.col("total").cast("long"))
+        changed_pairs = batch.select("user_id", "book_id", F.col("total").cast("long")).persist()
         _upsert(changed_pairs, batch_id, weights_table, ["user_id", "book_id"], _WEIGHT_STATE)
         changed = changed_pairs.select("user_id").distinct()
         weights = (_keyed_state(spark, weights_table, ["user_id", "book_id"], _WEIGHT_STATE)
@@ -275,6 +275,7 @@ def _profile_updates(spark: SparkSession, source: str, root: str, vectors: DataF
                                       F.struct("user_id").alias("payload")), collection, dim=384)
         if after_profiles is not None:
             after_profiles(changed, new_profiles)
+        changed_pairs.unpersist()
 
     run_to_end(weights_stream(read_behavior_stream(spark, source, max_files_per_trigger)), f"{root}/_checkpoint", on_batch)
 

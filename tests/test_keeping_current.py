@@ -147,6 +147,33 @@ def test_a_stored_index_follows_the_catalogue(spark, tmp_path):
     assert {r.change for r in stored_index.update(table(later), root).collect()} == {"kept"}
 
 
+def test_exact_search_leaves_out_cells_that_are_too_far(spark, tmp_path):
+    rng, root = np.random.default_rng(6), str(tmp_path / "index")
+    centres = rng.normal(size=(20, 10))
+    vectors = {i: (centres[i % 20] + 0.15 * rng.normal(size=10)).tolist() for i in range(1500)} | {1500: [0.0] * 10}
+    items = spark.createDataFrame(list(vectors.items()), "book_id bigint, embedding array<float>")
+    users = {i: (centres[i % 20] + 0.3 * rng.normal(size=10)).tolist() for i in range(60)} | {60: [0.0] * 10}
+    profiles = spark.createDataFrame(list(users.items()), "user_id bigint, embedding array<float>")
+    stored_index.build(items, root, 20)
+    for k in (5, 200):
+        want = {(r.user_id, r["rank"]): r for r in q.rc.recommend_top_k(profiles, items, k).collect()}
+        got = {(r.user_id, r["rank"]): r for r in stored_index.exact_search(profiles, root, k, "user_id").collect()}
+        assert got.keys() == want.keys() and all(got[x].book_id == want[x].book_id for x in want)
+    asked = profiles.where("user_id < 60").withColumn("floor", F.lit(0.95))
+    assert stored_index.cells_in_reach(asked, root, "user_id", 2).count() < 60 * 18 / 4
+
+
+def test_stored_profiles_are_looked_up_by_bucket(spark, small, tmp_path):
+    root = str(tmp_path / "users")
+    vt.upsert(spark.range(1000).select("id", F.array(F.col("id").cast("float")).alias("vector")), root)
+    ids = spark.createDataFrame([(7,), (7,), (None,), (5000,)], "user_id bigint")
+    found = q.lookup_user_vectors(spark, small, ids, collection=root)
+    assert [(r.user_id, r.embedding) for r in found.collect()] == [(7, [7.0])]
+    assert len(found.inputFiles()) <= 3
+    with pytest.raises(ValueError):
+        q.lookup_user_vectors(spark, small, ids, collection=str(tmp_path / "none"))
+
+
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_choices_match_sql(spark, which, request):
     base = request.getfixturevalue(which)

@@ -462,14 +462,19 @@ def test_json_export_files_round_trip(spark, small, tmp_path):
 
     folder = str(tmp_path / "responses")
     lines = {r.user_id: json.loads(r.json) for r in q.export_recommendations_json(spark, small, folder).collect()}
-    written = [json.loads(line) for f in sorted(os.listdir(folder)) if f.startswith("part-")
-               for line in open(os.path.join(folder, f), encoding="utf-8")]
+
+    def served():
+        name = max(r.value for r in spark.read.text(f"{folder}/current").collect())
+        return name, [json.loads(r.value) for r in spark.read.text(f"{folder}/{name}").collect()]
+
+    first, written = served()
     assert {d["user_id"]: d for d in written} == lines
     assert len(written) == len(lines) == spark.read.parquet(f"{small}/dim_users.parquet").count()
     assert all(list(d) == ["user_id", "recommendations"] for d in written)
     assert any(d["recommendations"] == [] for d in written) or all(d["recommendations"] for d in written)
-    with pytest.raises(Exception):
-        q.export_recommendations_json(spark, small, folder)
+    q.export_recommendations_json(spark, small, folder)
+    second, again = served()
+    assert second > first and {d["user_id"]: d for d in again} == lines
 
 
 def test_embed_items_and_item_points_shapes(spark, odd):
