@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.scalars import cosine, event_weight
 from shelfrank.operators.profiles import user_profiles
 from shelfrank.sources import versioned as vt
+from shelfrank.sources.checkpoints import materialize
 
 
 def profile_drift(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -32,35 +33,35 @@ def _pair_sums(behaviors: DataFrame) -> DataFrame:
             .groupBy("user_id", "book_id").agg(F.coalesce(F.sum("w"), F.lit(0)).cast("long").alias("total")))
 
 
-def incremental_profiles(behaviors: DataFrame, vectors: DataFrame, cutoff: str, root: str) -> DataFrame:
-    """Profiles after adding behaviour newer than ``cutoff`` to stored per-pair sums.
+def incremental_profiles(behaviors: DataFrame, vectors: DataFrame, root: str, until: str | None = None) -> DataFrame:
+    """Profiles from all behaviour up to ``until`` (None: all), kept under ``root`` from call to call.
 
-    State kept under ``root``: ``pair_sums`` (every pair's running total, kept
-    even when not positive, so later rows can lift it) and ``profiles``.
-    Only users with newer behaviour are recomputed; their profiles replace
-    the stored ones.  The result equals a full rebuild.
+    ``root/pair_sums`` has every pair's running total, also when it is not positive, so later
+    rows can lift it, and ``root/profiles`` the profiles.  Both know up to what time they count.
+    A call adds only the rows after that time and recomputes only their users, so the result
+    equals a full rebuild.  Repeating a call that was stopped counts no row twice.  Rows without
+    a time belong to the first call; a changed item vector reaches a profile with its user's next
+    behaviour.
     """
-    spark = behaviors.sparkSession
-    ts = F.col("timestamp")
-    at = F.lit(cutoff).cast("timestamp")
-    early, late = behaviors.where(ts.isNull() | (ts <= at)), behaviors.where(ts > at)
-
+    spark, pair = behaviors.sparkSession, ["user_id", "book_id"]
     sums_root, profiles_root = f"{root}/pair_sums", f"{root}/profiles"
-    vt.commit(_pair_sums(early), sums_root)
-    stored_sums = vt.read_current(spark, sums_root)
-    positive = stored_sums.where(F.col("total") > 0).select("user_id", "book_id", F.col("total").alias("weight"))
-    vt.commit(user_profiles(positive, vectors), profiles_root)
+    end = behaviors.agg(F.max("timestamp").alias("t")) if until is None \
+        else spark.range(1).select(F.lit(until).cast("timestamp").alias("t"))
+    end = end.select(F.unix_micros("t")).first()[0] or 0
+
+    def added_since(table: str) -> DataFrame:
+        done, at = vt.latest_run(spark, table), F.unix_micros("timestamp")
+        return behaviors.where((at <= end) & (at > int(done)) if done else at.isNull() | (at <= end))
+
+    delta = materialize(_pair_sums(added_since(sums_root)))
+    stored = vt.read_keys(delta, sums_root, pair)
+    totals = delta if stored is None else \
+        stored.unionByName(delta).groupBy(*pair).agg(F.sum("total").cast("long").alias("total"))
+    vt.upsert(totals, sums_root, pair, run=str(end))
 
-    delta = _pair_sums(late)
-    changed = delta.select("user_id").distinct()
-    merged = (stored_sums.unionByName(delta).groupBy("user_id", "book_id")
-              .agg(F.sum("total").cast("long").alias("total")))
-    vt.commit(merged, sums_root)
-    new_sums = vt.read_current(spark, sums_root)
-    touched = (new_sums.join(changed, "user_id", "left_semi").where(F.col("total") > 0)
-               .select("user_id", "book_id", F.col("total").alias("weight")))
-    recomputed = user_profiles(touched, vectors)
-    stored = vt.read_current(spark, profiles_root)
-    kept = stored.join(changed, "user_id", "left_anti").select(*stored.columns)
-    vt.commit(kept.unionByName(recomputed), profiles_root)
+    changed = materialize(added_since(profiles_root).where("user_id IS NOT NULL").select("user_id").distinct())
+    weights = vt.read_current(spark, sums_root).join(changed, "user_id", "left_semi").where("total > 0")
+    fresh = materialize(user_profiles(weights.select(*pair, F.col("total").alias("weight")), vectors))
+    vt.delete_keys(changed.join(fresh, "user_id", "left_anti"), profiles_root, "user_id")
+    vt.upsert(fresh, profiles_root, "user_id", run=str(end))
     return vt.read_current(spark, profiles_root)

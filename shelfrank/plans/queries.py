@@ -47,6 +47,16 @@ def _profiles_of_users(w: Warehouse, user_ids) -> DataFrame:
     return profiles_of(w, weights_of(w).join(ids, "user_id", "left_semi"))
 
 
+def _kept(rows: DataFrame, output: str | None) -> DataFrame:
+    """``rows``; with ``output``, they first replace the table at that location."""
+    if output is None:
+        return rows
+    from shelfrank.sources import versioned as vt
+
+    vt.commit(rows, output)
+    return vt.read_current(rows.sparkSession, output)
+
+
 def candidates_of(w: Warehouse) -> DataFrame:
     return vx.candidate_vectors(w["book_vectors"], w["dim_books"])
 
@@ -108,9 +118,9 @@ def weights_from_behavior_log(spark: SparkSession, base: str) -> DataFrame:
     return bh.weights_from_behavior_log(Warehouse(spark, base)["behavior_log"])
 
 
-def user_item_weights(spark: SparkSession, base: str) -> DataFrame:
-    """Interaction weights from cart and paid sales."""
-    return weights_of(Warehouse(spark, base))
+def user_item_weights(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Interaction weights from cart and paid sales; with ``output``, they replace the table there."""
+    return _kept(weights_of(Warehouse(spark, base)), output)
 
 
 def users_to_refresh(spark: SparkSession, base: str, cutoff: str = "2025-12-01 00:00:00") -> DataFrame:
@@ -132,9 +142,9 @@ def payment_status_audit(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- profiles
 
 
-def user_profile_vectors(spark: SparkSession, base: str) -> DataFrame:
-    """Weighted mean of item vectors per user."""
-    return profiles_of(Warehouse(spark, base))
+def user_profile_vectors(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Weighted mean of item vectors per user; with ``output``, they replace the table there."""
+    return _kept(profiles_of(Warehouse(spark, base)), output)
 
 
 def profiles_from_behavior_log(spark: SparkSession, base: str) -> DataFrame:
@@ -251,7 +261,8 @@ def recommendation_reasons(spark: SparkSession, base: str, k: int = DEFAULT_TOP_
 # ------------------------------------------------------------- vector audits
 
 
-def vector_dimension_check(spark: SparkSession, base: str, collection: str | None = None) -> DataFrame:
+def vector_dimension_check(spark: SparkSession, base: str, collection: str | None = None,
+                           dimension: int = VECTOR_DIM) -> DataFrame:
     """Stored vectors that do not fit the collection's dimension, written to a quarantine table.
 
     With ``collection`` given, an existing collection of another dimension or
@@ -262,9 +273,9 @@ def vector_dimension_check(spark: SparkSession, base: str, collection: str | Non
 
     if collection is not None:
         found = vt.describe_collection(spark, collection)
-        if found is not None and found != (VECTOR_DIM, "cosine"):
+        if found is not None and found != (dimension, "cosine"):
             raise ValueError(f"collection {collection} has dimension {found[0]} and metric {found[1]}")
-    rejected = vx.vector_dimension_check(Warehouse(spark, base)["book_vectors"])
+    rejected = vx.vector_dimension_check(Warehouse(spark, base)["book_vectors"], dimension)
     root = f"{work_dir(spark, 'vector_quarantine')}/rejected"
     vt.commit(rejected, root)
     return vt.read_current(spark, root)
@@ -282,16 +293,20 @@ def incremental_item_vectors(spark: SparkSession, base: str) -> DataFrame:
     return vx.incremental_item_vectors(w["dim_books"], w["book_vectors"])
 
 
-def delisted_item_points(spark: SparkSession, base: str) -> DataFrame:
-    """Stored points whose book left the catalogue; they are deleted from the item collection."""
+def delisted_item_points(spark: SparkSession, base: str, collection: str | None = None) -> DataFrame:
+    """Stored points whose book left the catalogue; they are deleted from the item ``collection``.
+
+    Without its location, a collection is first made from the stored encoder runs."""
     from shelfrank.sources import versioned as vt
     from shelfrank.sources.checkpoints import materialize, work_dir
 
     w = Warehouse(spark, base)
-    root = work_dir(spark, "item_collection")
-    _replay_runs(spark, w["book_vectors"], root)
+    if collection is None:
+        root = work_dir(spark, "item_collection")
+        _replay_runs(spark, w["book_vectors"], root)
+        collection = f"{root}/collection"
     delisted = materialize(vx.delisted_item_points(w["book_vectors"], w["dim_books"]))
-    vt.delete_keys(delisted.select(F.col("book_id").alias("id")), f"{root}/collection")
+    vt.delete_keys(delisted.select(F.col("book_id").alias("id")), collection)
     return delisted
 
 
@@ -592,15 +607,21 @@ def profile_drift(spark: SparkSession, base: str, cutoff: str = DEFAULT_CUTOFF)
     return drift(old, new)
 
 
-def incremental_user_profiles(spark: SparkSession, base: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Profiles refreshed from stored per-pair sums plus newer behaviour."""
+def incremental_user_profiles(spark: SparkSession, base: str, cutoff: str = DEFAULT_CUTOFF,
+                              root: str | None = None) -> DataFrame:
+    """Profiles refreshed from the per-pair sums stored under ``root`` plus newer behaviour.
+
+    A new ``root`` first gets the state up to the cutoff."""
     from shelfrank.operators.drift import incremental_profiles
+    from shelfrank.sources import versioned as vt
     from shelfrank.sources.checkpoints import work_dir
 
     w = Warehouse(spark, base)
-    behaviors = bh.fact_behaviors(w["fact_cart"], w["fact_sales"])
-    return incremental_profiles(behaviors, vx.current_vectors(w["book_vectors"]), cutoff,
-                                work_dir(spark, "incremental_profiles"))
+    behaviors, vectors = bh.fact_behaviors(w["fact_cart"], w["fact_sales"]), vx.current_vectors(w["book_vectors"])
+    root = root or work_dir(spark, "incremental_profiles")
+    if vt.latest_version(spark, f"{root}/profiles") is None:
+        incremental_profiles(behaviors, vectors, root, cutoff)
+    return incremental_profiles(behaviors, vectors, root)
 
 
 # ---------------------------------------------------------------- streaming

@@ -13,34 +13,25 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The session's shared checkpoint folder, if one is configured."""
-    d = spark.sparkContext.getCheckpointDir()
-    if d:
-        return d
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        spark.sparkContext.setCheckpointDir(conf)
-        return spark.sparkContext.getCheckpointDir()
-    return None
-
-
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
-
-    Without a configured folder the plan is returned unchanged (it will be
-    recomputed by each action).
-    """
-    if checkpoint_dir(df.sparkSession) is None:
-        return df
+    """Compute ``df`` once into the shared folder and cut its lineage."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint(eager=True)
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for job outputs: ``spark.checkpoint.dir``, else the
-    session's warehouse folder."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    """The folder that all executors share: ``spark.checkpoint.dir``, else the session's warehouse.
+
+    On a cluster one of the two must be configured, as the default warehouse lies on one machine."""
+    context = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base and context.getCheckpointDir():
+        base = context.getCheckpointDir().rstrip("/").rpartition("/")[0]  # Spark adds a folder of its own
     if not base:
+        if not context.master.startswith("local") and not context.getConf().contains("spark.sql.warehouse.dir"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = spark.conf.get("spark.sql.warehouse.dir")
     return base.rstrip("/")
 

@@ -69,6 +69,12 @@ def latest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
     return None if row is None else (int(row["version"]), row["folder"])
 
 
+def latest_run(spark: SparkSession, root: str) -> str | None:
+    """The name that the last named upsert gave to the state of a keyed table."""
+    row = _latest(spark, root)
+    return None if row is None else row["run"]
+
+
 def _record(spark: SparkSession, root: str, folder: str, operation: str, rows: int | None, columns: StructType,
             parts: dict[int, str] | None = None, buckets: int | None = None, run: str | None = None) -> None:
     """Append a commit row, which makes a written folder part of the table."""
@@ -174,7 +180,7 @@ def _bucket(keys: list[str], buckets: int) -> Column:
 
 
 def _change(root: str, incoming: DataFrame, keys: list[str], buckets: int | None, operation: str,
-            merge: Callable[[DataFrame | None], DataFrame]) -> None:
+            merge: Callable[[DataFrame | None], DataFrame], run: str | None = None) -> None:
     """Replace the buckets that ``incoming`` touches by what ``merge`` makes of their stored rows."""
     spark, latest = incoming.sparkSession, _latest(incoming.sparkSession, root)
     whole = latest is not None and latest["parts"] is None  # not in buckets yet: all of it moves
@@ -192,16 +198,19 @@ def _change(root: str, incoming: DataFrame, keys: list[str], buckets: int | None
     # A bucket that has lost its last row has no folder.
     parts |= {b: f"{folder}/_bucket={b}" for b in (range(n) if whole else touched)
               if path_exists(spark, _join(root, f"{folder}/_bucket={b}"))}
-    _record(spark, root, folder, operation, None, merged.schema, parts, n)
+    if run is None and latest is not None:
+        run = latest["run"]
+    _record(spark, root, folder, operation, None, merged.schema, parts, n, run)
 
 
 def upsert(points: DataFrame, root: str, key: str | list[str] = "id", dim: int | None = None, vector: str = "vector",
-           buckets: int | None = None) -> int:
+           buckets: int | None = None, run: str | None = None) -> int:
     """Insert new keys, replace existing ones, keep all others; return rows sent.
 
     Only the buckets of the given keys are written anew.  Rows of one update that share a
     key are all counted as sent; one of them is kept, chosen by its content, so the order
-    of rows never matters.  ``buckets`` is fixed by a table's first upsert.
+    of rows never matters.  ``buckets`` is fixed by a table's first upsert.  ``run`` names
+    the new state (see ``latest_run``); rows and name take effect together.
     """
     keys = [key] if isinstance(key, str) else list(key)
     incoming = materialize(points if dim is None else checked_points(points, dim, vector))
@@ -215,7 +224,7 @@ def upsert(points: DataFrame, root: str, key: str | list[str] = "id", dim: int |
         return tagged.groupBy(*keys).agg(
             F.max_by(F.struct(*columns), F.struct("_priority", F.xxhash64(*columns))).alias("_row")).select("_row.*")
 
-    _change(root, incoming, keys, buckets, "upsert", merge)
+    _change(root, incoming, keys, buckets, "upsert", merge, run)
     return incoming.count()
 
 

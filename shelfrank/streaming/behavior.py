@@ -154,17 +154,30 @@ def stream_trending_books(spark: SparkSession, source: str, root: str, top: int
             .where(F.col("rank") <= top).select("window_start", F.col("rank").cast("int"), "book_id", "weight"))
 
 
+def _numbered(rows: DataFrame, within: list[str], begin: str, end: str, gap: int, name: str) -> DataFrame:
+    """``rows`` with a number that grows wherever ``gap`` or more lies between one row's end and the next one's begin."""
+    order = Window.partitionBy(*within).orderBy(begin)
+    fresh = F.when(F.col(begin) - F.lag(end).over(order) < gap, 0).otherwise(1)
+    return rows.withColumn("_fresh", fresh).withColumn(
+        name, F.sum("_fresh").over(order.rowsBetween(Window.unboundedPreceding, 0))).drop("_fresh")
+
+
 def sessions_of(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Sessions per user: a new session starts after ``gap_minutes`` or more of inactivity."""
-    order = Window.partitionBy("user_id").orderBy("event_time")
-    micros = F.unix_micros(F.col("event_time"))
-    gap = micros - F.lag(micros).over(order)
-    starts = F.when(gap.isNull() | (gap >= F.lit(gap_minutes * 60 * 1_000_000)), 1).otherwise(0)
-    numbered = (events.withColumn("_start", starts)
-                .withColumn("_session", F.sum("_start").over(order.rowsBetween(Window.unboundedPreceding, 0))))
-    return numbered.groupBy("user_id", "_session").agg(
-        F.min("event_time").alias("session_start"),
-        (F.max("event_time") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("session_end"),
+    """Sessions per user: a new session starts after ``gap_minutes`` or more of inactivity.
+
+    Events are first joined into runs within stretches of two gaps, which spreads a very active
+    user over tasks.  A stretch has at most three runs; only these are put in order per user.
+    """
+    gap = gap_minutes * 60_000_000
+    at = F.unix_micros("event_time")
+    run = ["user_id", "_stretch", "_run"]
+    timed = events.select("user_id", "book_id", at.alias("_at"), F.floor(at / (2 * gap)).alias("_stretch"))
+    timed = _numbered(timed, ["user_id", "_stretch"], "_at", "_at", gap, "_run")
+    runs = timed.groupBy(*run).agg(F.min("_at").alias("_begin"), F.max("_at").alias("_end"))
+    runs = _numbered(runs, ["user_id"], "_begin", "_end", gap, "_session").select(*run, "_session")
+    return timed.join(runs, run).groupBy("user_id", "_session").agg(
+        F.timestamp_micros(F.min("_at")).alias("session_start"),
+        F.timestamp_micros(F.max("_at") + gap).alias("session_end"),
         F.count(F.lit(1)).alias("events"),
         F.countDistinct("book_id").alias("books"),
     ).drop("_session")

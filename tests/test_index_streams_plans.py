@@ -237,3 +237,42 @@ def test_watermarked_daily_weights_match_batch_sums(spark, small, tmp_path):
         assert want[(r.day, r.user_id, r.book_id)] == r.weight
         # ... and only days that closed 24 hours before the latest event are emitted.
         assert r.day + dt.timedelta(days=1) <= latest - dt.timedelta(hours=24)
+
+
+def test_sessions_equal_brute_force(spark):
+    """Made-up events: one very active user, and gaps of exactly 30 minutes."""
+    import datetime as dt
+    import random
+
+    rng, start = random.Random(3), dt.datetime(2025, 3, 1)
+    rows = [(u, rng.choice([1, 2, 3, None]), start + dt.timedelta(minutes=10 * rng.randrange(n)))
+            for u, n in ((1, 1500), (2, 300), (3, 40)) for _ in range(n // 3)]
+    events = spark.createDataFrame(rows, "user_id bigint, book_id bigint, event_time timestamp")
+    want = []
+    for user in (1, 2, 3):
+        session = []
+        for t, book in sorted(((t, b) for u, b, t in rows if u == user), key=lambda x: x[0]) + [(dt.datetime(2030, 1, 1), None)]:
+            if session and t - session[-1][0] >= dt.timedelta(minutes=30):
+                want.append((user, session[0][0], session[-1][0] + dt.timedelta(minutes=30), len(session),
+                             len({b for _, b in session} - {None})))
+                session = []
+            session.append((t, book))
+    got = behavior.sessions_of(events).select("user_id", "session_start", "session_end", "events", "books").collect()
+    assert sorted(map(tuple, got)) == sorted(want)
+
+
+def test_events_behind_the_watermark_are_dropped(spark, tmp_path):
+    """Made-up deliveries: the fourth file brings one event two hours late and one five days late.
+
+    Lateness is judged by what had been seen before the previous micro-batch."""
+    import datetime as dt
+    import time
+
+    at = lambda day, hour=12: dt.datetime(2025, 3, day, hour)
+    src = tmp_path / "incoming"
+    for i, events in enumerate([[(1, at(1))], [(2, at(8))], [(7, at(8))], [(3, at(8, 10)), (4, at(3)), (5, at(20))], [(6, at(21))]]):
+        spark.createDataFrame([(e, 1, 10, "view", None, t, t, "s", None) for e, t in events],
+                              behavior.BEHAVIOR_LOG_SCHEMA).coalesce(1).write.parquet(str(src / f"file={i}"))
+        time.sleep(1.1)
+    got = behavior.stream_weights_with_watermark(spark, str(src / "*"), str(tmp_path / "state"), 1).collect()
+    assert sorted((r.day.day, r.weight) for r in got) == [(1, 1), (8, 3)]

@@ -1,5 +1,6 @@
 """Jobs that build on an earlier run's results, and what users' choices say about books."""
 
+import datetime as dt
 import os
 import uuid
 
@@ -8,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same, duck
-from shelfrank.operators import choices
+from shelfrank.operators import behaviors as bh
+from shelfrank.operators import choices, drift
 from shelfrank.operators.profiles import user_profiles
 from shelfrank.plans import publish, refresh, result_sql, stored_index
 from shelfrank.plans import queries as q
@@ -205,3 +207,38 @@ def test_very_active_users_are_split(spark, monkeypatch):
     sums = parts.groupBy("user_id", "rank").agg(F.sum("contribution").alias("sum"), F.count("reason").alias("n"))
     for r in top.join(sums, ["user_id", "rank"]).collect():
         assert abs(r.score - r.sum) < 1e-5 and r.n == np.count_nonzero(w[r.user_id])
+
+
+def test_profiles_grow_from_stored_sums(spark, tmp_path):
+    """Made-up behaviour of a few users, added in three steps."""
+    at = lambda day: dt.datetime(2025, 1, day)
+    rows = [(1, 1, "cart", 1, at(1)), (1, 2, "cart", 1, None), (2, 1, "purchase", 1, at(2)), (3, 3, "cart", -2, at(2)),
+            (1, 1, "cart", -1, at(5)), (3, 3, "purchase", 1, at(6)), (4, 2, "cart", 1, at(7)),
+            (2, 1, "purchase", -1, at(9)), (None, 1, "cart", 1, at(9))]
+    facts = spark.createDataFrame(rows, "user_id bigint, book_id bigint, action string, quantity int, timestamp timestamp")
+    vectors = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [1.0, 1.0])], "book_id bigint, embedding array<float>")
+    root = str(tmp_path / "state")
+
+    def rebuilt(until):
+        early = facts.where(F.col("timestamp").isNull() | (F.col("timestamp") <= F.lit(until)))
+        return {r.user_id: r.embedding for r in user_profiles(bh.interaction_weights(early), vectors).collect()}
+
+    for until in (at(2), at(2), at(7), None):
+        got = drift.incremental_profiles(facts, vectors, root, until and str(until))
+        assert {r.user_id: r.embedding for r in got.collect()} == rebuilt(until or at(30))
+    # History that has been counted is not read again: without it, nothing changes.
+    kept = drift.incremental_profiles(facts.where(F.col("timestamp") > F.lit(at(7))), vectors, root)
+    assert {r.user_id: r.embedding for r in kept.collect()} == rebuilt(at(30))
+
+
+def test_outputs_replace_the_table_they_name(spark, small, tmp_path):
+    output = str(tmp_path / "weights")
+    rows = q.user_item_weights(spark, small, output)
+    assert rows.exceptAll(q.user_item_weights(spark, small)).isEmpty()
+    assert vt.read_current(spark, output).count() == rows.count() > 0
+    collection = str(tmp_path / "books")
+    vt.upsert(q.upsert_item_points(spark, small).select(F.col("book_id").alias("id"), "embedding"), collection)
+    before = vt.read_current(spark, collection).count()
+    gone = q.delisted_item_points(spark, small, collection).count()
+    assert gone > 0 and vt.read_current(spark, collection).count() == before - gone
+    assert q.vector_dimension_check(spark, small, dimension=383).where("length = 384").count() > 0
