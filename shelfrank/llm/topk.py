@@ -7,7 +7,9 @@ lies below the k-th best lower bound are dropped, and the survivors are compacte
 before the next block is read.
 
 Queries meet all rows in blocks of bounded size, each pair of blocks in one task;
-what leaves a task is at most ``k`` rows per query.
+what leaves a task is at most ``k`` rows per query.  Rows are dealt to blocks by hash,
+so the first block is a sample of all: each query's k-th best score there is a bound
+that every other block starts from.
 """
 
 from __future__ import annotations
@@ -17,10 +19,13 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-QUERY_BLOCK = 1024
+from shelfrank.sources.checkpoints import materialize
+
+#: A row is sent once per block of queries, and a query once per block of rows.
+QUERY_BLOCK = 8192
 ROW_BLOCK = 16384
 #: Dimensions added to the scores between two rounds of pruning.
 STEP = 16
@@ -53,9 +58,10 @@ def _best_of_wide_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndar
 
 
 def best_of_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray,
-                  k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+                  k: int, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(query id, row id, score)`` of each query's ``k`` best rows of one block,
-    ties to the smaller id; a row with the query's own id is left out."""
+    ties to the smaller id; a row with the query's own id is left out.  Rows below the
+    query's floor may be left out too."""
     largest = np.linalg.norm(queries, axis=1).max(initial=0) * np.linalg.norm(rows, axis=1).max(initial=0)
     if not largest < 2 ** 62:
         return _best_of_wide_block(query_ids, queries, ids, rows, k)
@@ -65,16 +71,16 @@ def best_of_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, r
     starts = range(0, len(order), STEP)
     left = [np.sqrt((columns[s:].astype(float) ** 2).sum(axis=0)) for s in starts][1:] + [np.zeros(len(ids))]
     out_q, out_i, out_s = [], [], []
-    for qid, q in zip(query_ids, queries):
+    for qid, q, floor in zip(query_ids, queries, floors.astype(float)):
         alive = np.flatnonzero(ids != qid)
         score = np.zeros(len(alive), np.int64)
         for s, mass in zip(starts, left):
             score += q[s:s + STEP] @ columns[s:s + STEP, alive]
+            slack = mass[alive] * math.sqrt((q[s + STEP:].astype(float) ** 2).sum()) * (1 + 1e-9) + 1
             if len(alive) > k:
-                slack = mass[alive] * math.sqrt((q[s + STEP:].astype(float) ** 2).sum()) * (1 + 1e-9) + 1
-                floor = np.partition(score - slack, -k)[-k]
-                keep = score + slack >= floor
-                alive, score = alive[keep], score[keep]
+                floor = max(floor, np.partition(score - slack, -k)[-k])
+            keep = score + slack >= floor
+            alive, score = alive[keep], score[keep]
         best = np.lexsort((ids[alive], -score))[:k]
         out_q.append(np.full(len(best), qid))
         out_i.append(ids[alive[best]])
@@ -91,28 +97,42 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int = 10) -> DataFrame:
     with fewer than ``k`` partners gets them all, and without any has no rows.
     """
     # Copies would take up places among a block's best.
-    queries, rows = (side.select("vec_id", "v").distinct() for side in (queries, rows))
+    queries, rows = (materialize(side.select("vec_id", "v", F.size("v").alias("length")).distinct()) for side in (queries, rows))
     q_blocks = max(1, math.ceil(queries.count() / QUERY_BLOCK))
     r_blocks = max(1, math.ceil(rows.count() / ROW_BLOCK))
 
-    def dealt(side: DataFrame, own: int, other: int, names: tuple[str, str]) -> DataFrame:
-        mine = F.pmod(F.xxhash64("vec_id", "v"), F.lit(own)).cast("int").alias(names[0])
-        return side.select("vec_id", "v", F.size("v").alias("length"), mine,
-                           F.explode(F.sequence(F.lit(0), F.lit(other - 1))).alias(names[1]))
+    def block(n: int) -> Column:
+        return F.pmod(F.xxhash64("vec_id", "v"), F.lit(n)).cast("int")
+
+    queries = queries.select(F.col("vec_id").alias("query_id"), F.col("v").alias("query"),
+                             F.col("length").alias("length"), block(q_blocks).alias("q_block"))
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        def matrix(t: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-            flat = t["v"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-            return t["vec_id"].to_numpy(), flat.reshape(t.num_rows, -1)
+        def matrix(t: pa.Table, key: str, vector: str) -> tuple[np.ndarray, np.ndarray]:
+            flat = t[vector].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+            return t[key].to_numpy(), flat.reshape(t.num_rows, -1)
 
-        found = best_of_block(*matrix(left), *matrix(right), k) if left.num_rows and right.num_rows \
-            else (np.zeros(0, np.int64),) * 3
+        found = best_of_block(*matrix(left, "query_id", "query"), *matrix(right, "vec_id", "v"), k, left["floor"].to_numpy()) \
+            if left.num_rows and right.num_rows else (np.zeros(0, np.int64),) * 3
         return pa.table([pa.array(x, pa.int64()) for x in found], names=["query_id", "vec_id", "score"])
 
-    keys = ["length", "q_block", "r_block"]
-    pairs = dealt(queries, q_blocks, r_blocks, ("q_block", "r_block")).groupBy(*keys).cogroup(
-        dealt(rows, r_blocks, q_blocks, ("r_block", "q_block")).groupBy(*keys))
-    found = pairs.applyInArrow(score, "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
-        .select("query_id", "rank", "vec_id", "score")
+    def search(bounded: DataFrame, first: int, last: int) -> DataFrame:
+        keys = ["length", "q_block", "r_block"]
+        left = bounded.withColumn("r_block", F.explode(F.sequence(F.lit(first), F.lit(last))))
+        right = rows.withColumn("r_block", block(r_blocks)).where(F.col("r_block").between(first, last)) \
+            .withColumn("q_block", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))))
+        return left.groupBy(*keys).cogroup(right.groupBy(*keys)) \
+            .applyInArrow(score, "query_id long, vec_id long, score long")
+
+    def best(found: DataFrame) -> DataFrame:
+        order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
+        return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
+            .select("query_id", "rank", "vec_id", "score")
+
+    sample = best(search(queries.withColumn("floor", F.lit(_LOWEST)), 0, 0))
+    if r_blocks == 1:
+        return sample
+    sample = materialize(sample)
+    known = sample.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
+    bounded = queries.join(known, "query_id", "left").withColumn("floor", F.coalesce("floor", F.lit(_LOWEST)))
+    return best(sample.drop("rank").unionByName(search(bounded, 1, r_blocks - 1)))

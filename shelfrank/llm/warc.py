@@ -53,13 +53,14 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     ``revisit``), ``status`` and ``headers`` (array of name and value).  Returns
     ``record_id, url, canonical, fetched_at, outcome, response_id, headers``, where
     ``outcome`` is ``resolved``; ``changed`` if the ETags differ (weakly compared) or,
-    without two ETags, the modification times; ``unverified`` if only one side has
-    validators; or ``missing`` if there is no earlier response.  Only resolved
+    without two ETags, the modification times; ``unverified`` if the two sides have no
+    kind of validator in common; or ``missing`` if there is no earlier response.  Only resolved
     revisits get merged headers; others keep their own.  The body is not copied: it
     stays with ``response_id``.
 
     A full response has status 200.  Of responses stored at the same moment the
-    largest id counts.  Records without URL or time never match.  Histories are
+    largest id counts.  Records without URL or time never match.  Repeated revisits are
+    resolved one by one, other columns are ignored, and an empty table gives no rows.  Histories are
     searched hour by hour, and each hour starts from the last response before it,
     so the records of one busy URL are spread over tasks.
     """
@@ -80,11 +81,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     own, stored = F.col("headers"), F.col("found.headers")
     tags = [F.regexp_replace(header(h, "etag"), "^W/", "") for h in (own, stored)]
     times = [header(h, "last-modified") for h in (own, stored)]
-    none = [a.isNull() & b.isNull() for a, b in zip(tags, times)]
     outcome = (F.when(F.col("found").isNull(), "missing")
                .when(tags[0] == tags[1], "resolved").when(tags[0] != tags[1], "changed")
                .when(times[0] == times[1], "resolved").when(times[0] != times[1], "changed")
-               .when(none[0] & none[1], "resolved").otherwise("unverified"))
+               .otherwise("unverified"))
     return matched.withColumn("outcome", outcome).select(
         "record_id", "url", "canonical", "fetched_at", "outcome", F.col("found.record_id").alias("response_id"),
         F.when(F.col("outcome") == "resolved", merged_headers(stored, own)).otherwise(own).alias("headers"))

@@ -1,7 +1,9 @@
 """Source mixing, sharding, exact top-k, token rollups and archive revisits on small tables."""
 
 import datetime as dt
+import random
 import uuid
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -163,3 +165,58 @@ def test_revisits_stand_for_the_latest_earlier_response(spark):
         8: ("missing", None), 9: ("missing", None), 11: ("changed", 2)}
     assert [tuple(h) for h in got[3]["headers"]] == [("Content-Type", "text/html"), ("etag", 'W/"a"'), ("Age", "9")]
     assert got[3]["canonical"] == got[5]["canonical"] == "example.com/a?x=1&y=2"
+
+
+def test_revisits_equal_brute_force(spark):
+    """A made-up crawl of a few busy pages."""
+    rng, start = random.Random(7), dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+    spellings = {"a.org/x": ["http://a.org/x", "https://www.a.org/x/", "HTTP://A.org:80/x#top"], "b.org": ["b.org", "//b.org/"]}
+    rows, page_of = [], {}
+    for i in range(1500):
+        page = rng.choice([*spellings, None])
+        page_of[i] = page
+        headers = [(n, v) for n, v in (("ETag", rng.choice("pq")), ("Last-Modified", rng.choice("mn")), ("Age", str(i)),
+                                       ("Content-Type", str(i))) if rng.random() < 0.6]
+        rows.append((i, page and rng.choice(spellings[page]), start + dt.timedelta(minutes=5 * rng.randrange(600)),
+                     rng.choice(["response", "revisit", "revisit"]), rng.choice([200, 200, 404]), headers))
+    rows += rows[:50]
+    names = "record_id long, url string, fetched_at timestamp, kind string, status int, " \
+            "headers array<struct<name:string,value:string>>"
+    want = []
+    for i, _, t, kind, _, own in rows:
+        if kind != "revisit":
+            continue
+        full = [(u, j, h) for j, _, u, k, s, h in rows if k == "response" and s == 200 and u < t and page_of[j] == page_of[i] is not None]
+        _, found, stored = max(full, default=(None, None, []))
+        both = [(dict(own)[n], dict(stored)[n]) for n in ("ETag", "Last-Modified") if n in dict(own) and n in dict(stored)]
+        outcome = "missing" if found is None else "unverified" if not both else "resolved" if both[0][0] == both[0][1] else "changed"
+        if outcome == "resolved":
+            fresh = [h for h in own if h[0] != "Content-Type"]
+            own = [h for h in stored if h[0] not in dict(fresh)] + fresh
+        want.append((i, outcome, -1 if found is None else found, own))
+    got = warc.resolve_revisits(spark.createDataFrame(rows, names)).collect()
+    assert sorted((r["record_id"], r["outcome"], -1 if r["response_id"] is None else r["response_id"],
+                   [tuple(h) for h in r["headers"]]) for r in got) == sorted(want)
+    assert {o for _, o, _, _ in want} == {"missing", "unverified", "resolved", "changed"}
+    assert warc.resolve_revisits(spark.createDataFrame([], names)).isEmpty()
+
+
+def test_rollups_equal_brute_force(spark):
+    rng, folder = random.Random(8), f"{spark.sparkContext.getCheckpointDir()}/totals-{uuid.uuid4().hex}"
+    want, seen = Counter(), set()
+    for batch in (0, 1, 0, 2, 3, 2):  # some arrive again
+        rng.seed(batch)
+        n = 0 if batch == 3 else 400
+        rows = [(rng.choice(["hot", "hot", "b", None]), rng.choice(["en", None]), rng.choice(["v1", "v2"]),
+                 rng.choice(["insert", "delete", "revise", "other", None]), rng.choice([None, 5, 10**12]), rng.choice([None, 3]), "own")
+                for _ in range(n)]
+        changes = spark.createDataFrame(rows, "source string, lang string, tokenizer string, change string, tokens long, "
+                                              "previous_tokens long, documents string")
+        assert rollups.commit_changes(changes, folder, str(batch)) == (batch not in seen)
+        for *key, change, tokens, before, _ in [] if batch in seen else rows:
+            sign, tokens = {"insert": 1, "delete": -1}.get(change, 0), tokens or 0
+            want[*key, "documents"] += sign
+            want[*key, "tokens"] += tokens - (before or 0) if change == "revise" else sign * tokens
+        seen.add(batch)
+    got = {(r["source"], r["lang"], r["tokenizer"], c): r[c] for r in rollups.totals(spark, folder).collect() for c in ("documents", "tokens")}
+    assert {x: n for x, n in got.items() if n} == {x: n for x, n in want.items() if n}
