@@ -16,6 +16,11 @@ ACTION_WEIGHTS = {
     "purchase": 10,
 }
 
+# Star ratings: the scale, the rating that says nothing either way, and the weight of each star above it.
+MIN_STARS, MAX_STARS = 1, 5
+NEUTRAL_STARS = 3
+RATING_WEIGHT = 5
+
 # Payment statuses that make a sales line count as a purchase (compared lower-cased).
 ALLOWED_PAYMENT_STATUSES = ("paid", "completed", "success")
 

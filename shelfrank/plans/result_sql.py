@@ -463,3 +463,52 @@ s AS (SELECT r.user_id, r.rank, r.book_id, h.book_id AS reason_book_id,
 SELECT user_id, rank, book_id, CAST(reason AS INTEGER) AS reason, reason_book_id, contribution FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id, rank ORDER BY round(contribution, 9) DESC, reason_book_id) AS reason
   FROM s) y WHERE reason <= 3"""
+
+_RATED = """
+SELECT user_id, book_id, 5 * (stars - 3) AS w FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, book_id ORDER BY reviewed_at DESC, review_id DESC) AS age
+  FROM user_reviews WHERE user_id IS NOT NULL AND book_id IS NOT NULL) r
+WHERE age = 1 AND stars BETWEEN 1 AND 5"""
+
+USER_PROFILES_WITH_RATINGS_SQL = _profiles(f"""
+SELECT user_id, book_id, sum(w) AS weight FROM (
+  SELECT user_id, book_id, {_ACTION_WEIGHT} * quantity AS w FROM ({_BEHAVIORS}) b UNION ALL {_RATED}) a
+GROUP BY user_id, book_id HAVING sum(w) > 0""")
+
+# The weight of an action under each of the three maps compared.
+_TRIALS = {
+    "standard": _ACTION_WEIGHT,
+    "equal": "CASE WHEN action IN ('view', 'click', 'wishlist', 'cart', 'purchase') THEN 1 END",
+    "purchases": "CASE WHEN action = 'purchase' THEN 1 END",
+}
+
+
+def _trial_profiles(weight: str) -> str:
+    return _profiles(f"""
+SELECT user_id, book_id, sum({weight} * coalesce(quantity, 1)) AS weight
+FROM behavior_log WHERE event_time <= {_BACKTEST_DAY} AND user_id IS NOT NULL AND book_id IS NOT NULL
+GROUP BY user_id, book_id HAVING sum({weight} * coalesce(quantity, 1)) > 0""")
+
+
+def _trial_lists(name: str) -> str:
+    best = _top_k(f"SELECT * FROM p_{name}", "user_id", "SELECT * FROM cand", "book_id", 20)
+    return f"SELECT '{name}' AS name, user_id, rank, book_id FROM ({best}) t"
+
+
+ACTION_WEIGHT_TRIALS_SQL = f"""
+WITH cand AS ({_CANDIDATES}),
+{", ".join(f"p_{name} AS ({_trial_profiles(weight)})" for name, weight in _TRIALS.items())},
+rel AS (
+  SELECT DISTINCT user_id, book_id FROM behavior_log
+  WHERE event_time > {_BACKTEST_DAY} AND action = 'purchase' AND coalesce(quantity, 1) > 0
+    AND book_id IN (SELECT book_id FROM cand)
+    AND user_id IN ({" UNION ALL ".join(f"SELECT user_id FROM p_{name}" for name in _TRIALS)})),
+shown AS ({" UNION ALL ".join(_trial_lists(name) for name in _TRIALS)}),
+each_user AS (
+  SELECT m.name, rel.user_id, count(*) AS n, count(shown.rank) AS found, min(shown.rank) AS first
+  FROM (VALUES ('standard'), ('equal'), ('purchases')) m(name), rel
+  LEFT JOIN shown ON shown.name = m.name AND shown.user_id = rel.user_id AND shown.book_id = rel.book_id
+  GROUP BY m.name, rel.user_id)
+SELECT m.name, count(user_id) AS users, avg(CASE WHEN found > 0 THEN 1.0 ELSE 0.0 END) FILTER (WHERE n > 0) AS hit_rate,
+       avg(found / n) AS recall, avg(coalesce(1.0 / first, 0)) FILTER (WHERE n > 0) AS mrr
+FROM (VALUES ('standard'), ('equal'), ('purchases')) m(name) LEFT JOIN each_user USING (name) GROUP BY m.name"""

@@ -75,6 +75,23 @@ def latest_run(spark: SparkSession, root: str) -> str | None:
     return None if row is None else row["run"]
 
 
+def is_bucketed(spark: SparkSession, root: str) -> bool:
+    """Whether a table is keyed and cut into buckets."""
+    row = _latest(spark, root)
+    return row is not None and row["parts"] is not None
+
+
+def superseded_folders(spark: SparkSession, root: str) -> DataFrame:
+    """``folder``: data folders that earlier versions of an overwritten or keyed table left behind.
+
+    Nothing reads them any more, but they still hold what was deleted since."""
+    held = F.explode(F.coalesce(F.map_values("parts"), F.array("folder"))).alias("folder")
+    commits = spark.read.schema(_LOG).parquet(_join(root, _COMMITS))
+    current = commits.where(F.col("version") == latest_version(spark, root)[0]).select(held)
+    return commits.select(held).distinct().join(current, "folder", "left_anti") \
+        .select(F.concat(F.lit(f"{root.rstrip('/')}/"), "folder").alias("folder"))
+
+
 def _record(spark: SparkSession, root: str, folder: str, operation: str, rows: int | None, columns: StructType,
             parts: dict[int, str] | None = None, buckets: int | None = None, run: str | None = None) -> None:
     """Append a commit row, which makes a written folder part of the table."""

@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ("dim_books", "dim_users", "dim_date", "fact_cart", "fact_reviews", "fact_sales",
-          "book_vectors", "behavior_log")
+          "book_vectors", "behavior_log", "user_reviews")
 
 
 def duck(base: str, sql: str) -> pd.DataFrame:

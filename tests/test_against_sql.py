@@ -3,6 +3,7 @@
 import pytest
 
 from helpers import assert_same, duck
+from shelfrank.plans import learning
 from shelfrank.plans import queries as q
 from shelfrank.plans import reports
 from shelfrank.plans import result_sql as ref
@@ -87,6 +88,9 @@ CASES = [
      ["book_id", "snapshot_date"]),
     ("purchase_sources", reports.purchase_sources, ref.PURCHASE_SOURCES_SQL, None, ["source"]),
     ("recommendation_backtest", reports.recommendation_backtest, ref.RECOMMENDATION_BACKTEST_SQL, None, ["method"]),
+    ("user_profiles_with_ratings", learning.user_profiles_with_ratings, ref.USER_PROFILES_WITH_RATINGS_SQL, None,
+     ["user_id"]),
+    ("action_weight_trials", learning.action_weight_trials, ref.ACTION_WEIGHT_TRIALS_SQL, None, ["name"]),
 ]
 
 
