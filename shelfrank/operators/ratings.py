@@ -34,6 +34,9 @@ NOISE, GENERAL_TASTE, CATEGORY_TASTE = 0.6, 0.15, 0.35
 #: Alternations between qualities and tastes; further ones change nothing that matters.
 ROUNDS = 2
 
+#: Tasks that share the ratings of one book when something about it is looked up.
+SPREAD = 16
+
 MODEL_SCHEMA = "part string, id bigint, name string, value array<double>"
 # Users whose tastes are solved for at a time.
 _CHUNK = 512
@@ -71,6 +74,15 @@ class _Groups:
             .select("book_id", F.coalesce("place", F.lit(len(self.names))).alias("place"))
 
 
+def _look_up(rows: DataFrame, about_books: DataFrame) -> DataFrame:
+    """``rows(user_id, book_id, ...)`` with what ``about_books`` says of their book, if anything.
+
+    A book may have a third of all ratings, so they are dealt by user as well, and each task gets its copy."""
+    share = F.coalesce(F.pmod(F.xxhash64("user_id"), F.lit(SPREAD)), F.lit(0)).cast("int")
+    copies = about_books.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return rows.withColumn("_share", share).join(copies, ["book_id", "_share"], "left").drop("_share")
+
+
 def _categories(books: DataFrame) -> DataFrame:
     return books.groupBy("book_id").agg(F.min("category_name").alias("_category"))
 
@@ -119,7 +131,7 @@ def fit_ratings(ratings: DataFrame, books: DataFrame, rounds: int = ROUNDS) -> D
     Its parts are the ``mean``, the ``category`` places, and the qualities of every rated ``book`` and
     tastes of every ``user`` with a rating.  Without any ratings only a neutral mean is learnt."""
     spark = ratings.sparkSession
-    by_category = ratings.join(_categories(books), "book_id", "left").groupBy("_category").agg(F.count(F.lit(1)).alias("n"))
+    by_category = _look_up(ratings, _categories(books)).groupBy("_category").agg(F.count(F.lit(1)).alias("n"))
     groups = _Groups([r[0] for r in by_category.orderBy(F.col("n").desc(), "_category").limit(MAX_CATEGORIES - 1).collect()])
     size = len(groups.names) + 1
     mean = ratings.agg(F.avg("stars")).first()[0]
@@ -127,14 +139,14 @@ def fit_ratings(ratings: DataFrame, books: DataFrame, rounds: int = ROUNDS) -> D
     model = spark.createDataFrame(fixed + [("category", i, name, None) for i, name in enumerate(groups.names)], MODEL_SCHEMA)
     if mean is None:
         return model
-    rated = materialize(ratings.join(groups.of_books(books), "book_id", "left").select(
+    rated = materialize(_look_up(ratings, groups.of_books(books)).select(
         "user_id", "book_id", F.coalesce("place", F.lit(_place_of_unlisted(groups))).alias("place"),
         (F.col("stars") - F.lit(mean)).alias("above")))
     unexplained = rated
     for _ in range(rounds):
         qualities = materialize(unexplained.groupBy("book_id").agg(
             (F.sum("above") / (F.count(F.lit(1)) + F.lit(BOOK_PRIOR))).alias("quality")))
-        left = rated.join(qualities, "book_id").withColumn("above", F.col("above") - F.col("quality"))
+        left = _look_up(rated, qualities).withColumn("above", F.col("above") - F.col("quality"))
         cells = materialize(
             left.groupBy("user_id", "place").agg(F.count(F.lit(1)).alias("n"), F.sum("above").alias("total"),
                                                  F.sum(F.col("above") * F.col("above")).alias("squares"))
@@ -166,7 +178,7 @@ def predict_ratings(pairs: DataFrame, books: DataFrame, model: DataFrame) -> Dat
     mean = model.where(F.col("part") == "mean").first()["value"][0]
     expected = F.lit(mean) + F.coalesce(F.get("_quality", F.lit(0)), F.lit(0.0)) \
         + F.coalesce(F.get("_taste", F.coalesce("place", F.lit(_place_of_unlisted(groups)))), F.lit(0.0))
-    return pairs.join(groups.of_books(books), "book_id", "left").join(part("book", "book_id", "_quality"), "book_id", "left") \
-        .join(part("user", "user_id", "_taste"), "user_id", "left") \
-        .select(*[pairs[c] for c in pairs.columns],
+    known = groups.of_books(books).join(part("book", "book_id", "_quality"), "book_id", "full")
+    return _look_up(pairs, known).join(part("user", "user_id", "_taste"), "user_id", "left") \
+        .select(*pairs.columns,
                 F.greatest(F.lit(float(MIN_STARS)), F.least(F.lit(float(MAX_STARS)), expected)).alias("predicted"))
