@@ -1,6 +1,11 @@
 """Nested loops over packed blocks: whole results, and no copies of vectors in a shuffle."""
 
+import numpy as np
+import pytest
+
+from shelfrank.operators import similarity
 from shelfrank.operators.profiles import user_profiles
+from shelfrank.operators.similarity import cosine_pairs
 
 VECTORS = "book_id bigint, embedding array<float>"
 
@@ -18,3 +23,29 @@ def test_profiles_copy_no_vector_through_a_shuffle(spark, capsys):
     plan = _plan(found, capsys)
     assert "Exchange" not in plan and "CoGroup" not in plan
     assert {tuple(r.embedding) for r in found.collect()} == {(2.0, 1.0)}
+
+
+@pytest.mark.parametrize("scan", [1 << 20, 300])
+def test_best_items_of_many_blocks_equal_a_full_search(spark, capsys, monkeypatch, scan):
+    monkeypatch.setattr(similarity, "_SCAN_ITEMS", scan)
+    rng = np.random.default_rng(8)
+    items = rng.normal(size=(900, 6)).astype(np.float32)
+    items[100:400] = items[99]  # more equal scores than any list holds
+    items[500] = 0.0
+    users = rng.normal(size=(20, 6)).astype(np.float32)
+    users[3] = items[99]
+    barred = [sorted({int(b) for b in rng.integers(0, 900, 40)} | {99}) for _ in users]
+    found = cosine_pairs(
+        spark.createDataFrame([(u, v.tolist(), x) for u, (v, x) in enumerate(zip(users, barred))],
+                              "user_id bigint, embedding array<float>, barred array<bigint>"),
+        spark.createDataFrame([(b, v.tolist()) for b, v in enumerate(items)], VECTORS), 7, query_key="user_id",
+        item_key="book_id", exclude="barred", query_block=8, item_block=100)
+    assert "CoGroup" not in _plan(found, capsys)
+    lists = {}
+    for r in found.orderBy("user_id", "rank").collect():
+        lists.setdefault(r.user_id, []).append(r.book_id)
+    for u, v in enumerate(users.astype(np.float64)):
+        norms = np.linalg.norm(items.astype(np.float64), axis=1) * np.linalg.norm(v)
+        s = np.round(np.divide(items @ v, norms, out=np.zeros(900), where=norms > 0), 12)
+        s[barred[u]] = -np.inf
+        assert lists[u] == np.argsort(-s, kind="stable")[:7].tolist()
