@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from shelfrank.operators import similarity
+from shelfrank.operators import choices, similarity
 from shelfrank.operators.profiles import user_profiles
 from shelfrank.operators.similarity import cosine_pairs
 
@@ -49,3 +49,14 @@ def test_best_items_of_many_blocks_equal_a_full_search(spark, capsys, monkeypatc
         s = np.round(np.divide(items @ v, norms, out=np.zeros(900), where=norms > 0), 12)
         s[barred[u]] = -np.inf
         assert lists[u] == np.argsort(-s, kind="stable")[:7].tolist()
+
+
+def test_books_chosen_together_shuffle_no_pairs(spark, capsys, monkeypatch):
+    monkeypatch.setattr(choices, "_PRODUCTS", 5)
+    weights = spark.createDataFrame([(u, b, 1) for u in range(6) for b in range(u + 2)] + [(9, 30, 2)],
+                                    "user_id bigint, book_id bigint, weight bigint")
+    found = choices.also_chosen(weights, weights.select("book_id"), 2)
+    assert "Exchange" not in _plan(found, capsys)
+    rows = {(r.book_id, r["rank"]): (r.other_book_id, r.shared_users) for r in found.collect()}
+    assert rows[0, 1] == (1, 6) and rows[0, 2] == (2, 5) and rows[6, 1] == (5, 1)
+    assert len(rows) == 14 and not any(b == 30 for b, _ in rows)
