@@ -60,3 +60,25 @@ def test_books_chosen_together_shuffle_no_pairs(spark, capsys, monkeypatch):
     rows = {(r.book_id, r["rank"]): (r.other_book_id, r.shared_users) for r in found.collect()}
     assert rows[0, 1] == (1, 6) and rows[0, 2] == (2, 5) and rows[6, 1] == (5, 1)
     assert len(rows) == 14 and not any(b == 30 for b, _ in rows)
+
+
+def test_searches_by_cell_copy_no_vector_for_each_cell(spark, capsys, monkeypatch):
+    monkeypatch.setattr(similarity, "_WAITING", 50)
+    rng = np.random.default_rng(5)
+    items, users = rng.normal(size=(300, 6)), rng.normal(size=(40, 6))
+    cells, probed = rng.integers(0, 9, 300), [rng.permutation(9)[:5].tolist() for _ in users]
+    found = cosine_pairs(
+        spark.createDataFrame([(u, v.tolist(), c) for u, (v, c) in enumerate(zip(users, probed))],
+                              "user_id bigint, embedding array<double>, cell array<int>"),
+        spark.createDataFrame([(b, v.tolist(), int(c)) for b, (v, c) in enumerate(zip(items, cells))],
+                              "book_id bigint, embedding array<double>, cell int"),
+        4, query_key="user_id", item_key="book_id", cell="cell", depths=[1, 3, 5], item_block=50)
+    assert "CoGroup" not in _plan(found, capsys)
+    lists = {}
+    for r in found.orderBy("depth", "user_id", "rank").collect():
+        lists.setdefault((r.depth, r.user_id), []).append(r.book_id)
+    s = items @ users.T / np.linalg.norm(items, axis=1)[:, None]
+    for depth in (1, 3, 5):
+        for u, mine in enumerate(probed):
+            near = np.flatnonzero(np.isin(cells, mine[:depth]))
+            assert lists[depth, u] == near[np.argsort(-s[near, u], kind="stable")][:4].tolist()
