@@ -82,3 +82,14 @@ def test_searches_by_cell_copy_no_vector_for_each_cell(spark, capsys, monkeypatc
         for u, mine in enumerate(probed):
             near = np.flatnonzero(np.isin(cells, mine[:depth]))
             assert lists[depth, u] == near[np.argsort(-s[near, u], kind="stable")][:4].tolist()
+
+
+def test_reasons_copy_no_vector_through_a_shuffle(spark, capsys):
+    vectors = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [3.0, 4.0]), (4, [9.0, 9.0])], VECTORS)
+    weights = spark.createDataFrame([(7, 1, 1), (7, 2, 1), (8, 2, 5)], "user_id bigint, book_id bigint, weight bigint")
+    asked = spark.createDataFrame([(7, 1, 3), (8, 1, 3), (8, 2, 1)], "user_id bigint, rank int, book_id bigint")
+    found = choices.recommendation_reasons(asked, weights, vectors, user_profiles(weights, vectors), 2)
+    plan = _plan(found, capsys)
+    assert "Exchange" not in plan and "CoGroup" not in plan
+    rows = {(r.user_id, r["rank"], r.reason): (r.reason_book_id, round(r.contribution, 6)) for r in found.collect()}
+    assert rows == {(7, 1, 1): (2, 0.565685), (7, 1, 2): (1, 0.424264), (8, 1, 1): (2, 0.8), (8, 2, 1): (2, 0.0)}
