@@ -65,9 +65,6 @@ def merge_sales_batch(batch: DataFrame, root: str) -> int:
     Lines of the batch that share an id are copies; one is kept.  Returns the
     rows of the table after the merge.
     """
-    spark = batch.sparkSession
     clean = batch.select(*SALES_COLUMNS, epoch_to_timestamp("order_date").alias("order_ts")) \
         .dropDuplicates(["order_item_id"])
-    current = vt.read_current(spark, root)
-    merged = vt.replace_keys(current, clean, "order_item_id")
-    return vt.commit(merged, root, operation="merge")
+    return vt.merge(clean, root, "order_item_id")

@@ -242,3 +242,22 @@ def test_outputs_replace_the_table_they_name(spark, small, tmp_path):
     gone = q.delisted_item_points(spark, small, collection).count()
     assert gone > 0 and vt.read_current(spark, collection).count() == before - gone
     assert q.vector_dimension_check(spark, small, dimension=383).where("length = 384").count() > 0
+
+
+def test_a_merge_writes_only_what_holds_a_replaced_key(spark, tmp_path):
+    root, schema = str(tmp_path / "lines"), "id bigint, value string"
+
+    def merged(*rows):
+        before = set(vt.read_current(spark, root).inputFiles()) if vt.latest_version(spark, root) else set()
+        n = vt.merge(spark.createDataFrame(rows, schema), root, "id")
+        return n, before - set(vt.read_current(spark, root).inputFiles())
+
+    assert merged((1, "a"), (None, "n")) == (2, set())
+    assert merged((2, "b"), (3, "c")) == (4, set())
+    n, left = merged((3, "d"), (4, "e"))
+    assert n == 5 and left and all("merge-" in f for f in left)
+    assert merged((3, "d"), (4, "e"))[0] == 5
+    rows = sorted((r.id or 0, r.value) for r in vt.read_current(spark, root).collect())
+    assert rows == [(0, "n"), (1, "a"), (2, "b"), (3, "d"), (4, "e")]
+    assert vt.delete_keys(spark.createDataFrame([(1,)], "id bigint"), root) == 1
+    assert sorted(r.value for r in vt.read_current(spark, root).collect()) == ["b", "d", "e", "n"]
