@@ -1,6 +1,7 @@
 """Nested loops over packed blocks: whole results, and no copies of vectors in a shuffle."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfrank.operators import choices, similarity
@@ -51,6 +52,33 @@ def test_best_items_of_many_blocks_equal_a_full_search(spark, capsys, monkeypatc
         assert lists[u] == np.argsort(-s, kind="stable")[:7].tolist()
 
 
+def test_full_groups_rule_out_their_further_items(monkeypatch):
+    rng = np.random.default_rng(5)
+    centres, shelf = 2 * rng.normal(size=(8, 16)), rng.integers(0, 8, 6000)
+    items = (centres[shelf] + rng.normal(size=(6000, 16))).astype(np.float32)
+    users = items[:40].astype(np.float64)
+    lists = similarity._BestItems(pa.table({"_q": np.arange(40), "_qv": pa.array(users.tolist()),
+                                            "_not": pa.array([[]] * 40, pa.list_(pa.int64()))}), 20, 3)
+
+    def show(a, b):
+        list(lists.add(pa.table({"_i": np.arange(a, b), "_iv": pa.array(items[a:b].tolist()), "_g": shelf[a:b]})))
+
+    show(0, 2000)
+    compared = []
+    monkeypatch.setattr(lists, "_add_close", lambda a, some, *rest: compared.extend(some))
+    show(2000, 6000)
+    assert not compared
+    rows = [r for batch in lists.finish() for r in batch.to_pylist()]
+    unit = items / np.linalg.norm(items.astype(np.float64), axis=1)[:, None]
+    for u, v in enumerate(users):
+        wanted, room = [], np.full(8, 3)
+        for i in np.argsort(-(unit @ v), kind="stable"):
+            if room[shelf[i]] and len(wanted) < 20:
+                wanted.append(i)
+                room[shelf[i]] -= 1
+        assert [r["_i"] for r in rows if r["_q"] == u] == wanted
+
+
 def test_books_chosen_together_shuffle_no_pairs(spark, capsys, monkeypatch):
     monkeypatch.setattr(choices, "_PRODUCTS", 5)
     weights = spark.createDataFrame([(u, b, 1) for u in range(6) for b in range(u + 2)] + [(9, 30, 2)],
