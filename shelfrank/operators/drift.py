@@ -57,11 +57,11 @@ def incremental_profiles(behaviors: DataFrame, vectors: DataFrame, root: str, un
     stored = vt.read_keys(delta, sums_root, pair)
     totals = delta if stored is None else \
         stored.unionByName(delta).groupBy(*pair).agg(F.sum("total").cast("long").alias("total"))
-    vt.upsert(totals, sums_root, pair, run=str(end))
+    vt.upsert(totals, sums_root, pair, run=str(end), stored=stored is None)
 
     changed = materialize(added_since(profiles_root).where("user_id IS NOT NULL").select("user_id").distinct())
     weights = vt.read_current(spark, sums_root).join(changed, "user_id", "left_semi").where("total > 0")
     fresh = materialize(user_profiles(weights.select(*pair, F.col("total").alias("weight")), vectors))
     vt.delete_keys(changed.join(fresh, "user_id", "left_anti"), profiles_root, "user_id")
-    vt.upsert(fresh, profiles_root, "user_id", run=str(end))
+    vt.upsert(fresh, profiles_root, "user_id", run=str(end), stored=True)
     return vt.read_current(spark, profiles_root)

@@ -62,7 +62,7 @@ def _publish(points: DataFrame, collection: str, dim: int, store: Store | None,
     """Upsert points into the versioned collection and, if one is given, send
     them to the external store in batches; return points sent."""
     points = materialize(points)
-    sent = vt.upsert(points, collection, dim=dim)
+    sent = vt.upsert(points, collection, dim=dim, stored=True)
     if store is not None:
         send(vt.read_current(points.sparkSession, collection).join(points.select("id"), "id", "left_semi"),
              store, batch_size)
@@ -175,7 +175,7 @@ def refresh_changed_books(books: DataFrame, output: str, source: str,
                      encoder_factory or hashed_encoder(dim), dim=dim).select(*key, "embedding", F.lit(run).alias("run"))
     new = materialize(new)
     removed = vt.delete_keys(stored.join(wanted, key, "left_anti"), table, key)
-    encoded = vt.upsert(new, table, key)
+    encoded = vt.upsert(new, table, key, stored=True)
     vt.ensure_collection(spark, collection, dim, METRIC)
     kept = vt.read_current(spark, collection)
     if kept is not None:
