@@ -16,7 +16,7 @@ from shelfrank.sources import versioned as vt
 from shelfrank.sources.checkpoints import materialize
 from shelfrank.sources.export import Writer, export_points
 
-#: Changes that are sent before they are recorded; a stopped publication repeats no more than these.
+#: Changes, on average, that are sent before they are recorded; a stopped publication repeats no more than these.
 STEP_ROWS = 1_000_000
 
 
@@ -45,15 +45,17 @@ def publish_changes(points: DataFrame, record: str, upserts: Callable[[], Writer
     both get at most ``batch_size`` (default 1,000) at a time and are not called when there is
     nothing to send.  ``record`` is the location of the table of points sent.  It is brought up to
     date after about every ``STEP_ROWS`` changes, so a stopped publication goes on where it was.
+    Each step has buckets of that table to itself, so none is written twice.
     """
     spark = points.sparkSession
     changes = materialize(point_changes(points, vt.read_current(spark, record), tolerance))
-    steps = math.ceil(changes.count() / STEP_ROWS)
+    bucket, buckets = vt.bucket_of(spark, record)
+    steps = min(buckets, math.ceil(changes.count() / STEP_ROWS))
     for step in range(steps):
-        part = changes.where(F.pmod(F.xxhash64("id"), F.lit(steps)) == step)
+        part = changes.where(bucket % steps == step)
         changed, gone = part.where("change <> 'delete'").select("id", "vector", "payload"), part.where("change = 'delete'").select("id")
         export_points(changed, upserts, batch_size)
         export_points(gone, deletes, batch_size)
-        vt.upsert(changed.select("id", "vector"), record)
+        vt.upsert(changed.select("id", "vector"), record, stored=True)
         vt.delete_keys(gone, record)
     return changes.select("id", "change")

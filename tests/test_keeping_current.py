@@ -117,6 +117,25 @@ def test_only_differences_are_published(spark, tmp_path, monkeypatch):
     assert run(first)[0] == {2: "update", 4: "insert", 5: "update", 7: "delete"}
 
 
+def test_an_update_from_stored_points_copies_none_of_them(spark, tmp_path, monkeypatch):
+    def copied(rows):
+        raise AssertionError("the points were copied")
+
+    monkeypatch.setattr(vt, "materialize", copied)
+    for moved in (0, 1):
+        assert vt.upsert(spark.range(moved, 50).select("id", F.lit(moved).alias("moved")), str(tmp_path), stored=True) == 50 - moved
+    assert {r.id: r.moved for r in vt.read_current(spark, str(tmp_path)).collect()} == {0: 0} | dict.fromkeys(range(1, 50), 1)
+
+
+def test_steps_of_a_publication_write_no_bucket_twice(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(publish, "STEP_ROWS", 40)
+    points = spark.range(100).select("id", F.array(F.col("id").cast("float")).alias("vector"), F.lit("x").alias("payload"))
+    record = str(tmp_path / "record")
+    publish.publish_changes(points, record, lambda: lambda batch: None, lambda: lambda batch: None)
+    assert vt.superseded_folders(spark, record).count() == 0
+    assert vt.read_current(spark, record).count() == 100
+
+
 def test_a_stored_index_follows_the_catalogue(spark, tmp_path):
     rng, root = np.random.default_rng(3), str(tmp_path / "index")
     centres = 4 * rng.normal(size=(8, 12))
