@@ -435,6 +435,20 @@ def test_request_shapes(spark, small, caplog):
     assert any("order_date" in r.getMessage() and "fact_sales" in r.getMessage() for r in caplog.records)
 
 
+def test_coverage_finds_the_lists_once(spark):
+    runs = spark.sparkContext.accumulator(0)
+
+    def search(batches):
+        runs.add(1)
+        yield from batches
+
+    lists = spark.createDataFrame([(1, 1, 5, 0.9), (1, 2, 6, 0.8), (2, 1, 5, 0.7)], "user_id long, rank int, book_id long, score double") \
+        .coalesce(1).mapInArrow(search, "user_id long, rank int, book_id long, score double")
+    row = rc.recommendation_coverage(lists, spark.range(5, 9).withColumnRenamed("id", "book_id")).first()
+    assert (row.users, row.candidates, row.distinct_books, row.top_book_id, row.top_book_share) == (2, 4, 2, 5, 1.0)
+    assert runs.value == 1
+
+
 def test_coverage_without_recommendations(spark):
     empty = spark.createDataFrame([], "user_id bigint, rank int, book_id bigint, score double")
     cands = spark.createDataFrame([(1, [1.0])], VECTORS)
